@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from importlib import resources
 
@@ -32,6 +33,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(v.tolist() if hasattr(v, "tolist") else v)
     if hasattr(v, "item"):
