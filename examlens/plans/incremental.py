@@ -75,18 +75,24 @@ def load_interaction_fact_window(
     store: FactStore, tables, start, end, recorder: RunRecorder | None = None
 ) -> DataFrame:
     """The hourly question-interaction job for ``[start, end)``: size the
-    window, build its interaction rows, append them and record the run."""
+    window, build its interaction rows, append them and record the run.
+
+    An empty window writes nothing and still succeeds; any error records a
+    failed run and is re-raised.
+    """
     require_window(start, end)
     recorder = recorder or RunRecorder(store)
-    answers, questions = tables["answers"], tables["questions"]
-    rows = facts.question_interaction_fact(answers, questions, start, end)
+    built = {}
 
     def work():
-        if window_answer_count(answers, start, end).first()["row_count"]:
-            store.append("question_interaction_fact", rows)
+        answers = tables["answers"]
+        size = window_answer_count(answers, start, end).first()["row_count"]
+        built["rows"] = facts.question_interaction_fact(answers, tables["questions"], start, end)
+        if size:
+            store.append("question_interaction_fact", built["rows"])
 
     _run(recorder, "interaction_hourly", "scheduled", start, end, work)
-    return rows
+    return built["rows"]
 
 
 def load_summary_fact_window(
@@ -96,16 +102,18 @@ def load_summary_fact_window(
     limited by the window; submissions are read over all time."""
     require_window(start, end)
     recorder = recorder or RunRecorder(store)
-    rows = facts.test_summary_fact(
-        tables["answers"], tables["questions"], tables["sessions"], tables["submissions"], start, end
-    )
+    built = {}
 
     def work():
-        if window_answer_count(tables["answers"], start, end).first()["row_count"]:
-            store.append("test_summary_fact", rows)
+        size = window_answer_count(tables["answers"], start, end).first()["row_count"]
+        built["rows"] = facts.test_summary_fact(
+            tables["answers"], tables["questions"], tables["sessions"], tables["submissions"], start, end
+        )
+        if size:
+            store.append("test_summary_fact", built["rows"])
 
     _run(recorder, "summary_hourly", "scheduled", start, end, work)
-    return rows
+    return built["rows"]
 
 
 def load_funnel_fact_window(
@@ -115,18 +123,19 @@ def load_funnel_fact_window(
     (counts over all time), replacing any stored row of the same test."""
     require_window(start, end)
     recorder = recorder or RunRecorder(store)
-    rows = facts.test_funnel_fact(
-        tables["tests"], tables["questions"], tables["sessions"], tables["answers"], tables["submissions"],
-        start, end,
-    )
+    built = {}
 
     def work():
         selected = time_window(tables["tests"].select("start_time"), "start_time", start, end)
+        built["rows"] = facts.test_funnel_fact(
+            tables["tests"], tables["questions"], tables["sessions"], tables["answers"], tables["submissions"],
+            start, end,
+        )
         if selected.limit(1).count():
-            store.replace("test_funnel_fact", rows)
+            store.replace("test_funnel_fact", built["rows"])
 
     _run(recorder, "funnel_hourly", "scheduled", start, end, work)
-    return rows
+    return built["rows"]
 
 
 def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
