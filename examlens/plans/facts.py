@@ -30,18 +30,24 @@ INTERACTION_KEY = ["student_id", "test_id", "question_id"]
 SUMMARY_KEY = ["student_id", "test_id"]
 
 
-def graded_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
+def graded_answers(answers: DataFrame, questions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every distinct answer with its question's answer key and correctness.
 
     Copies of an answer (same ``answer_id``) count once. The answer pairs with
     its question on ``question_id`` alone, whatever its own ``test_id``; an
     answer with a null or unknown question is dropped. ``is_correct`` is exact
     string equality and null when either side is null.
+
+    ``columns`` limits the answer columns carried (``answer_id`` and
+    ``question_id`` are always kept), so callers that do not need a column
+    never read it from the scan.
     """
+    columns = columns or ANSWER_COLUMNS
+    keep = [c for c in ANSWER_COLUMNS if c in set(columns) | {"answer_id", "question_id"}]
     key = questions.select("question_id", "correct_option")
-    graded = distinct_rows(answers.select(*ANSWER_COLUMNS), "answer_id").join(key, "question_id")
+    graded = distinct_rows(answers.select(*keep), "answer_id").join(key, "question_id")
     return graded.select(
-        *ANSWER_COLUMNS,
+        *keep,
         "correct_option",
         (F.col("submitted_option") == F.col("correct_option")).alias("is_correct"),
     )
@@ -67,7 +73,11 @@ def question_interaction_fact(
     subtracting. ``lenient`` drops null keys, takes the last non-null option
     and counts an unanswered or unkeyed question as wrong.
     """
-    graded = graded_answers(time_window(answers, "timestamp", start, end), questions)
+    graded = graded_answers(
+        time_window(answers, "timestamp", start, end),
+        questions,
+        ["student_id", "test_id", "submitted_option", "timestamp"],
+    )
     if lenient:
         graded = graded.where(" AND ".join(f"{k} IS NOT NULL" for k in INTERACTION_KEY))
     per_key = graded.groupBy(*INTERACTION_KEY).agg(

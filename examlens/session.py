@@ -42,20 +42,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "examl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and the tables jobs write.
 
-    On a cluster it must be set to storage every executor can reach. Only a
-    local-mode session without the setting gets a fresh folder of its own.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set
+    on the context); on a cluster it must name storage every executor can
+    reach. Only a local-mode session with neither gets a fresh folder.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="examlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="examlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -13,7 +13,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -21,12 +20,15 @@ CSV_OPTIONS = {
 }
 
 
+NULL_MARKER = "\u0000"
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write a table as a CSV extract (one folder of part files)."""
     (
         df.write.mode("overwrite")
         .options(**CSV_OPTIONS)
-        .option("quoteAll", "false")
+        .option("emptyValue", '""')
         .csv(path)
     )
 
@@ -42,6 +44,10 @@ def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     return (
         spark.read.schema(BASE_TABLES[table])
         .options(**CSV_OPTIONS)
+        # An unquoted empty field is parsed as this marker and then read as
+        # null, while a quoted empty field stays an empty string.
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

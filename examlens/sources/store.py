@@ -66,6 +66,13 @@ class FactStore:
     def _bucketed(self, table: str) -> bool:
         return table in FACT_TABLES or table == "question_interaction_fact_hourly"
 
+    def exists(self, table: str) -> bool:
+        try:
+            self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return False
+        return True
+
     def read(self, table: str, with_bucket: bool = False) -> DataFrame:
         """The table's current rows; an empty frame if it was never written."""
         schema = self.schema(table)
@@ -80,6 +87,11 @@ class FactStore:
         return df.select(*columns)
 
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
+        if self._bucketed(table):
+            # Cluster rows by bucket so each bucket folder gets few files;
+            # adaptive execution splits a bucket that is too large (a hot
+            # test) across tasks and merges small ones.
+            df = df.hint("rebalance", BUCKET)
         writer = df.write.mode(mode)
         if self._bucketed(table):
             writer = writer.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
@@ -104,6 +116,9 @@ class FactStore:
         """
         keys = keys or FACT_KEYS[table]
         new = self._conformed(updates, table)
+        if not self.exists(table):
+            self._write(new, table, "overwrite")
+            return
         current = self.read(table, with_bucket=True)
         touched = new.select(BUCKET).distinct()
         kept = current.join(touched, BUCKET, "left_semi")
@@ -121,6 +136,9 @@ class FactStore:
         the same days outside the range are kept.
         """
         new = self._conformed(updates, table)
+        if not self.exists(table):
+            self._write(new, table, "overwrite")
+            return
         current = self.read(table, with_bucket=True)
         in_range = (F.col(column) >= ntz(start)) & (F.col(column) < ntz(end))
         days = current.where(in_range).select(BUCKET).union(new.select(BUCKET)).distinct()
@@ -133,6 +151,8 @@ class FactStore:
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as the table's whole content (for a first load)."""
         conformed = self._conformed(df, table)
+        if self._bucketed(table):
+            conformed = conformed.hint("rebalance", BUCKET)
         writer = conformed.write.mode("overwrite")
         if self._bucketed(table):
             writer = writer.partitionBy(BUCKET).option("partitionOverwriteMode", "static")
