@@ -1,6 +1,6 @@
 """Completion-risk model: flag active sittings likely to end without completion.
 
-Features describe a sitting's first minutes (``early_minutes`` after its
+Features describe a sitting's first half hour (``early_minutes`` after its
 session started): how many answers and distinct questions, what share of the
 test it covered, how many answers were changed, how accurate the graded
 ones were, and how long the gaps between answers were. The label is whether
@@ -38,7 +38,7 @@ FEATURES = [
 
 
 def sitting_features(
-    sessions: DataFrame, answers: DataFrame, questions: DataFrame, early_minutes: int = 10
+    sessions: DataFrame, answers: DataFrame, questions: DataFrame, early_minutes: int = 30
 ) -> DataFrame:
     """One row per session with its early-behaviour features."""
     s = sessions.where("student_id IS NOT NULL AND test_id IS NOT NULL AND start_time IS NOT NULL").select(
@@ -101,7 +101,7 @@ def completion_risk_model(
     questions: DataFrame,
     submissions: DataFrame,
     as_of=DEFAULT_AS_OF,
-    early_minutes: int = 10,
+    early_minutes: int = 30,
     threshold: float = 0.5,
     holdout_share: float = 0.2,
 ) -> DataFrame:
