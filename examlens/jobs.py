@@ -294,8 +294,13 @@ def current_run_status(spark, tables_dir):
     return runs.current_run_status(_t(spark, tables_dir).run_log)
 
 
-def consecutive_failure_alerts(spark, tables_dir, n=2):
-    return runs.consecutive_failure_alerts(_t(spark, tables_dir).run_log, n)
+def consecutive_failure_alerts(spark, tables_dir, n=2, alert_channel=None):
+    """Alert rows for pipelines whose ``n`` newest runs failed; with
+    ``alert_channel`` they are also appended to that alerts table."""
+    alerts = runs.consecutive_failure_alerts(_t(spark, tables_dir).run_log, n)
+    if alert_channel:
+        runs.deliver_alerts(alerts, alert_channel)
+    return alerts
 
 
 def latest_runs_per_job(spark, tables_dir, n=2):

@@ -77,35 +77,39 @@ def duplicate_emails(students: DataFrame, teachers: DataFrame) -> DataFrame:
     return audit(students, "students", "student_id").unionByName(audit(teachers, "teachers", "teacher_id"))
 
 
-def orphans(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Non-null values of ``child.column`` with no parent row, with their row counts.
-
-    The child is first reduced to (value, count), so the anti join sees one
-    row per distinct reference rather than every child row.
+def orphan_references(tables) -> DataFrame:
+    """Every foreign-key value that points at no parent row, with the number
+    of child rows carrying it.
+
+    Each child table is scanned once: its foreign-key columns are unpivoted
+    into (child_table, child_column, value) rows and counted per value, so
+    the whole audit is one aggregation and one anti join against the parent
+    keys, tagged with the references they serve. Repeated answer rows (same
+    ``answer_id``) count once; null references are not orphans.
     """
-    refs = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("missing_id"))
+    refs = []
+    for child in dict.fromkeys(c for c, *_ in FOREIGN_KEYS):
+        df = tables[child]
+        if child == "answers":
+            df = distinct_rows(df.select("answer_id", *[c for t, c, *_ in FOREIGN_KEYS if t == child]), "answer_id")
+        columns = [c for t, c, *_ in FOREIGN_KEYS if t == child]
+        pairs = F.array(*[F.struct(F.lit(c).alias("child_column"), F.col(c).alias("missing_id")) for c in columns])
+        refs.append(df.select(F.lit(child).alias("child_table"), F.inline(pairs)))
+    counted = (
+        reduce(DataFrame.unionByName, refs)
+        .where(F.col("missing_id").isNotNull())
+        .groupBy("child_table", "child_column", "missing_id")
         .agg(F.count(F.lit(1)).alias("orphan_rows"))
     )
-    parents = parent.select(F.col(parent_key).alias("missing_id"))
-    return refs.join(parents, "missing_id", "left_anti").select(
-        F.lit(table).alias("child_table"),
-        F.lit(column).alias("child_column"),
-        F.col("missing_id").cast("long").alias("missing_id"),
-        "orphan_rows",
+    parents = []
+    for parent in dict.fromkeys(p for *_, p, _ in FOREIGN_KEYS):
+        served = [(c, col, key) for c, col, p, key in FOREIGN_KEYS if p == parent]
+        tags = F.array(*[
+            F.struct(F.lit(c).alias("child_table"), F.lit(col).alias("child_column"), F.col(key).alias("missing_id"))
+            for c, col, key in served
+        ])
+        parents.append(tables[parent].select(F.inline(tags)))
+    parents = reduce(DataFrame.unionByName, parents)
+    return counted.join(parents, ["child_table", "child_column", "missing_id"], "left_anti").select(
+        "child_table", "child_column", F.col("missing_id").cast("long").alias("missing_id"), "orphan_rows"
     )
-
-
-def orphan_references(tables) -> DataFrame:
-    """Every foreign-key value that points at no parent row.
-
-    Repeated answer rows (same ``answer_id``) count once.
-    """
-    frames = {name: tables[name] for name in {c for c, *_ in FOREIGN_KEYS} | {p for *_, p, _ in FOREIGN_KEYS}}
-    frames["answers"] = distinct_rows(frames["answers"], "answer_id")
-    parts = [
-        orphans(frames[child], child, column, frames[parent], key)
-        for child, column, parent, key in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)

@@ -274,8 +274,12 @@ def hourly_interaction_rows(answers: DataFrame, questions: DataFrame, start, end
 
 def fact_backfill_by_hour(store: FactStore, tables, start, end, recorder: RunRecorder | None = None) -> DataFrame:
     """Replay the hourly interaction runs of ``[start, end)`` in one job and
-    replace those hours in the stored hour-by-hour fact."""
+    replace those hours in the stored hour-by-hour fact. Both bounds must be
+    whole hours."""
     require_window(start, end)
+    for bound in (as_datetime(start), as_datetime(end)):
+        if bound != bound.replace(minute=0, second=0, microsecond=0):
+            raise ValueError(f"backfill bounds must be whole hours, got {bound}")
     recorder = recorder or RunRecorder(store)
     rows = hourly_interaction_rows(tables["answers"], tables["questions"], start, end)
     _run(recorder, "interaction_hourly", "backfill", start, end,

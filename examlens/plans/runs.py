@@ -127,6 +127,18 @@ def consecutive_failure_alerts(run_log: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
+def deliver_alerts(alerts: DataFrame, channel: str) -> int:
+    """Append alert rows, stamped with the time they were raised, to the
+    Parquet table at ``channel`` (the table an alerting service polls).
+
+    Returns the number of rows delivered; the rows themselves never pass
+    through the driver.
+    """
+    stamped = alerts.withColumn("raised_at", F.localtimestamp())
+    stamped.write.mode("append").parquet(channel)
+    return alerts.count()
+
+
 def latest_run_metadata(run_log: DataFrame) -> DataFrame:
     """One metadata row per pipeline from its run with the largest ``run_id``:
     the upserts of every run applied in run order collapse to this."""

@@ -49,3 +49,11 @@ def test_latest_runs_and_status(spark):
     assert runs.consecutive_failure_alerts(log, 3).count() == 0
     meta = {r["pipeline_name"]: r["status"] for r in runs.latest_run_metadata(log).collect()}
     assert meta == {"p": "failed", "q": "failed"}
+
+
+def test_alerts_are_delivered_to_the_channel(spark, scratch):
+    d = dt.datetime(2026, 9, 1)
+    log = _log(spark, [(1, "p", "scheduled", d, d, "failed"), (2, "p", "scheduled", d, d, "failed")])
+    delivered = runs.deliver_alerts(runs.consecutive_failure_alerts(log), f"{scratch}/alerts")
+    stored = spark.read.parquet(f"{scratch}/alerts").collect()
+    assert delivered == 1 and [(r["pipeline_name"], r["failed_runs"]) for r in stored] == [("p", 2)]
