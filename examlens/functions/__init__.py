@@ -10,9 +10,11 @@ from examlens.functions.expressions import (
     elapsed_seconds,
     elapsed_whole_seconds,
     floor_hour,
+    hour_stamp,
     is_exact,
     micros_between,
     ntz,
+    parse_hour_stamp,
     safe_percent,
     truncate_second,
 )
@@ -23,9 +25,11 @@ __all__ = [
     "elapsed_seconds",
     "elapsed_whole_seconds",
     "floor_hour",
+    "hour_stamp",
     "is_exact",
     "micros_between",
     "ntz",
+    "parse_hour_stamp",
     "safe_percent",
     "truncate_second",
 ]

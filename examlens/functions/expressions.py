@@ -81,3 +81,17 @@ def safe_percent(numerator, denominator) -> Column:
 def is_exact(left, right) -> Column:
     """Exact string equality (case and white space count); null if either is null."""
     return _col(left) == _col(right)
+
+
+# The run cursor's text form: year:month:day hour, minutes dropped.
+HOUR_STAMP_FORMAT = "yyyy:MM:dd HH"
+
+
+def hour_stamp(ts) -> Column:
+    """Format a timestamp as the run cursor's hour stamp (minutes dropped)."""
+    return F.date_format(_col(ts), HOUR_STAMP_FORMAT)
+
+
+def parse_hour_stamp(text) -> Column:
+    """Parse an hour stamp back to a ``timestamp_ntz`` on the hour."""
+    return F.to_timestamp_ntz(_col(text), F.lit(HOUR_STAMP_FORMAT))

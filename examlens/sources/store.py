@@ -73,6 +73,16 @@ class FactStore:
             return False
         return True
 
+    def ensure_tables(self, tables: list[str] | None = None) -> list[str]:
+        """Create every missing stored table empty, under its declared schema,
+        and leave existing ones alone. Returns the tables it created."""
+        created = []
+        for table in tables or list(SCHEMAS):
+            if not self.exists(table):
+                self.overwrite(table, self.spark.createDataFrame([], self.schema(table)))
+                created.append(table)
+        return created
+
     def read(self, table: str, with_bucket: bool = False) -> DataFrame:
         """The table's current rows; an empty frame if it was never written."""
         schema = self.schema(table)

@@ -101,3 +101,12 @@ def test_backfill_by_hour_equals_hourly_windows(env):
     first_count = stored.count()
     incremental.fact_backfill_by_hour(store, tb, HOURS[0], HOURS[-1])
     assert store.read("question_interaction_fact_hourly").count() == first_count
+
+
+def test_ensure_tables_creates_only_missing(env):
+    tb, store = env
+    incremental.load_interaction_fact_window(store, tb, t("10:00:00"), t("11:00:00"))
+    created = store.ensure_tables(["question_interaction_fact", "test_summary_fact"])
+    assert created == ["test_summary_fact"]
+    assert store.read("test_summary_fact").count() == 0
+    assert store.read("question_interaction_fact").count() > 0

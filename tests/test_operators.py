@@ -55,3 +55,11 @@ def test_time_expressions(spark):
 def test_safe_percent_rounds_half_up_exactly(spark):
     df = spark.createDataFrame([(23, 160), (1, 3), (2, 3), (1, 8), (0, 0)], "n long, d long")
     assert [r[0] for r in df.select(safe_percent("n", "d")).collect()] == [14.38, 33.33, 66.67, 12.5, None]
+
+
+def test_hour_stamp_round_trip(spark):
+    from examlens.functions import hour_stamp, parse_hour_stamp
+
+    df = spark.createDataFrame([(t("10:45:12"),)], "a timestamp_ntz")
+    row = df.select(hour_stamp("a").alias("s")).select("s", parse_hour_stamp("s").alias("p")).first()
+    assert (row["s"], row["p"]) == ("2024:06:01 10", t("10:00:00"))
