@@ -177,13 +177,31 @@ def dashboard_filtered_attempts(
     student_id: int | None = None,
     test_name: str | None = None,
     completion_status: str | None = None,
+    question_id: int | None = None,
+    f1: DataFrame | None = None,
+    question_attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Attempts that pass every given dashboard filter, joined by AND.
 
     Dates are inclusive calendar dates on ``test_start_time``; names and
     statuses match exactly. A null in a filtered column fails that filter.
+
+    Question-level filters need the interaction fact ``f1``: ``question_id``
+    keeps attempts that answered that question, and ``question_attributes``
+    (rows of ``question_id`` already filtered on attributes such as a
+    calibrated difficulty band) keeps attempts that answered any of those
+    questions. Both are semi joins, so an attempt is never repeated.
     """
     rows = f2.join(tests.select("test_id", "title"), "test_id", "left")
+    if question_id is not None or question_attributes is not None:
+        if f1 is None:
+            raise ValueError("question filters need the interaction fact f1")
+        touched = f1.select("student_id", "test_id", "question_id")
+        if question_id is not None:
+            touched = touched.where(F.col("question_id") == F.lit(question_id).cast("long"))
+        if question_attributes is not None:
+            touched = touched.join(question_attributes.select("question_id").distinct(), "question_id", "left_semi")
+        rows = rows.join(touched.select("student_id", "test_id").distinct(), ["student_id", "test_id"], "left_semi")
     if date_from is not None:
         rows = rows.where(F.to_date("test_start_time") >= F.lit(str(date_from)).cast("date"))
     if date_to is not None:

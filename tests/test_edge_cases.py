@@ -140,3 +140,13 @@ def test_dashboard_filters(tb):
                                                  test_name="Algebra", completion_status="completed").collect()
     assert sorted(r["student_id"] for r in rows) == [1, 2]
     assert dashboard.dashboard_filtered_attempts(f2, tb["tests"], test_name="algebra").count() == 0
+
+
+def test_dashboard_question_filters(tb):
+    f1 = facts.question_interaction_fact(tb["answers"], tb["questions"])
+    f2 = facts.test_summary_fact(tb["answers"], tb["questions"], tb["sessions"], tb["submissions"])
+    by_q = dashboard.dashboard_filtered_attempts(f2, tb["tests"], question_id=12, f1=f1).collect()
+    assert sorted(r["student_id"] for r in by_q) == [1, 2]
+    hard = tb["questions"].where("question_id = 11").select("question_id")
+    by_attr = dashboard.dashboard_filtered_attempts(f2, tb["tests"], f1=f1, question_attributes=hard).collect()
+    assert sorted(r["student_id"] for r in by_attr) == [1, 2, 3]

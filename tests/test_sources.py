@@ -65,3 +65,15 @@ def test_jdbc_window_extract_in_embedded_database(spark):
     ids = sorted(r["answer_id"] for r in got.collect())
     # Answer 3 is stored twice; answers 5-6 pair with two submissions each; 11 has no question.
     assert ids == [1, 2, 3, 3, 5, 5, 6, 6, 7, 7, 8, 9, 10]
+
+
+def test_jdbc_scan_by_column_ranges(spark):
+    from examlens.sources.jdbc import jdbc_query_scan
+
+    # An in-memory embedded database that only this JVM can see.
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    edge_tables(spark)["answers"].write.jdbc(url, "answers", mode="overwrite", properties=props)
+    got = jdbc_query_scan(spark, url, 'SELECT "answer_id" FROM answers', properties=props,
+                          partition_column="answer_id", lower_bound=1, upper_bound=12, num_partitions=4)
+    assert got.rdd.getNumPartitions() == 4 and got.count() == 12
