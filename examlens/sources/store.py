@@ -20,6 +20,8 @@ after its fact write has committed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,13 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def _days_between(start, end) -> list[int]:
+    """Day numbers (days since 1970-01-01) from ``start``'s day to ``end``'s."""
+    lo, hi = (v if isinstance(v, dt.datetime) else dt.datetime.fromisoformat(str(v)) for v in (start, end))
+    epoch = dt.date(1970, 1, 1)
+    return list(range((lo.date() - epoch).days, (hi.date() - epoch).days + 1))
+
+
 class FactStore:
     """A folder of stored tables.
 
@@ -121,39 +130,43 @@ class FactStore:
     def replace(self, table: str, updates: DataFrame, keys: list[str] | None = None) -> None:
         """Replace the rows whose key appears in ``updates`` and insert the rest.
 
-        Keys compare null-safely. Only the buckets holding an updated key are
-        read and rewritten.
+        Keys compare null-safely. The updates are materialised once, their
+        bucket ids (at most ``buckets`` values) are read back, and only those
+        bucket folders of the current table are scanned and rewritten.
         """
         keys = keys or FACT_KEYS[table]
         new = self._conformed(updates, table)
         if not self.exists(table):
             self._write(new, table, "overwrite")
             return
-        current = self.read(table, with_bucket=True)
-        touched = new.select(BUCKET).distinct()
-        kept = current.join(touched, BUCKET, "left_semi")
-        kept = kept.join(new, null_safe_condition(kept, new, keys), "left_anti")
-        content = kept.unionByName(new.select(*kept.columns))
         checkpoint_root(self.spark)
+        new = new.checkpoint(eager=True)
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = self.read(table, with_bucket=True).where(F.col(BUCKET).isin(touched))
+        kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
+        content = kept.unionByName(new.select(*kept.columns))
         staged = content.checkpoint(eager=True)
         self._write(staged, table, "overwrite")
 
     def replace_range(self, table: str, updates: DataFrame, column: str, start, end) -> None:
         """Replace every row with ``start <= column < end`` by ``updates``.
 
-        Used to replay a range of hours: rows of the replayed hours are
-        dropped whether or not the replay produces them again, and rows of
-        the same days outside the range are kept.
+        Used to replay a range of hours: the rows of the range's days outside
+        the range are kept, those inside are replaced by ``updates``, and only
+        those day buckets are read and rewritten. A day left with no row at
+        all keeps its old folder (dynamic overwrite only swaps folders it
+        writes); with an append-only answer log a replay never loses a day.
         """
         new = self._conformed(updates, table)
         if not self.exists(table):
             self._write(new, table, "overwrite")
             return
-        current = self.read(table, with_bucket=True)
+        days = _days_between(start, end)
+        current = self.read(table, with_bucket=True).where(F.col(BUCKET).isin(days))
         in_range = (F.col(column) >= ntz(start)) & (F.col(column) < ntz(end))
-        days = current.where(in_range).select(BUCKET).union(new.select(BUCKET)).distinct()
-        kept = current.join(days, BUCKET, "left_semi").where(~in_range)
-        content = kept.unionByName(new.select(*kept.columns))
+        content = current.where(~in_range).unionByName(new.select(*current.columns))
         checkpoint_root(self.spark)
         staged = content.checkpoint(eager=True)
         self._write(staged, table, "overwrite")
