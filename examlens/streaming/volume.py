@@ -20,6 +20,8 @@ from examlens.operators.relational import null_safe_condition
 from examlens.session import checkpoint_root
 from examlens.streaming.facts import file_stream
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 VOLUME_SCHEMA = (
     "hour_start timestamp_ntz, hour_end timestamp_ntz, answers bigint, students bigint, tests bigint"
 )
@@ -53,6 +55,12 @@ def stream_hourly_answer_volume(
     """Consume all available answer files, upsert updated hours into the
     Parquet table at ``target``, and return that table."""
 
+    # Without a watermark the seen answer ids and per-hour sets stay in state
+    # for good; keep them in RocksDB on executor disk rather than on the heap.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(provider):
+        spark.conf.set(provider, ROCKSDB_PROVIDER)
+
     def read_target() -> DataFrame:
         try:
             return spark.read.parquet(target)
