@@ -80,6 +80,15 @@ HOURLY_INTERACTION_FACT = T.StructType(
     [T.StructField("window_start", T.TimestampNTZType(), True)] + QUESTION_INTERACTION_FACT.fields
 )
 
+# The interaction fact as a stream maintains it: two bookkeeping columns let a
+# batch merge into a row without re-reading its history (the id of the last
+# attempt, to order attempts with equal timestamps) and make a replayed batch
+# detectable (the batch that last changed the row).
+STREAMED_INTERACTION_FACT = T.StructType(
+    QUESTION_INTERACTION_FACT.fields
+    + [T.StructField("last_answer_id", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)]
+)
+
 FACT_TABLES: dict[str, T.StructType] = {
     "question_interaction_fact": QUESTION_INTERACTION_FACT,
     "test_summary_fact": TEST_SUMMARY_FACT,

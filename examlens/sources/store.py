@@ -29,7 +29,14 @@ from pyspark.sql.utils import AnalysisException
 
 from examlens.functions import ntz
 from examlens.operators.relational import null_safe_condition
-from examlens.schemas import BASE_TABLES, FACT_KEYS, FACT_TABLES, HOURLY_INTERACTION_FACT, RUN_METADATA
+from examlens.schemas import (
+    BASE_TABLES,
+    FACT_KEYS,
+    FACT_TABLES,
+    HOURLY_INTERACTION_FACT,
+    RUN_METADATA,
+    STREAMED_INTERACTION_FACT,
+)
 from examlens.session import checkpoint_root
 
 BUCKET = "key_bucket"
@@ -37,6 +44,7 @@ BUCKET = "key_bucket"
 SCHEMAS: dict[str, T.StructType] = {
     **FACT_TABLES,
     "question_interaction_fact_hourly": HOURLY_INTERACTION_FACT,
+    "question_interaction_stream": STREAMED_INTERACTION_FACT,
     "run_log": BASE_TABLES["run_log"],
     "run_metadata": RUN_METADATA,
 }
@@ -73,7 +81,7 @@ class FactStore:
         return F.pmod(F.xxhash64(F.col("test_id")), F.lit(self.buckets)).cast("int")
 
     def _bucketed(self, table: str) -> bool:
-        return table in FACT_TABLES or table == "question_interaction_fact_hourly"
+        return table in FACT_TABLES or table in ("question_interaction_fact_hourly", "question_interaction_stream")
 
     def exists(self, table: str) -> bool:
         try:
@@ -134,7 +142,7 @@ class FactStore:
         bucket ids (at most ``buckets`` values) are read back, and only those
         bucket folders of the current table are scanned and rewritten.
         """
-        keys = keys or FACT_KEYS[table]
+        keys = keys or FACT_KEYS.get(table, FACT_KEYS["question_interaction_fact"])
         new = self._conformed(updates, table)
         if not self.exists(table):
             self._write(new, table, "overwrite")

@@ -18,9 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from examlens.operators.relational import null_safe_condition
 from examlens.session import checkpoint_root
-from examlens.streaming.facts import file_stream
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from examlens.streaming.facts import ROCKSDB_PROVIDER, file_stream
 
 VOLUME_SCHEMA = (
     "hour_start timestamp_ntz, hour_end timestamp_ntz, answers bigint, students bigint, tests bigint"

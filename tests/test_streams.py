@@ -34,9 +34,28 @@ def test_interaction_stream_resumes_and_dedups(spark, scratch):
     got = stream_facts.stream_interaction_fact(spark, f"{src}/batch_*", tb["questions"], store, ckpt)
     want = facts.question_interaction_fact(answers.unionByName(late), tb["questions"])
     assert _same(got, want)
-    before = store.read("question_interaction_fact").count()
+    before = got.toPandas()
     again = stream_facts.stream_interaction_fact(spark, f"{src}/batch_*", tb["questions"], store, ckpt)
-    assert again.count() == before
+    assert rows(again.toPandas(), list(before.columns)) == rows(before, list(before.columns))
+
+
+def test_interaction_merge_updates_touched_keys(spark, scratch):
+    tb = edge_tables(spark)
+    store = FactStore(spark, f"{scratch}/store", buckets=4)
+    partials = stream_facts._batch_partials(tb["answers"].distinct(), tb["questions"])
+    empty = store.read("question_interaction_stream")
+    first = stream_facts.merge_interactions(empty, partials, tb["questions"], 0)
+    store.replace("question_interaction_stream", first)
+    want = facts.question_interaction_fact(tb["answers"], tb["questions"])
+    assert _same(store.read("question_interaction_stream").drop("last_answer_id", "batch_id"), want)
+    # Merging one more attempt moves the final answer of its key only.
+    extra = spark.createDataFrame([(50, 2, 1, 12, 103, "C", t("10:42:00"))], tb["answers"].schema)
+    current = store.read("question_interaction_stream")
+    store.replace("question_interaction_stream",
+                  stream_facts.merge_interactions(current, stream_facts._batch_partials(extra, tb["questions"]),
+                                                  tb["questions"], 1))
+    row = store.read("question_interaction_stream").where("student_id = 2 AND question_id = 12").first()
+    assert (row["answer_count"], row["final_answer_option"], row["is_correct"], row["batch_id"]) == (2, "C", False, 1)
 
 
 def test_summary_stream_matches_batch(spark, scratch):
