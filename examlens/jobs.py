@@ -414,7 +414,7 @@ def stream_interaction_fact(spark, tables_dir, store_root=None):
     store = _store(spark, "interaction_stream", store_root)
     t = _t(spark, tables_dir)
     return stream_facts.stream_interaction_fact(
-        spark, tables_dir, t.questions, store, f"{store.root}/_checkpoint", glob="answers.parquet"
+        spark, t.stream_path("answers"), t.questions, store, f"{store.root}/_checkpoint"
     )
 
 
@@ -423,8 +423,8 @@ def stream_summary_fact(spark, tables_dir, store_root=None):
     store = _store(spark, "summary_stream", store_root)
     t = _t(spark, tables_dir)
     return stream_facts.stream_summary_fact(
-        spark, tables_dir, tables_dir, t.questions, t.sessions, store, f"{store.root}/_checkpoint",
-        answers_glob="answers.parquet", submissions_glob="submissions.parquet",
+        spark, t.stream_path("answers"), t.stream_path("submissions"), t.questions, t.sessions, store,
+        f"{store.root}/_checkpoint",
     )
 
 
@@ -432,7 +432,7 @@ def stream_hourly_answer_volume(spark, tables_dir, store_root=None):
     """Hourly answer volume, active students and tests from the answers stream."""
     root = store_root or scratch_folder(spark, "answer_volume")
     return volume.stream_hourly_answer_volume(
-        spark, tables_dir, f"{root}/hourly_answer_volume", f"{root}/_checkpoint", glob="answers.parquet"
+        spark, _t(spark, tables_dir).stream_path("answers"), f"{root}/hourly_answer_volume", f"{root}/_checkpoint"
     )
 
 

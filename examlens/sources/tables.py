@@ -56,6 +56,11 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}{self.suffix}"
 
+    def stream_path(self, table: str) -> str:
+        """A glob naming exactly this table's path, for a file-stream source:
+        it matches a single Parquet file as well as a folder of part files."""
+        return f"{self.root}/{{{table}{self.suffix}}}"
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             self._frames[table] = read_table(self.spark, self.path(table), table)
