@@ -1,7 +1,7 @@
 """Small hand-written tables with the awkward cases every job must handle.
 
 All rows are made up for the tests. All times are on 2024-06-01; the
-reference "now" is 12:00:00. Students are 1, 2 and 3.
+as-of time is 12:00:00. Students are 1, 2 and 3.
 """
 
 from __future__ import annotations

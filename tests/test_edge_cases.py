@@ -103,7 +103,7 @@ def test_most_correct_questions(tb):
 
 def test_session_monitor(tb):
     mon = by_key(sessions.session_monitor(tb["sessions"], tb["tests"], tb["submissions"], AS_OF), "session_id")
-    # Expiring exactly at the reference time is still active.
+    # Expiring exactly at the as-of time is still active.
     assert mon[(105,)]["state"] == "active"
     assert mon[(104,)]["abandoned"] is True and mon[(106,)]["abandoned"] is True
     assert mon[(102,)]["abandoned"] is False

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with stated SQL gives the same rows as DuckDB running that SQL over the same tables."""
 
 from importlib import resources
 
@@ -23,5 +23,5 @@ NAMES = sorted(
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in PREPARED])
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_stated_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), duckdb_frame(sf001, oracle_sql(name)))
