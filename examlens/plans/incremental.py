@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlens.functions import elapsed_seconds, floor_hour, ntz
+from examlens.functions import elapsed_seconds, floor_hour
 from examlens.operators import time_window
 from examlens.operators.relational import null_safe_condition
 from examlens.plans import facts
@@ -285,19 +285,3 @@ def fact_backfill_by_hour(store: FactStore, tables, start, end, recorder: RunRec
     _run(recorder, "interaction_hourly", "backfill", start, end,
          lambda: store.replace_range("question_interaction_fact_hourly", rows, "window_start", start, end))
     return rows
-
-
-__all__ = [
-    "PIPELINE_FACTS",
-    "RunRecorder",
-    "fact_backfill_by_hour",
-    "hourly_interaction_rows",
-    "load_funnel_fact_window",
-    "load_interaction_fact_window",
-    "load_summary_fact_window",
-    "refresh_funnel_fact",
-    "refresh_interaction_fact",
-    "refresh_summary_fact",
-    "scheduled_fact_refresh",
-    "ntz",
-]
