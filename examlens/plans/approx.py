@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the HyperLogLog++ estimate; 2% keeps every
 # estimate well inside a 10% error band while the sketch stays a few KB.
 DISTINCT_RSD = 0.02
-# Accuracy of percentile_approx: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of percentile_approx: the rank error is at most n / accuracy, a
+# tenth of the 1% rank tolerance the dashboard allows.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_students_per_test(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -65,3 +65,15 @@ def test_risk_model_beats_chance_on_held_out_sittings(spark, sf001):
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.6
     assert scored.where("flagged AND state <> 'active'").count() == 0
+
+
+def test_approx_score_quartiles_within_rank_bound(spark, sf001):
+    tb = Tables(spark, sf001)
+    f2 = facts.test_summary_fact(tb.answers, tb.questions, tb.sessions, tb.submissions)
+    got = approx.approx_score_quartiles(f2).first()
+    vs = sorted(r[0] for r in f2.where("score IS NOT NULL").select("score").collect())
+    n = len(vs)
+    assert got["scores_n"] == n
+    for p, col in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
+        target = math.ceil(p * n)
+        assert got[col] in [vs[i - 1] for i in range(1, n + 1) if abs(i - target) <= 0.01 * n + 1]
