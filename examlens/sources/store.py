@@ -1,11 +1,19 @@
 """Stored fact tables on plain Parquet: append, keyed replacement and a run log.
 
-Layout: ``<root>/<table>/key_bucket=<b>/part-*.parquet``. For the three facts
-``key_bucket`` is a hash of the row's ``test_id`` (every fact key contains
-it), so a refresh only rewrites the buckets of the tests it touched and
-leaves the others alone. The hour-by-hour interaction fact is bucketed by the
-day of its ``window_start`` instead, so replaying a range of hours rewrites
-only those days.
+Layout: ``<root>/<table>/key_bucket=<b>/part-*.parquet``. The bucket is
+chosen so that the rows one refresh touches sit together:
+
+* the interaction fact, by far the largest, is bucketed by the day of each
+  key's first attempt. A refresh by answer-time window only adds attempts
+  at or after its start, so a key never changes day, and the keys an hour
+  touches live in that day's bucket plus the few days of late revisits. A
+  test open all term spreads over all its days instead of forming one hot
+  bucket;
+* the hour-by-hour interaction fact is bucketed by the day of its hour, so
+  replaying a range of hours rewrites only those days;
+* the summary and funnel facts, and the stream-maintained interaction fact
+  (whose keys can gain earlier attempts from late files), are bucketed by a
+  hash of ``test_id``, which every key contains.
 
 Keyed replacement never overwrites a path while reading it: the new content
 of the touched buckets is first materialised with ``checkpoint()`` in the
@@ -76,8 +84,12 @@ class FactStore:
         return SCHEMAS[table]
 
     def _bucket(self, table: str) -> F.Column:
+        epoch = F.lit("1970-01-01").cast("date")
         if table == "question_interaction_fact_hourly":
-            return F.datediff(F.to_date("window_start"), F.lit("1970-01-01").cast("date"))
+            return F.datediff(F.to_date("window_start"), epoch)
+        if table == "question_interaction_fact":
+            # Day of the key's first attempt; -1 for keys with no timestamp.
+            return F.coalesce(F.datediff(F.to_date("first_answer_time"), epoch), F.lit(-1))
         return F.pmod(F.xxhash64(F.col("test_id")), F.lit(self.buckets)).cast("int")
 
     def _bucketed(self, table: str) -> bool:
@@ -139,8 +151,11 @@ class FactStore:
         """Replace the rows whose key appears in ``updates`` and insert the rest.
 
         Keys compare null-safely. The updates are materialised once, their
-        bucket ids (at most ``buckets`` values) are read back, and only those
-        bucket folders of the current table are scanned and rewritten.
+        bucket ids (a bounded set: at most ``buckets`` hashes, or the days
+        they cover) are read back, and only those bucket folders of the
+        current table are scanned and rewritten. A key must keep its bucket
+        between versions, which holds for refreshes by answer-time window:
+        a key with earlier answers keeps its first attempt.
         """
         keys = keys or FACT_KEYS.get(table, FACT_KEYS["question_interaction_fact"])
         new = self._conformed(updates, table)
