@@ -279,6 +279,8 @@ def completion_extremes(spark, tables_dir):
 def dashboard_filtered_attempts(spark, tables_dir, **filters):
     """Attempts passing the dashboard's filters (dates, student, test name, status)."""
     t = _t(spark, tables_dir)
+    if ("question_id" in filters or "question_attributes" in filters) and "f1" not in filters:
+        filters["f1"] = _f1(t)
     return dashboard.dashboard_filtered_attempts(_f2(t), t.tests, **filters)
 
 
