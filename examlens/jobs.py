@@ -202,6 +202,11 @@ def accuracy_over_time(spark, tables_dir, by_student=False):
     return questions.accuracy_over_time(_f1(_t(spark, tables_dir)), by_student)
 
 
+def accuracy_over_time_by_student(spark, tables_dir):
+    """Share of final answers correct per day and student."""
+    return accuracy_over_time(spark, tables_dir, by_student=True)
+
+
 def session_monitor(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Per session: test title, times, active or expired state, and abandonment."""
     t = _t(spark, tables_dir)
@@ -213,6 +218,11 @@ def session_state_counts(spark, tables_dir, as_of=DEFAULT_AS_OF, by_test=False):
     return sessions.session_state_counts(session_monitor(spark, tables_dir, as_of), by_test)
 
 
+def session_state_counts_by_test(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Active, expired and abandoned session counts per test."""
+    return session_state_counts(spark, tables_dir, as_of, by_test=True)
+
+
 def avg_session_duration(spark, tables_dir):
     """Mean seconds from a session's start to its last answer."""
     t = _t(spark, tables_dir)
@@ -241,6 +251,11 @@ def avg_time_to_submit(spark, tables_dir, completed_only=False):
     return dashboard.avg_time_to_submit(_f2(_t(spark, tables_dir)), completed_only)
 
 
+def avg_time_to_submit_completed(spark, tables_dir):
+    """Mean seconds from test start to submission over completed attempts only."""
+    return avg_time_to_submit(spark, tables_dir, completed_only=True)
+
+
 def student_performance(spark, tables_dir):
     """Per student: attempts, mean score and performance quartile."""
     return dashboard.student_performance(_f2(_t(spark, tables_dir)))
