@@ -155,7 +155,9 @@ class FactStore:
         they cover) are read back, and only those bucket folders of the
         current table are scanned and rewritten. A key must keep its bucket
         between versions, which holds for refreshes by answer-time window:
-        a key with earlier answers keeps its first attempt.
+        a key with earlier answers keeps its first attempt. (A changed
+        answer key in ``questions`` can regrade old answers; like any edit
+        to the questions, it calls for a full rebuild with ``overwrite``.)
         """
         keys = keys or FACT_KEYS.get(table, FACT_KEYS["question_interaction_fact"])
         new = self._conformed(updates, table)

@@ -63,3 +63,11 @@ def test_hour_stamp_round_trip(spark):
     df = spark.createDataFrame([(t("10:45:12"),)], "a timestamp_ntz")
     row = df.select(hour_stamp("a").alias("s")).select("s", parse_hour_stamp("s").alias("p")).first()
     assert (row["s"], row["p"]) == ("2024:06:01 10", t("10:00:00"))
+
+
+def test_command_line_lists_jobs(capsys):
+    from examlens import __main__ as cli
+
+    assert cli.main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "test_funnel_fact" in names and "stream_interaction_fact" in names
