@@ -28,13 +28,6 @@ from examlens.plans import facts
 from examlens.plans.runs import FACT_PIPELINES, as_datetime, next_run_window, run_rows, window_answer_count
 from examlens.sources.store import FactStore
 
-PIPELINE_FACTS = {
-    "interaction_hourly": "question_interaction_fact",
-    "summary_hourly": "test_summary_fact",
-    "funnel_hourly": "test_funnel_fact",
-}
-
-
 def require_window(start, end) -> None:
     if start is None or end is None:
         raise ValueError("both start and end are required for a windowed run")
