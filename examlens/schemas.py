@@ -89,6 +89,25 @@ STREAMED_INTERACTION_FACT = T.StructType(
     + [T.StructField("last_answer_id", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)]
 )
 
+# The test summary as a stream maintains it: the distinct sessions and
+# questions of each pair (bounded by the test's size), the attempt span, the
+# graded counts behind the score and the latest submission's id, so a batch
+# merges into a row without re-reading answers. Rows of pairs with
+# submissions but no kept answer yet have questions_answered 0.
+STREAMED_SUMMARY_FACT = T.StructType(
+    TEST_SUMMARY_FACT.fields
+    + [
+        T.StructField("session_ids", T.ArrayType(T.LongType()), True),
+        T.StructField("question_ids", T.ArrayType(T.LongType()), True),
+        T.StructField("first_answer_time", T.TimestampNTZType(), True),
+        T.StructField("last_answer_time", T.TimestampNTZType(), True),
+        T.StructField("correct", T.LongType(), True),
+        T.StructField("scored", T.LongType(), True),
+        T.StructField("latest_submission_id", T.LongType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+    ]
+)
+
 FACT_TABLES: dict[str, T.StructType] = {
     "question_interaction_fact": QUESTION_INTERACTION_FACT,
     "test_summary_fact": TEST_SUMMARY_FACT,

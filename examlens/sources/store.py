@@ -44,6 +44,7 @@ from examlens.schemas import (
     HOURLY_INTERACTION_FACT,
     RUN_METADATA,
     STREAMED_INTERACTION_FACT,
+    STREAMED_SUMMARY_FACT,
 )
 from examlens.session import checkpoint_root
 
@@ -53,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     **FACT_TABLES,
     "question_interaction_fact_hourly": HOURLY_INTERACTION_FACT,
     "question_interaction_stream": STREAMED_INTERACTION_FACT,
+    "test_summary_stream": STREAMED_SUMMARY_FACT,
     "run_log": BASE_TABLES["run_log"],
     "run_metadata": RUN_METADATA,
 }
@@ -93,7 +95,9 @@ class FactStore:
         return F.pmod(F.xxhash64(F.col("test_id")), F.lit(self.buckets)).cast("int")
 
     def _bucketed(self, table: str) -> bool:
-        return table in FACT_TABLES or table in ("question_interaction_fact_hourly", "question_interaction_stream")
+        return table in FACT_TABLES or table in (
+            "question_interaction_fact_hourly", "question_interaction_stream", "test_summary_stream"
+        )
 
     def exists(self, table: str) -> bool:
         try:
@@ -159,7 +163,9 @@ class FactStore:
         answer key in ``questions`` can regrade old answers; like any edit
         to the questions, it calls for a full rebuild with ``overwrite``.)
         """
-        keys = keys or FACT_KEYS.get(table, FACT_KEYS["question_interaction_fact"])
+        keys = keys or FACT_KEYS.get(table) or (
+            FACT_KEYS["test_summary_fact"] if table == "test_summary_stream" else FACT_KEYS["question_interaction_fact"]
+        )
         new = self._conformed(updates, table)
         if not self.exists(table):
             self._write(new, table, "overwrite")

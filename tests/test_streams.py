@@ -91,3 +91,25 @@ def test_hourly_volume_counts_late_rows_once(spark, scratch):
                 for h, rs in want.items()}
     assert got == expected
     assert all(isinstance(h, dt.datetime) for h in got)
+
+
+def test_summary_stream_merges_late_submissions_and_answers(spark, scratch):
+    tb = edge_tables(spark)
+    store = FactStore(spark, f"{scratch}/store", buckets=4)
+    src, ckpt = f"{scratch}/src", f"{scratch}/ckpt"
+    # First only the earliest submissions arrive, then the answers, then the rest.
+    _write_batch(tb["submissions"].where("submission_id <= 2"), f"{src}/subs_1")
+    _write_batch(spark.createDataFrame([], tb["answers"].schema), f"{src}/answers_0")
+
+    def run():
+        return stream_facts.stream_summary_fact(
+            spark, f"{src}/answers_*", f"{src}/subs_*", tb["questions"], tb["sessions"], store, ckpt
+        )
+
+    assert run().count() == 0
+    _write_batch(tb["answers"], f"{src}/answers_1")
+    run()
+    _write_batch(tb["submissions"].where("submission_id > 2"), f"{src}/subs_2")
+    got = run()
+    want = facts.test_summary_fact(tb["answers"], tb["questions"], tb["sessions"], tb["submissions"])
+    assert _same(got, want)
