@@ -21,6 +21,7 @@ from examlens.plans import (
     facts,
     incremental,
     questions,
+    refresh_all,
     risk,
     runs,
     sessions,
@@ -455,7 +456,5 @@ def stream_hourly_answer_volume(spark, tables_dir, store_root=None):
 
 def full_dashboard_refresh(spark, tables_dir, store_root=None):
     """Rebuild the stored facts and write every dashboard dataset from them."""
-    from examlens.plans.refresh_all import refresh_dashboard
-
-    return refresh_dashboard(spark, _t(spark, tables_dir), store_root or scratch_folder(spark, "dashboard"))
+    return refresh_all.refresh_dashboard(spark, _t(spark, tables_dir), store_root or scratch_folder(spark, "dashboard"))
 
