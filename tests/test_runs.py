@@ -57,3 +57,18 @@ def test_alerts_are_delivered_to_the_channel(spark, scratch):
     delivered = runs.deliver_alerts(runs.consecutive_failure_alerts(log), f"{scratch}/alerts")
     stored = spark.read.parquet(f"{scratch}/alerts").collect()
     assert delivered == 1 and [(r["pipeline_name"], r["failed_runs"]) for r in stored] == [("p", 2)]
+
+
+def test_metadata_upsert_is_repeatable(spark, scratch):
+    from examlens.sources.store import FactStore
+
+    d = dt.datetime(2026, 9, 1)
+    log = _log(spark, [(1, "p", "scheduled", d, d.replace(hour=1), "success"),
+                       (2, "p", "scheduled", d, d.replace(hour=2), None),
+                       (3, "q", "backfill", d, d.replace(hour=3), "failed")])
+    store = FactStore(spark, f"{scratch}/store")
+    store.upsert_metadata(runs.latest_run_metadata(log))
+    first = sorted(tuple(r) for r in store.read("run_metadata").collect())
+    store.upsert_metadata(runs.latest_run_metadata(log))
+    assert sorted(tuple(r) for r in store.read("run_metadata").collect()) == first
+    assert first == [("p", d.replace(hour=2), None), ("q", d.replace(hour=3), "failed")]
