@@ -8,18 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlens.functions import ntz
+from examlens.schemas import DAY_COLUMN_OF
 
 
 def time_window(df: DataFrame, ts: str, start=None, end=None) -> DataFrame:
     """Keep ``start <= ts < end``; a missing bound leaves that side open.
 
     The bounds are typed literals, so Catalyst pushes them into the Parquet
-    scan. A null timestamp is outside every bounded window.
+    scan. A null timestamp is outside every bounded window. When the frame
+    also carries the day partition of ``ts``, the same bounds are applied to
+    the day, so only the window's day folders are listed and read.
     """
+    day = DAY_COLUMN_OF.get(ts)
+    has_day = day is not None and day in df.columns
     if start is not None:
         df = df.where(F.col(ts) >= ntz(start))
+        if has_day:
+            df = df.where(F.col(day) >= F.to_date(ntz(start)))
     if end is not None:
         df = df.where(F.col(ts) < ntz(end))
+        if has_day:
+            df = df.where(F.col(day) <= F.to_date(ntz(end)))
     return df
 
 

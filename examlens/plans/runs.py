@@ -22,7 +22,7 @@ FACT_PIPELINES = ["interaction_hourly", "summary_hourly", "funnel_hourly"]
 
 def window_answer_count(answers: DataFrame, start, end) -> DataFrame:
     """Distinct answers with ``start <= timestamp < end`` (used to size a run)."""
-    rows = time_window(answers.select("answer_id", "timestamp"), "timestamp", start, end)
+    rows = time_window(answers, "timestamp", start, end).select("answer_id")
     return rows.agg(F.count_distinct("answer_id").alias("row_count"))
 
 

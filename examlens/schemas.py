@@ -57,6 +57,12 @@ BASE_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Stored copies of the answers may be partitioned by the calendar day of
+# their timestamp in this column; window filters on the timestamp then also
+# prune those day folders.
+DAY_PARTITIONS: dict[str, tuple[str, str]] = {"answers": ("answer_date", "timestamp")}
+DAY_COLUMN_OF: dict[str, str] = {ts: day for day, ts in DAY_PARTITIONS.values()}
+
 PRIMARY_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in BASE_TABLES.items()}
 
 QUESTION_INTERACTION_FACT = _schema(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from examlens.schemas import BASE_TABLES
+from examlens.schemas import BASE_TABLES, DAY_PARTITIONS
 
 
 class SchemaMismatch(ValueError):
@@ -34,9 +34,18 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one base table stored as Parquet at ``path`` under its declared schema."""
+    """Read one base table stored as Parquet at ``path`` under its declared schema.
+
+    A copy partitioned by day (see ``DAY_PARTITIONS``) keeps its day column
+    after the declared ones, so window filters can prune the day folders.
+    """
     schema = BASE_TABLES[table]
-    return conform(spark.read.parquet(path), schema, table)
+    raw = spark.read.parquet(path)
+    df = conform(raw, schema, table)
+    day = DAY_PARTITIONS.get(table, (None,))[0]
+    if day and day in raw.columns:
+        df = raw.select(*df.columns, day)
+    return df
 
 
 class Tables:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from examlens.schemas import BASE_TABLES, DAY_PARTITIONS
 from examlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -18,14 +20,29 @@ def load_answers_validated(spark: SparkSession, source: str, target: str) -> Dat
     A missing column or a column of another type fails the load before any
     data is read. Values are kept as delivered. The number of dropped copies
     is logged and returned in the result's ``dropped_copies`` attribute.
-    Downstream jobs can read ``target`` and skip their own de-duplication.
+
+    The stored copy is partitioned by the day of ``timestamp`` and sorted by
+    time within each day, so the hourly jobs reading it through
+    :class:`Tables` list only their window's days and skip row groups
+    outside the window.
     """
+    day, ts = DAY_PARTITIONS["answers"]
     raw = read_table(spark, source, "answers")
-    raw.distinct().write.mode("overwrite").parquet(target)
-    stored = spark.read.parquet(target)
+    (
+        raw.distinct()
+        .withColumn(day, F.to_date(ts))
+        # Cluster by day; adaptive execution splits a day too large for one
+        # task (an exam day) and merges small ones.
+        .hint("rebalance", day)
+        .sortWithinPartitions(ts)
+        .write.mode("overwrite")
+        .partitionBy(day)
+        .parquet(target)
+    )
+    stored = read_table(spark, target, "answers")
     counts = raw.selectExpr("count(1) AS n").first()["n"], stored.count()
     dropped = counts[0] - counts[1]
     log.info("answers: %d rows read, %d copies dropped, %d stored", counts[0], dropped, counts[1])
-    result = read_table(spark, target, "answers")
+    result = stored.select(*[f.name for f in BASE_TABLES["answers"].fields])
     result.dropped_copies = dropped
     return result

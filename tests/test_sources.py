@@ -77,3 +77,20 @@ def test_jdbc_scan_by_column_ranges(spark):
     got = jdbc_query_scan(spark, url, 'SELECT "answer_id" FROM answers', properties=props,
                           partition_column="answer_id", lower_bound=1, upper_bound=12, num_partitions=4)
     assert got.rdd.getNumPartitions() == 4 and got.count() == 12
+
+
+def test_validated_answers_prune_day_folders(spark, scratch, sf001):
+    from examlens.plans import facts
+    from examlens.sources import Tables
+
+    raw = Tables(spark, sf001)
+    root = f"{scratch}/store"
+    load_answers_validated(spark, raw.path("answers"), f"{root}/answers.parquet")
+    raw.questions.write.parquet(f"{root}/questions.parquet")
+    stored = Tables(spark, root)
+    window = ("2026-11-02 00:00:00", "2026-11-02 06:00:00")
+    got = facts.question_interaction_fact(stored.answers, stored.questions, *window)
+    want = facts.question_interaction_fact(raw.answers, raw.questions, *window)
+    assert rows(got.toPandas(), got.columns) == rows(want.toPandas(), want.columns)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(answer_date" in plan
