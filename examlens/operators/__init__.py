@@ -3,6 +3,7 @@
 from examlens.operators.relational import (
     distinct_rows,
     last_value,
+    mark_unique,
     order_key,
     replace_keys,
     time_window,
@@ -12,6 +13,7 @@ from examlens.operators.ranking import min_rank, top_k
 __all__ = [
     "distinct_rows",
     "last_value",
+    "mark_unique",
     "min_rank",
     "order_key",
     "replace_keys",

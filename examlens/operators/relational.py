@@ -32,14 +32,30 @@ def time_window(df: DataFrame, ts: str, start=None, end=None) -> DataFrame:
     return df
 
 
+UNIQUE = "unique"
+
+
+def mark_unique(df: DataFrame, key: str) -> DataFrame:
+    """Record in ``key``'s column metadata that it holds no repeated value.
+
+    The mark travels with the column through filters and projections and is
+    stored in Parquet files written from the frame, so a de-duplicated copy
+    is not de-duplicated again by every job that reads it.
+    """
+    return df.withColumn(key, F.col(key).alias(key, metadata={UNIQUE: True}))
+
+
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, for tables where rows sharing a key are exact copies.
 
     Planned as a hash aggregate over the whole row (no aggregation buffers),
     which is cheaper than keeping the first value of every column per key.
     Copies hash alike and are bounded per key, so the exchange cannot be
-    skewed by a hot student, test or question.
+    skewed by a hot student, test or question. A key marked unique (see
+    :func:`mark_unique`) needs no shuffle at all.
     """
+    if df.schema[key].metadata.get(UNIQUE):
+        return df
     return df.distinct()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.schemas import BASE_TABLES, DAY_PARTITIONS
+from examlens.operators.relational import mark_unique
 from examlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -24,12 +25,13 @@ def load_answers_validated(spark: SparkSession, source: str, target: str) -> Dat
     The stored copy is partitioned by the day of ``timestamp`` and sorted by
     time within each day, so the hourly jobs reading it through
     :class:`Tables` list only their window's days and skip row groups
-    outside the window.
+    outside the window. Its ``answer_id`` is marked unique in the file
+    schema, so the fact builders skip their own de-duplication shuffle.
     """
     day, ts = DAY_PARTITIONS["answers"]
     raw = read_table(spark, source, "answers")
     (
-        raw.distinct()
+        mark_unique(raw.distinct(), "answer_id")
         .withColumn(day, F.to_date(ts))
         # Cluster by day; adaptive execution splits a day too large for one
         # task (an exam day) and merges small ones.

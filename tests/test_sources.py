@@ -94,3 +94,19 @@ def test_validated_answers_prune_day_folders(spark, scratch, sf001):
     assert rows(got.toPandas(), got.columns) == rows(want.toPandas(), want.columns)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(answer_date" in plan
+
+
+def test_validated_answers_skip_the_dedup_shuffle(spark, scratch, sf001):
+    from examlens.plans import facts
+    from examlens.sources import Tables
+
+    raw = Tables(spark, sf001)
+    root = f"{scratch}/store"
+    load_answers_validated(spark, raw.path("answers"), f"{root}/answers.parquet")
+    raw.questions.write.parquet(f"{root}/questions.parquet")
+    stored = Tables(spark, root)
+    got = facts.graded_answers(stored.answers, stored.questions)
+    want = facts.graded_answers(raw.answers, raw.questions)
+    assert rows(got.toPandas(), got.columns) == rows(want.toPandas(), want.columns)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
