@@ -322,6 +322,11 @@ def question_difficulty_calibration(spark, tables_dir, iterations=10):
     return calibration.question_difficulty_calibration(_f1(_t(spark, tables_dir)), iterations)
 
 
+def question_difficulty_bands(spark, tables_dir, iterations=10):
+    """Per question insights with the calibrated difficulty and its band."""
+    return calibration.question_difficulty_bands(_f1(_t(spark, tables_dir)), iterations)
+
+
 def completion_risk_model(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Risk that a sitting ends without completion, learned from early behaviour."""
     t = _t(spark, tables_dir)

@@ -77,3 +77,17 @@ def test_approx_score_quartiles_within_rank_bound(spark, sf001):
     for p, col in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
         target = math.ceil(p * n)
         assert got[col] in [vs[i - 1] for i in range(1, n + 1) if abs(i - target) <= 0.01 * n + 1]
+
+
+def test_difficulty_bands_cover_every_question(spark, sf001):
+    tb = Tables(spark, sf001)
+    f1 = facts.question_interaction_fact(tb.answers, tb.questions)
+    bands = calibration.question_difficulty_bands(f1, 5)
+    assert bands.count() == f1.select("question_id").distinct().count()
+    labelled = {r["difficulty_band"] for r in bands.collect() if r["difficulty"] is not None}
+    assert labelled <= {"easy", "medium", "hard"} and len(labelled) >= 2
+    # Harder questions are answered correctly less often.
+    rows_ = [(r["difficulty"], r["accuracy_percent"]) for r in bands.collect() if r["difficulty"] is not None]
+    pairs = [(a, b) for i, a in enumerate(rows_) for b in rows_[i + 1:] if a[0] != b[0] and a[1] != b[1]]
+    concordant = sum(1 for a, b in pairs if (a[0] - b[0]) * (a[1] - b[1]) < 0)
+    assert concordant / len(pairs) > 0.8

@@ -71,3 +71,25 @@ def test_command_line_lists_jobs(capsys):
     assert cli.main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "test_funnel_fact" in names and "stream_interaction_fact" in names
+
+
+def test_safe_percent_matches_exact_fractions(spark):
+    from fractions import Fraction
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cases = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.integers(min_value=0, max_value=10**9), st.integers(min_value=1, max_value=10**9))
+    def collect(n, d):
+        cases.append((min(n, d), d))
+
+    collect()
+    df = spark.createDataFrame(cases, "n long, d long")
+    got = [r[0] for r in df.select(safe_percent("n", "d")).collect()]
+    for (n, d), value in zip(cases, got):
+        exact = Fraction(100 * n, d)
+        hundredths = (exact * 100 + Fraction(1, 2)).__floor__()
+        assert value == hundredths / 100
