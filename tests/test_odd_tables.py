@@ -11,7 +11,7 @@ JOBS = sorted(
     name for name, fn in vars(jobs).items()
     if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
 )
-SLOW = {"question_difficulty_calibration", "completion_risk_model", "full_dashboard_refresh"}
+SLOW = {"question_difficulty_calibration", "question_difficulty_bands", "completion_risk_model", "full_dashboard_refresh"}
 
 
 @pytest.fixture(scope="module")
