@@ -202,6 +202,19 @@ class FactStore:
         staged = content.checkpoint(eager=True)
         self._write(staged, table, "overwrite")
 
+    def compact(self, table: str, buckets: list[int] | None = None) -> None:
+        """Rewrite a bucketed table's folders (all, or the given buckets) into
+        fewer, larger files. Frequent small refreshes and stream batches each
+        add files; compaction keeps scans cheap. The rows do not change."""
+        if not self.exists(table):
+            return
+        current = self.read(table, with_bucket=True)
+        if buckets is not None:
+            current = current.where(F.col(BUCKET).isin(buckets))
+        checkpoint_root(self.spark)
+        staged = current.checkpoint(eager=True)
+        self._write(staged, table, "overwrite")
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as the table's whole content (for a first load)."""
         conformed = self._conformed(df, table)

@@ -110,3 +110,18 @@ def test_ensure_tables_creates_only_missing(env):
     assert created == ["test_summary_fact"]
     assert store.read("test_summary_fact").count() == 0
     assert store.read("question_interaction_fact").count() > 0
+
+
+def test_compaction_keeps_rows_and_merges_files(env, spark):
+    import glob
+
+    tb, store = env
+    for lo, hi in zip(HOURS, HOURS[1:]):
+        incremental.refresh_summary_fact(store, tb, lo, hi)
+    before = store.read("test_summary_fact").toPandas()
+    files_before = len(glob.glob(f"{store.path('test_summary_fact')}/*/*.parquet"))
+    store.compact("test_summary_fact")
+    after = store.read("test_summary_fact").toPandas()
+    files_after = len(glob.glob(f"{store.path('test_summary_fact')}/*/*.parquet"))
+    assert rows(after, list(before.columns)) == rows(before, list(before.columns))
+    assert files_after <= files_before
