@@ -1,13 +1,19 @@
 """Hourly answer volume maintained by a streaming aggregation.
 
-The answers table is read as a stream of files. Re-delivered copies are
-dropped by a streaming de-duplication on ``answer_id``, and each answer is
-counted in the tumbling event-time hour holding its timestamp. There is no
-watermark, so an answer arriving days late still updates its hour; the
-state store keeps the per-hour sets of students and tests (bounded by one
-hour's activity) and the seen answer ids. Updated hours are upserted into a
-stored table by ``foreachBatch``, and the checkpoint makes a restart resume
-with the same state.
+The answers table is read as a stream of files. Each answer with a
+timestamp falls into the clock hour holding it and is unpivoted into three
+(hour, measure, id) rows: its answer id, student id and test id. A streaming
+de-duplication on (hour, measure, id) keeps each distinct value once, and a
+streaming count per (hour, measure) then gives the hour's distinct answers,
+students and tests. Re-delivered copies of an answer share its hour, so they
+are dropped too.
+
+No group is ever collected: the de-duplication state is keyed by the value
+itself and spreads over all state partitions, and the count state is one
+number per hour and measure. There is no watermark, so an answer arriving
+days late still updates its hour; the state lives in RocksDB. Updated hours
+are upserted into a stored table by ``foreachBatch``, and the checkpoint
+makes a restart resume with the same state.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from examlens.functions import floor_hour
 from examlens.operators.relational import null_safe_condition
 from examlens.session import checkpoint_root
 from examlens.streaming.facts import ROCKSDB_PROVIDER, file_stream
@@ -23,23 +30,23 @@ from examlens.streaming.facts import ROCKSDB_PROVIDER, file_stream
 VOLUME_SCHEMA = (
     "hour_start timestamp_ntz, hour_end timestamp_ntz, answers bigint, students bigint, tests bigint"
 )
+MEASURES = ["answers", "students", "tests"]
 
 
-def hourly_volume(answers: DataFrame) -> DataFrame:
-    """The streaming aggregation: one row per event-time hour."""
-    deduped = answers.where(F.col("timestamp").isNotNull()).dropDuplicates(["answer_id"])
-    per_hour = deduped.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("answers"),
-        F.size(F.collect_set("student_id")).cast("long").alias("students"),
-        F.size(F.collect_set("test_id")).cast("long").alias("tests"),
+def hourly_distinct_counts(answers: DataFrame) -> DataFrame:
+    """The streaming aggregation: (hour_start, measure, n) per hour and measure."""
+    ids = F.array(
+        F.struct(F.lit("answers").alias("measure"), F.col("answer_id").alias("id")),
+        F.struct(F.lit("students").alias("measure"), F.col("student_id").alias("id")),
+        F.struct(F.lit("tests").alias("measure"), F.col("test_id").alias("id")),
     )
-    return per_hour.select(
-        F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
-        "answers",
-        "students",
-        "tests",
+    values = (
+        answers.where(F.col("timestamp").isNotNull())
+        .select(floor_hour("timestamp").alias("hour_start"), F.inline(ids))
+        .where(F.col("id").isNotNull())
+        .dropDuplicates(["hour_start", "measure", "id"])
     )
+    return values.groupBy("hour_start", "measure").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_hourly_answer_volume(
@@ -52,9 +59,6 @@ def stream_hourly_answer_volume(
 ) -> DataFrame:
     """Consume all available answer files, upsert updated hours into the
     Parquet table at ``target``, and return that table."""
-
-    # Without a watermark the seen answer ids and per-hour sets stay in state
-    # for good; keep them in RocksDB on executor disk rather than on the heap.
     provider = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(provider, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(provider):
         spark.conf.set(provider, ROCKSDB_PROVIDER)
@@ -66,14 +70,24 @@ def stream_hourly_answer_volume(
             return spark.createDataFrame([], VOLUME_SCHEMA)
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
+        # Only the measures that changed arrive; the others keep their value.
+        changed = updated.groupBy("hour_start").pivot("measure", MEASURES).agg(F.first("n"))
         current = read_target()
-        kept = current.join(updated, null_safe_condition(current, updated, ["hour_start"]), "left_anti")
+        merged = changed.alias("u").join(current.alias("c"), "hour_start", "left").select(
+            "hour_start",
+            F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("hour_end"),
+            *[
+                F.coalesce(F.col(f"u.{m}"), F.col(f"c.{m}"), F.lit(0)).cast("long").alias(m)
+                for m in MEASURES
+            ],
+        )
+        kept = current.join(merged, null_safe_condition(current, merged, ["hour_start"]), "left_anti")
         checkpoint_root(spark)
-        staged = kept.unionByName(updated).checkpoint(eager=True)
+        staged = kept.unionByName(merged).checkpoint(eager=True)
         staged.write.mode("overwrite").parquet(target)
 
     query = (
-        hourly_volume(file_stream(spark, answers_source, "answers", glob, max_files_per_trigger))
+        hourly_distinct_counts(file_stream(spark, answers_source, "answers", glob, max_files_per_trigger))
         .writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
