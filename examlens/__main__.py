@@ -1,8 +1,9 @@
 """Run one job from the command line.
 
-    python -m examlens <job> <tables_folder> [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m examlens <job> <tables_folder> [--out PATH] [--format parquet|csv|json] [--show N] [--explain]
 
-Without ``--out`` the first rows are printed. Jobs are the functions of
+Without ``--out`` the first rows are printed; ``--explain`` prints the
+physical plan (to check pushed filters, pruned columns and exchanges). Jobs are the functions of
 :mod:`examlens.jobs`; ``python -m examlens --list`` names them.
 """
 
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--cores", type=int, default=8)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of rows")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -40,7 +42,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
     spark = local_session(cores=args.cores, shuffle_partitions=2 * args.cores)
     df = getattr(jobs, args.job)(spark, args.tables)
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.mode("overwrite").format(args.format).option("header", "true").save(args.out)
     else:
         df.show(args.show, truncate=False)
