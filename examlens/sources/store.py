@@ -100,8 +100,9 @@ class FactStore:
         )
 
     def exists(self, table: str) -> bool:
+        """Whether the table's folder exists (an empty table counts)."""
         try:
-            self.spark.read.parquet(self.path(table))
+            self.spark.read.schema(self.schema(table)).parquet(self.path(table))
         except AnalysisException:
             return False
         return True

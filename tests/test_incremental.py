@@ -125,3 +125,9 @@ def test_compaction_keeps_rows_and_merges_files(env, spark):
     files_after = len(glob.glob(f"{store.path('test_summary_fact')}/*/*.parquet"))
     assert rows(after, list(before.columns)) == rows(before, list(before.columns))
     assert files_after <= files_before
+
+
+def test_ensure_tables_twice_creates_nothing_new(env):
+    _, store = env
+    assert "test_funnel_fact" in store.ensure_tables()
+    assert store.ensure_tables() == []
