@@ -122,17 +122,19 @@ class Lexicon:
             weight, misspelt = self.look_up(token)
             if not weight:
                 continue
-            terms.add(token)
             before, after = tokens[max(0, at - WINDOW) : at], tokens[at + 1 : at + 1 + WINDOW]
             inside = not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)
             if inside or not REPORTING.isdisjoint(before):
-                sums["quoted"] += weight
+                use = "quoted"
             elif misspelt:
-                sums["misspelt"] += weight
+                use = "misspelt"
             elif ADDRESS.isdisjoint(before) and ADDRESS.isdisjoint(after):
-                sums["plain"] += weight
+                use = "plain"
             else:
-                sums["aimed"] += weight
+                use = "aimed"
+            if (token, use) not in terms:  # a word repeated over and over says no more
+                terms.add((token, use))
+                sums[use] += weight
         hits = sums["aimed"] + sums["plain"] + sums["misspelt"]
         sums["density"] = 100 * hits / (len(tokens) + 20)
         sums["distinct"] = len(terms)
@@ -203,7 +205,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = ROWS_PER
         return ToxicityModel(Lexicon({}), np.array([0.0] * len(FEATURES) + [60 * share - 30]))
     chosen = [labels.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for v in (0, 1)]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most 2 * per_label rows
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").cache()
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").repartition(32, "doc_id").cache()
     try:
         counts = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
         n_clean, n_toxic = counts.get(0, 0) + 1, counts.get(1, 0) + 1
