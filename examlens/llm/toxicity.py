@@ -25,6 +25,7 @@ LEAST_TOXIC_SHARE = 0.75  # of a term's documents, were both labels equally freq
 LEAST_DOCUMENTS = 5
 MOST_TERMS = 3000
 STEM_LETTERS = range(5, 10)
+MOST_MISSPELT = 100  # whole words, the most telling first, whose misspellings are looked for
 LEAST_MISSPELT = 5  # letters of a term that may be misspelled
 WINDOW = 8  # tokens on either side of a term
 
@@ -80,15 +81,15 @@ class Trie:
 
 @dataclass
 class Lexicon:
-    """Terms with their log odds. Stems end in ``*``."""
+    """Terms with their log odds, the most telling first. Stems end in ``*``."""
 
     weights: dict[str, float]
     known: dict[str, tuple[float, bool]] = field(default_factory=dict)
 
     def __post_init__(self):
         words = [t for t in self.weights if not t.endswith("*") and len(t) >= LEAST_MISSPELT]
-        self.trie = Trie(words)
-        self.longest = max(map(len, words), default=0) + 1
+        self.trie = Trie(words[:MOST_MISSPELT])
+        self.longest = max(map(len, words[:MOST_MISSPELT]), default=0) + 1
 
     def __getstate__(self):
         return self.weights
