@@ -369,11 +369,10 @@ def current_run_status(spark, tables_dir):
 
 
 def consecutive_failure_alerts(spark, tables_dir, n=2, alert_channel=None):
-    """Alert rows for pipelines whose ``n`` newest runs failed; with
-    ``alert_channel`` they are also appended to that alerts table."""
+    """Alert rows for pipelines whose ``n`` newest runs failed, appended to the
+    alerts table ``alert_channel``, or to a new one beside the checkpoints."""
     alerts = runs.consecutive_failure_alerts(_t(spark, tables_dir).run_log, n)
-    if alert_channel:
-        runs.deliver_alerts(alerts, alert_channel)
+    runs.deliver_alerts(alerts, alert_channel or scratch_folder(spark, "alerts"))
     return alerts
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from examlens.functions import micros_between, safe_percent
 from examlens.operators import min_rank, top_k
 from examlens.plans.facts import mean_seconds
+from examlens.session import checkpoint_root
 
 
 def avg_time_to_submit(f2: DataFrame, completed_only: bool = False) -> DataFrame:
@@ -74,14 +75,18 @@ def student_performance(f2: DataFrame) -> DataFrame:
 
     The quartile comes from the student's rank among all students with a
     score, ties sharing the lowest rank, so tied students share a quartile.
-    The rank is computed without a global single-partition window.
+    Means are ranked to nine decimals, as the last digits depend on the order
+    in which they were summed. The rank is computed without a global
+    single-partition window.
     """
     per_student = (
         f2.where(F.col("student_id").isNotNull())
         .groupBy("student_id")
         .agg(F.count(F.lit(1)).alias("attempts"), F.avg("score").alias("avg_score"))
     )
-    ranked = min_rank(per_student, "avg_score", "_rank", total_col="_n")
+    checkpoint_root(f2.sparkSession)
+    per_student = per_student.withColumn("_mean", F.round("avg_score", 9)).checkpoint()
+    ranked = min_rank(per_student, "_mean", "_rank", total_col="_n")
     return ranked.select(
         "student_id",
         "attempts",

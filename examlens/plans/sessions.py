@@ -118,13 +118,16 @@ def session_monitor(
 
 
 def session_state_counts(monitor: DataFrame, by_test: bool = False) -> DataFrame:
-    """Active, expired and abandoned session counts, overall or per test."""
-    key = F.col("test_id") if by_test else F.lit(None).cast("long")
-    return monitor.groupBy(key.alias("test_id")).agg(
+    """Active, expired and abandoned session counts, per test or in one row
+    (of zeros for an empty table)."""
+    counts = [
         F.count_if(F.col("state") == "active").alias("active_sessions"),
         F.count_if(F.col("state") == "expired").alias("expired_sessions"),
         F.count_if(F.col("abandoned")).alias("abandoned_sessions"),
-    )
+    ]
+    if by_test:
+        return monitor.groupBy("test_id").agg(*counts)
+    return monitor.agg(*counts).select(F.lit(None).cast("long").alias("test_id"), "*")
 
 
 def avg_session_duration(sessions: DataFrame, answers: DataFrame) -> DataFrame:

@@ -89,10 +89,11 @@ class FactStore:
         epoch = F.lit("1970-01-01").cast("date")
         if table == "question_interaction_fact_hourly":
             return F.datediff(F.to_date("window_start"), epoch)
-        if table == "question_interaction_fact":
-            # Day of the key's first attempt; -1 for keys with no timestamp.
-            return F.coalesce(F.datediff(F.to_date("first_answer_time"), epoch), F.lit(-1))
-        return F.pmod(F.xxhash64(F.col("test_id")), F.lit(self.buckets)).cast("int")
+        # Only key columns: a key's rows stay in one bucket whatever arrives
+        # later. The student splits an exam that many take.
+        pair = {"test_id", "student_id"} <= set(self.schema(table).names)
+        key = ["test_id", "student_id"] if pair else ["test_id"]
+        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
 
     def _bucketed(self, table: str) -> bool:
         return table in FACT_TABLES or table in (
@@ -103,7 +104,9 @@ class FactStore:
         """Whether the table's folder exists (an empty table counts)."""
         try:
             self.spark.read.schema(self.schema(table)).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         return True
 
@@ -125,7 +128,9 @@ class FactStore:
             read_schema = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
         try:
             df = self.spark.read.schema(read_schema).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = self.spark.createDataFrame([], read_schema)
         columns = [f.name for f in schema.fields] + ([BUCKET] if with_bucket and self._bucketed(table) else [])
         return df.select(*columns)
@@ -156,13 +161,9 @@ class FactStore:
         """Replace the rows whose key appears in ``updates`` and insert the rest.
 
         Keys compare null-safely. The updates are materialised once, their
-        bucket ids (a bounded set: at most ``buckets`` hashes, or the days
-        they cover) are read back, and only those bucket folders of the
-        current table are scanned and rewritten. A key must keep its bucket
-        between versions, which holds for refreshes by answer-time window:
-        a key with earlier answers keeps its first attempt. (A changed
-        answer key in ``questions`` can regrade old answers; like any edit
-        to the questions, it calls for a full rebuild with ``overwrite``.)
+        bucket ids (at most ``buckets``) are read back, and only those bucket
+        folders of the current table are scanned and rewritten. A bucket
+        depends on the key alone, so a key never leaves its bucket.
         """
         keys = keys or FACT_KEYS.get(table) or (
             FACT_KEYS["test_summary_fact"] if table == "test_summary_stream" else FACT_KEYS["question_interaction_fact"]

@@ -66,7 +66,9 @@ def stream_hourly_answer_volume(
     def read_target() -> DataFrame:
         try:
             return spark.read.parquet(target)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], VOLUME_SCHEMA)
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
