@@ -92,7 +92,9 @@ class FactStore:
         # Only key columns: a key's rows stay in one bucket whatever arrives
         # later. The student splits an exam that many take.
         pair = {"test_id", "student_id"} <= set(self.schema(table).names)
-        key = ["test_id", "student_id"] if pair else ["test_id"]
+        return self.key_bucket("test_id", "student_id") if pair else self.key_bucket("test_id")
+
+    def key_bucket(self, *key: str) -> F.Column:
         return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
 
     def _bucketed(self, table: str) -> bool:
