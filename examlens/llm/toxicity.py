@@ -2,10 +2,9 @@
 
 The lexicon comes from labelled documents: words, and beginnings of words for
 languages that inflect or compound them, that toxic documents use far more
-often. Its whole words form a trie. Each other word of a text is turned into a
-Levenshtein automaton that accepts what is one edit away, and both are walked
-together, which finds misspelled terms without comparing the word to each
-term. A term inside quotation marks or after a reporting verb counts as
+often. Its whole words form a trie, which is intersected with the Levenshtein
+automaton of one edit. Each other word of a text is walked through the result,
+which finds misspelled terms without comparing the word to each term. A term inside quotation marks or after a reporting verb counts as
 quoted, one beside a form of address as aimed at somebody. A logistic model
 over these counts gives the score.
 """
@@ -25,7 +24,6 @@ LEAST_TOXIC_SHARE = 0.75  # of a term's documents, were both labels equally freq
 LEAST_DOCUMENTS = 5
 MOST_TERMS = 3000
 STEM_LETTERS = range(5, 10)
-MOST_MISSPELT = 100  # whole words, the most telling first, whose misspellings are looked for
 LEAST_MISSPELT = 5  # letters of a term that may be misspelled
 WINDOW = 8  # tokens on either side of a term
 
@@ -41,42 +39,58 @@ ADDRESS = frozenset("you your yours du dein deine ihr euch tu toi ton vous votre
 FEATURES = ["aimed", "plain", "quoted", "misspelt", "distinct", "density", "length"]
 
 
+class _State(dict):
+    """Where a word may stand in the trie after some of its letters: at one node
+    without an edit, at several with one. Maps the next letter to the next state."""
+
+    def __init__(self, exact: dict, edited: dict[int, dict]):
+        super().__init__()
+        self.exact, self.edited = exact, edited
+        self.term = min((node[""] for node in (exact, *edited.values()) if "" in node), default=(0, None))[1]
+
+
 class Trie:
-    """Whole terms, letter by letter; ``""`` marks the end of one."""
+    """Whole terms, letter by letter; ``""`` marks the end of one and gives its
+    rank. Its product with the Levenshtein automaton is worked out state by
+    state as words need it, so a common beginning is walked once."""
 
     def __init__(self, terms: list[str]):
-        self.root: dict = {}
-        for term in terms:
-            node = self.root
+        root: dict = {}
+        for rank, term in enumerate(terms):
+            node = root
             for letter in term:
                 node = node.setdefault(letter, {})
-            node[""] = term
+            node.setdefault("", (rank, term))
+        self.states: dict[tuple, _State] = {}
+        self.start = self._state(root, {})
+
+    def _state(self, exact: dict, edited: dict[int, dict]) -> _State:
+        for letter, below in exact.items():  # a letter that the word left out
+            if letter:
+                edited[id(below)] = below
+        key = (id(exact) if exact else 0, frozenset(edited))
+        if (state := self.states.get(key)) is None:
+            state = self.states[key] = _State(exact, edited)
+        return state
+
+    def _next(self, state: _State, letter: str) -> _State:
+        edited = {id(node[letter]): node[letter] for node in state.edited.values() if letter in node}
+        if state.exact:  # a letter too many, or a wrong one
+            edited[id(state.exact)] = state.exact
+            edited |= {id(below): below for other, below in state.exact.items() if other}
+        following = state[letter] = self._state(state.exact.get(letter, {}), edited)
+        return following
 
     def one_edit_away(self, word: str) -> str | None:
-        """A term that ``word`` becomes by inserting, deleting or replacing one
-        letter, or ``None``.
-
-        The automaton's state is two bit sets over the letters of ``word`` read
-        so far: without an edit, and with at most one.
-        """
-        places: dict[str, int] = {}
-        for at, letter in enumerate(word):
-            places[letter] = places.get(letter, 0) | 2 << at
-        end = 1 << len(word)
-        todo = [(self.root, 1, 3)]
-        while todo:
-            node, exact, edited = todo.pop()
-            for letter, below in node.items():
-                if not letter:
-                    if edited & end:
-                        return below
-                    continue
-                at = places.get(letter, 0)
-                same = exact << 1 & at
-                near = (edited << 1 & at) | exact | exact << 1 | same | same << 1
-                if near & (2 * end - 1):
-                    todo.append((below, same, near & (2 * end - 1)))
-        return None
+        """The first term that ``word`` is, or becomes by inserting, deleting or
+        replacing one letter, or ``None``."""
+        state = self.start
+        for letter in word:
+            following = state.get(letter)
+            state = self._next(state, letter) if following is None else following
+            if not state.edited and not state.exact:
+                return None
+        return state.term
 
 
 @dataclass
@@ -88,8 +102,8 @@ class Lexicon:
 
     def __post_init__(self):
         words = [t for t in self.weights if not t.endswith("*") and len(t) >= LEAST_MISSPELT]
-        self.trie = Trie(words[:MOST_MISSPELT])
-        self.longest = max(map(len, words[:MOST_MISSPELT]), default=0) + 1
+        self.trie = Trie(words)
+        self.longest = max(map(len, words), default=0) + 1
 
     def __getstate__(self):
         return self.weights
