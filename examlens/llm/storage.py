@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlens.session import checkpoint_root
+from examlens.session import checkpoint_root, scratch_folder
 
 # Eight bytes each: at most about 100 MB as a hash table on an executor.
 MOST_BROADCAST_IDS = 1_000_000
@@ -18,6 +18,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_compressed(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, as zstd Parquet: about half the space for wide rows,
+    and later readers take only the columns they need."""
+    path = scratch_folder(df.sparkSession, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _matched(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = stored(ids.select(F.col("doc_id").alias("_listed_id")).where("_listed_id is not null").distinct())
     if listed.count() <= MOST_BROADCAST_IDS:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.llm.packing import END_OF_DOCUMENT
-from examlens.llm.storage import stored
+from examlens.llm.storage import stored_compressed
 from examlens.llm.tokens import encode
 
 SEQUENCE_TOKENS = 1024
@@ -161,7 +161,7 @@ def read_slots(spark: SparkSession, path: str, first: int, tokens: int = SEQUENC
 def materialised(docs: DataFrame, vocabulary: str, path: str, key: int = 0) -> DataFrame:
     """Writes all documents as shards to ``path`` and returns the index: where
     each sequence went, and which documents are in it."""
-    ordered = in_training_order(stored(token_sequences(docs, vocabulary)), key)
+    ordered = in_training_order(stored_compressed(token_sequences(docs, vocabulary)), key)
     write_shards(ordered, path)
     offset = (F.col("slot") % SHARD_SEQUENCES) * record_bytes()
     return ordered.select("slot", "shard", offset.alias("byte_offset"), "n_tokens", "doc_ids", F.crc32("ids").alias("ids_crc32"))
