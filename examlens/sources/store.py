@@ -1,39 +1,25 @@
 """Stored fact tables on plain Parquet: append, keyed replacement and a run log.
 
-Layout: ``<root>/<table>/key_bucket=<b>/part-*.parquet``. The bucket is
-chosen so that the rows one refresh touches sit together:
-
-* the interaction fact, by far the largest, is bucketed by the day of each
-  key's first attempt. A refresh by answer-time window only adds attempts
-  at or after its start, so a key never changes day, and the keys an hour
-  touches live in that day's bucket plus the few days of late revisits. A
-  test open all term spreads over all its days instead of forming one hot
-  bucket;
-* the hour-by-hour interaction fact is bucketed by the day of its hour, so
-  replaying a range of hours rewrites only those days;
-* the summary and funnel facts, and the stream-maintained interaction fact
-  (whose keys can gain earlier attempts from late files), are bucketed by a
-  hash of ``test_id``, which every key contains.
-
-Keyed replacement never overwrites a path while reading it: the new content
-of the touched buckets is first materialised with ``checkpoint()`` in the
-shared folder named by ``spark.checkpoint.dir``, which cuts the lineage to
-the old files, and is then written with dynamic partition overwrite, which
-swaps only those bucket folders when the job commits. Task retries after an
-executor loss rewrite the same staged files, so the write is repeatable.
-
-The run log is an append-only Parquet table; a run's row is appended only
-after its fact write has committed.
+Layout: ``<root>/<table>/version=<id>/key_bucket=<b>/part-*.parquet``. The
+bucket of a fact is a hash of its test and, where the key has one, its student,
+so a key never changes bucket whatever arrives later. The hour-by-hour fact is
+bucketed by the day of its hour, so replaying hours rewrites only those days.
+
+Every change writes new folders and then switches the table to them in one
+step (see :mod:`examlens.sources.versions`). A job that dies halfway changes
+nothing, and readers never see a part of a change. Folders that a change has
+replaced stay on disk for those who still read them; :meth:`FactStore.replaced`
+lists them for a clean-up job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from examlens.functions import ntz
 from examlens.operators.relational import null_safe_condition
@@ -47,6 +33,7 @@ from examlens.schemas import (
     STREAMED_SUMMARY_FACT,
 )
 from examlens.session import checkpoint_root
+from examlens.sources.versions import ChangedMeanwhile, Version, VersionLog
 
 BUCKET = "key_bucket"
 
@@ -70,8 +57,9 @@ def _days_between(start, end) -> list[int]:
 class FactStore:
     """A folder of stored tables.
 
-    ``buckets`` sets how many key buckets a fact is split into; choose it so
-    one bucket of the largest fact is a few hundred MB.
+    ``buckets`` sets how many key buckets a new table is split into; choose it
+    so one bucket of the largest fact is a few hundred MB. A table that exists
+    keeps its own number.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
@@ -85,17 +73,20 @@ class FactStore:
     def schema(self, table: str) -> T.StructType:
         return SCHEMAS[table]
 
-    def _bucket(self, table: str) -> F.Column:
-        epoch = F.lit("1970-01-01").cast("date")
+    def log(self, table: str) -> VersionLog:
+        return VersionLog(self.spark, self.path(table))
+
+    def _buckets(self, version: Version | None) -> int:
+        return version.buckets if version else self.buckets
+
+    def bucket(self, table: str) -> F.Column:
+        """The bucket of a row of ``table``, from the columns of its key."""
         if table == "question_interaction_fact_hourly":
-            return F.datediff(F.to_date("window_start"), epoch)
-        # Only key columns: a key's rows stay in one bucket whatever arrives
-        # later. The student splits an exam that many take.
+            return F.datediff(F.to_date("window_start"), F.lit("1970-01-01").cast("date"))
+        # The student splits an exam that many take.
         pair = {"test_id", "student_id"} <= set(self.schema(table).names)
-        return self.key_bucket("test_id", "student_id") if pair else self.key_bucket("test_id")
-
-    def key_bucket(self, *key: str) -> F.Column:
-        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
+        key = F.xxhash64("test_id", "student_id") if pair else F.xxhash64("test_id")
+        return F.pmod(key, F.lit(self._buckets(self.log(table).current()))).cast("int")
 
     def _bucketed(self, table: str) -> bool:
         return table in FACT_TABLES or table in (
@@ -103,14 +94,8 @@ class FactStore:
         )
 
     def exists(self, table: str) -> bool:
-        """Whether the table's folder exists (an empty table counts)."""
-        try:
-            self.spark.read.schema(self.schema(table)).parquet(self.path(table))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return True
+        """Whether the table was ever written (an empty table counts)."""
+        return self.log(table).current() is not None
 
     def ensure_tables(self, tables: list[str] | None = None) -> list[str]:
         """Create every missing stored table empty, under its declared schema,
@@ -124,40 +109,64 @@ class FactStore:
 
     def read(self, table: str, with_bucket: bool = False) -> DataFrame:
         """The table's current rows; an empty frame if it was never written."""
+        return self._rows(table, self.log(table).current(), with_bucket)
+
+    def _rows(self, table: str, version: Version | None, with_bucket: bool = False) -> DataFrame:
         schema = self.schema(table)
-        read_schema = schema
-        if self._bucketed(table):
-            read_schema = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
-        try:
-            df = self.spark.read.schema(read_schema).parquet(self.path(table))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            df = self.spark.createDataFrame([], read_schema)
-        columns = [f.name for f in schema.fields] + ([BUCKET] if with_bucket and self._bucketed(table) else [])
-        return df.select(*columns)
-
-    def _write(self, df: DataFrame, table: str, mode: str) -> None:
         if self._bucketed(table):
-            # Cluster rows by bucket so each bucket folder gets few files;
-            # adaptive execution splits a bucket that is too large (a hot
-            # test) across tasks and merges small ones.
-            df = df.hint("rebalance", BUCKET)
-        writer = df.write.mode(mode)
+            schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
+        if version and version.folders:
+            paths = [f"{self.path(table)}/{folder}" for folder in version.folders]
+            df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+        else:
+            df = self.spark.createDataFrame([], schema)
+        return df.select(*(schema.names if with_bucket else self.schema(table).names))
+
+    def _written(self, table: str, df: DataFrame) -> list[str]:
+        """Writes ``df`` to new folders, which aren't part of the table yet."""
+        folder = f"version=v{uuid.uuid4().hex}"
+        if not self._bucketed(table):
+            df.write.parquet(f"{self.path(table)}/{folder}")
+            return [folder]
+        # Few files in each bucket folder; adaptive execution splits a bucket
+        # that is too large across tasks.
+        df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path(table)}/{folder}")
+        return [f"{folder}/{name}" for name in self.log(table).folders(folder) if name.startswith(BUCKET)]
+
+    def _switch(self, table: str, before: Version | None, df: DataFrame, buckets: list[int | None] | None = None) -> None:
+        """Puts ``df`` in the place of the given buckets, or of all rows."""
+        kept = []
+        if before and buckets is not None:
+            gone = tuple(f"/{BUCKET}={'__HIVE_DEFAULT_PARTITION__' if b is None else b}" for b in buckets)
+            kept = [folder for folder in before.folders if not folder.endswith(gone)]
+        self.log(table).commit(before, kept + self._written(table, df), self._buckets(before))
+
+    def replaced(self, table: str) -> list[str]:
+        """Paths under the table that are no part of it any more, or not yet:
+        a clean-up job may delete those older than any running job."""
+        log = self.log(table)
+        version = log.current()
+        found = [name for name in log.folders("") if name.startswith("version=")] if version else []
         if self._bucketed(table):
-            writer = writer.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+            found = [f"{name}/{inner}" for name in found for inner in log.folders(name) if inner.startswith(BUCKET)]
+        return [f"{self.path(table)}/{name}" for name in sorted(set(found) - set(version.folders if version else ()))]
 
     def _conformed(self, df: DataFrame, table: str) -> DataFrame:
         schema = self.schema(table)
         out = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if self._bucketed(table):
-            out = out.withColumn(BUCKET, self._bucket(table))
+            out = out.withColumn(BUCKET, self.bucket(table))
         return out
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows as they are (an hourly load adds one partial row per key)."""
-        self._write(self._conformed(df, table), table, "append")
+        added = self._written(table, self._conformed(df, table))
+        while True:
+            before = self.log(table).current()
+            try:
+                return self.log(table).commit(before, [*(before.folders if before else ()), *added], self._buckets(before))
+            except ChangedMeanwhile:  # appended rows fit any version
+                continue
 
     def replace(self, table: str, updates: DataFrame, keys: list[str] | None = None) -> None:
         """Replace the rows whose key appears in ``updates`` and insert the rest.
@@ -170,76 +179,56 @@ class FactStore:
         keys = keys or FACT_KEYS.get(table) or (
             FACT_KEYS["test_summary_fact"] if table == "test_summary_stream" else FACT_KEYS["question_interaction_fact"]
         )
+        before = self.log(table).current()
         new = self._conformed(updates, table)
-        if not self.exists(table):
-            self._write(new, table, "overwrite")
-            return
+        if before is None:
+            return self._switch(table, before, new)
         checkpoint_root(self.spark)
         new = new.checkpoint(eager=True)
         touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = self.read(table, with_bucket=True).where(F.col(BUCKET).isin(touched))
+        current = self._rows(table, before, with_bucket=True).where(F.col(BUCKET).isin(touched))
         kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
-        content = kept.unionByName(new.select(*kept.columns))
-        staged = content.checkpoint(eager=True)
-        self._write(staged, table, "overwrite")
+        self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched)
 
     def replace_range(self, table: str, updates: DataFrame, column: str, start, end) -> None:
         """Replace every row with ``start <= column < end`` by ``updates``.
 
-        Used to replay a range of hours: the rows of the range's days outside
-        the range are kept, those inside are replaced by ``updates``, and only
-        those day buckets are read and rewritten. A day left with no row at
-        all keeps its old folder (dynamic overwrite only swaps folders it
-        writes); with an append-only answer log a replay never loses a day.
+        Used to replay a range of hours: only the range's day buckets are read
+        and rewritten, with their rows outside the range. A day that has no row
+        any more goes.
         """
+        before = self.log(table).current()
         new = self._conformed(updates, table)
-        if not self.exists(table):
-            self._write(new, table, "overwrite")
-            return
         days = _days_between(start, end)
-        current = self.read(table, with_bucket=True).where(F.col(BUCKET).isin(days))
+        current = self._rows(table, before, with_bucket=True).where(F.col(BUCKET).isin(days))
         in_range = (F.col(column) >= ntz(start)) & (F.col(column) < ntz(end))
-        content = current.where(~in_range).unionByName(new.select(*current.columns))
-        checkpoint_root(self.spark)
-        staged = content.checkpoint(eager=True)
-        self._write(staged, table, "overwrite")
+        self._switch(table, before, current.where(~in_range).unionByName(new.select(*current.columns)), days)
 
     def compact(self, table: str, buckets: list[int] | None = None) -> None:
-        """Rewrite a bucketed table's folders (all, or the given buckets) into
-        fewer, larger files. Frequent small refreshes and stream batches each
-        add files; compaction keeps scans cheap. The rows do not change."""
-        if not self.exists(table):
+        """Rewrite a table (all of it, or the given buckets) into fewer, larger
+        files. Frequent small refreshes and stream batches each add files;
+        compaction keeps scans cheap. The rows do not change."""
+        before = self.log(table).current()
+        if before is None:
             return
-        current = self.read(table, with_bucket=True)
+        current = self._rows(table, before, with_bucket=True)
         if buckets is not None:
             current = current.where(F.col(BUCKET).isin(buckets))
-        checkpoint_root(self.spark)
-        staged = current.checkpoint(eager=True)
-        self._write(staged, table, "overwrite")
+        self._switch(table, before, current, buckets)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as the table's whole content (for a first load)."""
-        conformed = self._conformed(df, table)
-        if self._bucketed(table):
-            conformed = conformed.hint("rebalance", BUCKET)
-        writer = conformed.write.mode("overwrite")
-        if self._bucketed(table):
-            writer = writer.partitionBy(BUCKET).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table))
+        self._switch(table, self.log(table).current(), self._conformed(df, table))
 
     def upsert_metadata(self, updates: DataFrame) -> None:
         """Keyed upsert of the one-row-per-pipeline metadata table."""
-        current = self.read("run_metadata")
-        new = updates.select([F.col(f.name).cast(f.dataType) for f in RUN_METADATA.fields])
+        before = self.log("run_metadata").current()
+        current, new = self._rows("run_metadata", before), self._conformed(updates, "run_metadata")
         kept = current.join(new, null_safe_condition(current, new, ["pipeline_name"]), "left_anti")
-        checkpoint_root(self.spark)
-        staged = kept.unionByName(new).checkpoint(eager=True)
-        staged.write.mode("overwrite").parquet(self.path("run_metadata"))
+        self._switch("run_metadata", before, kept.unionByName(new))
 
     def append_runs(self, runs: DataFrame) -> None:
         """Append run-log rows."""
-        runs.select([F.col(f.name).cast(f.dataType) for f in BASE_TABLES["run_log"].fields]).write.mode(
-            "append"
-        ).parquet(self.path("run_log"))
+        self.append("run_log", runs)

@@ -113,16 +113,15 @@ def test_ensure_tables_creates_only_missing(env):
 
 
 def test_compaction_keeps_rows_and_merges_files(env, spark):
-    import glob
-
+    
     tb, store = env
     for lo, hi in zip(HOURS, HOURS[1:]):
         incremental.refresh_summary_fact(store, tb, lo, hi)
     before = store.read("test_summary_fact").toPandas()
-    files_before = len(glob.glob(f"{store.path('test_summary_fact')}/*/*.parquet"))
+    files_before = len(store.read("test_summary_fact").inputFiles())
     store.compact("test_summary_fact")
     after = store.read("test_summary_fact").toPandas()
-    files_after = len(glob.glob(f"{store.path('test_summary_fact')}/*/*.parquet"))
+    files_after = len(store.read("test_summary_fact").inputFiles())
     assert rows(after, list(before.columns)) == rows(before, list(before.columns))
     assert files_after <= files_before
 
