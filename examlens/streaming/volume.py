@@ -18,13 +18,14 @@ makes a restart resume with the same state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from examlens.functions import floor_hour
 from examlens.operators.relational import null_safe_condition
-from examlens.session import checkpoint_root
+from examlens.sources.versions import VersionLog
 from examlens.streaming.facts import ROCKSDB_PROVIDER, file_stream
 
 VOLUME_SCHEMA = (
@@ -58,23 +59,24 @@ def stream_hourly_answer_volume(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume all available answer files, upsert updated hours into the
-    Parquet table at ``target``, and return that table."""
+    table at ``target``, and return that table. Each batch switches it to a new
+    version in one step, so a batch that dies halfway is just done again."""
     provider = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(provider, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(provider):
         spark.conf.set(provider, ROCKSDB_PROVIDER)
 
+    log = VersionLog(spark, target)
+
     def read_target() -> DataFrame:
-        try:
-            return spark.read.parquet(target)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        version = log.current()
+        if version is None:
             return spark.createDataFrame([], VOLUME_SCHEMA)
+        return spark.read.schema(VOLUME_SCHEMA).parquet(f"{target}/{version.folders[0]}")
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         # Only the measures that changed arrive; the others keep their value.
         changed = updated.groupBy("hour_start").pivot("measure", MEASURES).agg(F.first("n"))
-        current = read_target()
+        before, current = log.current(), read_target()
         merged = changed.alias("u").join(current.alias("c"), "hour_start", "left").select(
             "hour_start",
             F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("hour_end"),
@@ -84,9 +86,9 @@ def stream_hourly_answer_volume(
             ],
         )
         kept = current.join(merged, null_safe_condition(current, merged, ["hour_start"]), "left_anti")
-        checkpoint_root(spark)
-        staged = kept.unionByName(merged).checkpoint(eager=True)
-        staged.write.mode("overwrite").parquet(target)
+        folder = f"version=v{uuid.uuid4().hex}"
+        kept.unionByName(merged).write.parquet(f"{target}/{folder}")
+        log.commit(before, [folder], buckets=1)
 
     query = (
         hourly_distinct_counts(file_stream(spark, answers_source, "answers", glob, max_files_per_trigger))
