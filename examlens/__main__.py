@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    python -m examlens <job> <tables_folder> [--out PATH] [--format parquet|csv|json] [--show N] [--explain]
+    python -m examlens <job> <tables_folder> [--set NAME=VALUE] [--out PATH] [--format parquet|csv|json] [--show N] [--explain]
 
+``--set`` gives a job's own parameters, such as ``--set store_root=/data/facts``.
 Without ``--out`` the first rows are printed; ``--explain`` prints the
 physical plan (to check pushed filters, pruned columns and exchanges). Jobs are the functions of
 :mod:`examlens.jobs`; ``python -m examlens --list`` names them.
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m examlens")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a text or time parameter of the job")
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20)
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
     spark = local_session(cores=args.cores, shuffle_partitions=2 * args.cores)
-    df = getattr(jobs, args.job)(spark, args.tables)
+    df = getattr(jobs, args.job)(spark, args.tables, **dict(pair.split("=", 1) for pair in args.set))
     if args.explain:
         df.explain("formatted")
     elif args.out:

@@ -418,6 +418,31 @@ def load_funnel_fact_window(spark, tables_dir, start=FUNNEL_WINDOW[0], end=FUNNE
     return incremental.load_funnel_fact_window(store, _t(spark, tables_dir), start, end)
 
 
+def refresh_interaction_fact(spark, tables_dir, start=HOUR_WINDOW[0], end=HOUR_WINDOW[1], store_root=None):
+    """Rebuild the stored interaction rows that one window's answers touch."""
+    store = _store(spark, "interaction_refresh", store_root)
+    return incremental.refresh_interaction_fact(store, _t(spark, tables_dir), start, end)
+
+
+def refresh_summary_fact(spark, tables_dir, start=DAY_WINDOW[0], end=DAY_WINDOW[1], store_root=None):
+    """Rebuild the stored summary rows that one window's answers and submissions touch."""
+    store = _store(spark, "summary_refresh", store_root)
+    return incremental.refresh_summary_fact(store, _t(spark, tables_dir), start, end)
+
+
+def refresh_funnel_fact(spark, tables_dir, start=DAY_WINDOW[0], end=DAY_WINDOW[1], store_root=None):
+    """Rebuild the stored funnel rows of the tests active in one window."""
+    store = _store(spark, "funnel_refresh", store_root)
+    return incremental.refresh_funnel_fact(store, _t(spark, tables_dir), start, end)
+
+
+def scheduled_fact_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, store_root=None):
+    """Refresh all stored facts up to ``as_of`` from where the store's last
+    successful runs ended, and log the runs there."""
+    store = _store(spark, "scheduled_refresh", store_root)
+    return incremental.scheduled_fact_refresh(store, _t(spark, tables_dir), as_of=as_of)
+
+
 def fact_backfill_by_hour(spark, tables_dir, start=TERM[0], end=TERM[1], store_root=None):
     """Replay hourly interaction runs over a range in one job and store them by hour."""
     store = _store(spark, "interaction_backfill", store_root)

@@ -50,10 +50,12 @@ class RunRecorder:
         return stored if self.history is None else self.history.unionByName(stored)
 
     def record(self, pipeline: str, kind: str, start, end, status: str) -> None:
-        last = self.log().agg(F.max("run_id")).first()[0]
-        run_id = (last or 0) + 1
-        row = (run_id, pipeline, kind, as_datetime(start), as_datetime(end), status)
-        self.store.append_runs(run_rows(self.store.spark, [row]))
+        def next_run(stored: DataFrame) -> DataFrame:
+            log = stored if self.history is None else self.history.unionByName(stored)
+            run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
+            return run_rows(self.store.spark, [(run_id, pipeline, kind, as_datetime(start), as_datetime(end), status)])
+
+        self.store.log_run(next_run)
 
 
 def _run(recorder: RunRecorder, pipeline: str, kind: str, start, end, work) -> None:
@@ -145,10 +147,16 @@ def rebuild_interaction_keys(tables, start, end) -> DataFrame:
     return facts.question_interaction_fact(_semi(before_end, changed, facts.INTERACTION_KEY), tables["questions"])
 
 
+def _since(store: FactStore, fact: str, start):
+    """``start``, or the beginning of history for a fact that was never stored."""
+    return start if store.exists(fact) else None
+
+
 def refresh_interaction_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Rebuild every (student, test, question) touched in ``[start, end)`` from
-    full history and replace it in the stored fact; returns the stored fact."""
-    store.replace("question_interaction_fact", rebuild_interaction_keys(tables, start, end))
+    full history and replace it in the stored fact; returns the stored fact. A
+    fact that was never stored is built from all history before ``end``."""
+    store.replace("question_interaction_fact", rebuild_interaction_keys(tables, _since(store, "question_interaction_fact", start), end))
     return store.read("question_interaction_fact")
 
 
@@ -169,7 +177,7 @@ def rebuild_summary_pairs(tables, start, end) -> DataFrame:
 def refresh_summary_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Rebuild each (student, test) pair touched by answers or submissions in
     ``[start, end)`` and replace it in the stored fact."""
-    store.replace("test_summary_fact", rebuild_summary_pairs(tables, start, end))
+    store.replace("test_summary_fact", rebuild_summary_pairs(tables, _since(store, "test_summary_fact", start), end))
     return store.read("test_summary_fact")
 
 
@@ -201,7 +209,7 @@ def rebuild_funnel_tests(tables, start, end) -> DataFrame:
 
 def refresh_funnel_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Recompute every test touched in ``[start, end)`` and replace its row."""
-    store.replace("test_funnel_fact", rebuild_funnel_tests(tables, start, end))
+    store.replace("test_funnel_fact", rebuild_funnel_tests(tables, _since(store, "test_funnel_fact", start), end))
     return store.read("test_funnel_fact")
 
 

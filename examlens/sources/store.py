@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,6 +230,15 @@ class FactStore:
         kept = current.join(new, null_safe_condition(current, new, ["pipeline_name"]), "left_anti")
         self._switch("run_metadata", before, kept.unionByName(new))
 
-    def append_runs(self, runs: DataFrame) -> None:
-        """Append run-log rows."""
-        self.append("run_log", runs)
+    def log_run(self, next_rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Append the run-log rows that ``next_rows`` makes from the stored log.
+        If another job logs a run at the same time, they are made again, so
+        numbers taken from the log stay unique."""
+        while True:
+            before = self.log("run_log").current()
+            rows = self._conformed(next_rows(self._rows("run_log", before)), "run_log")
+            folders = [*(before.folders if before else ()), *self._written("run_log", rows)]
+            try:
+                return self.log("run_log").commit(before, folders, self._buckets(before))
+            except ChangedMeanwhile:
+                continue

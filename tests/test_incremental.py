@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from examlens import jobs
 from examlens.operators import time_window
 from examlens.plans import facts, incremental
 from examlens.sources import Tables
@@ -90,6 +91,17 @@ def test_scheduled_refresh_is_repeatable(env):
         assert rows(store.read(name).toPandas(), list(pdf.columns)) == rows(pdf, list(pdf.columns))
 
 
+def test_the_scheduled_job_fills_an_empty_store_and_keeps_it_current(env, spark, scratch):
+    tb, store = env
+    for as_of in (HOURS[1], HOURS[-1]):
+        jobs.scheduled_fact_refresh(spark, f"{scratch}/tables", as_of=str(as_of), store_root=store.root)
+    before = time_window(tb.answers, "timestamp", None, HOURS[-1])
+    assert same(store.read("question_interaction_fact"), facts.question_interaction_fact(before, tb.questions))
+    assert same(store.read("test_summary_fact"),
+                facts.test_summary_fact(before, tb.questions, tb.sessions, tb.submissions))
+    assert sorted(row["run_id"] for row in store.read("run_log").collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_backfill_by_hour_equals_hourly_windows(env):
     tb, store = env
     incremental.fact_backfill_by_hour(store, tb, HOURS[0], HOURS[-1])
