@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examlens.plans import (
     approx,
+    assessment,
     audits,
     calibration,
+    copying,
     dashboard,
     facts,
     incremental,
@@ -39,6 +41,9 @@ HOUR_WINDOW = (dt.datetime(2026, 11, 2, 0), dt.datetime(2026, 11, 2, 1))
 DAY_WINDOW = (dt.datetime(2026, 11, 2), dt.datetime(2026, 11, 3))
 REFRESH_WINDOW = (dt.datetime(2026, 11, 2, 0), dt.datetime(2026, 11, 2, 6))
 FUNNEL_WINDOW = (dt.datetime(2026, 10, 1), dt.datetime(2026, 11, 1))
+# The months that the dashboard's question and session tabs show at first.
+QUESTION_DATES = (dt.date(2026, 9, 1), dt.date(2026, 10, 31))
+SESSION_DATES = (dt.date(2026, 10, 1), dt.date(2026, 10, 31))
 TERM = (dt.datetime(2026, 9, 1), dt.datetime(2026, 12, 21))
 
 
@@ -300,6 +305,56 @@ def dashboard_filtered_attempts(spark, tables_dir, **filters):
     return dashboard.dashboard_filtered_attempts(_f2(t), t.tests, **filters)
 
 
+def filtered_question_insights(
+    spark, tables_dir, date_from=QUESTION_DATES[0], date_to=QUESTION_DATES[1],
+    test_name="Placement Exam: General Aptitude", student_id=None, question_id=None, topic=None, difficulty=None,
+):
+    """Question insights over the interactions that pass the question tab's filters."""
+    t = _t(spark, tables_dir)
+    f1 = _f1(t)
+    bands = calibration.question_difficulty_calibration(f1) if difficulty is not None else None
+    return questions.filtered_question_insights(
+        f1, t.tests, t.question_topics, date_from, date_to, test_name, student_id, question_id, topic, difficulty, bands
+    )
+
+
+def filtered_session_monitor(
+    spark, tables_dir, as_of=DEFAULT_AS_OF, date_from=SESSION_DATES[0], date_to=SESSION_DATES[1],
+    test_name=None, session_status="expired",
+):
+    """Sessions with state and duration that pass the session tab's filters."""
+    t = _t(spark, tables_dir)
+    monitor = sessions.session_monitor(t.sessions, t.tests, t.submissions, as_of)
+    return sessions.filtered_session_monitor(
+        monitor, t.sessions, t.answers, date_from, date_to, test_name, session_status
+    )
+
+
+# Analyses for the authors of tests ------------------------------------------
+
+def item_option_analysis(spark, tables_dir):
+    """Per question and option: how many chose it, and whether stronger students did."""
+    t = _t(spark, tables_dir)
+    return assessment.item_option_analysis(_f1(t), t.questions)
+
+
+def student_topic_mastery(spark, tables_dir):
+    """Per student and topic: questions answered and accuracy, beside all students' accuracy."""
+    t = _t(spark, tables_dir)
+    return assessment.student_topic_mastery(_f1(t), t.question_topics)
+
+
+def question_response_times(spark, tables_dir):
+    """Per question: mean and median time since the student's previous answer."""
+    t = _t(spark, tables_dir)
+    return assessment.question_response_times(t.answers, t.questions, t.sessions)
+
+
+def matching_wrong_answers(spark, tables_dir, max_gap=dt.timedelta(seconds=60), min_matches=2):
+    """Pairs of students who gave the same wrong answers at nearly the same time."""
+    return copying.matching_wrong_answers(_f1(_t(spark, tables_dir)), max_gap, min_matches)
+
+
 # Approximate metrics and models --------------------------------------------
 
 def approx_students_per_test(spark, tables_dir):

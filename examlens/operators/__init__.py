@@ -8,10 +8,11 @@ from examlens.operators.relational import (
     replace_keys,
     time_window,
 )
-from examlens.operators.ranking import min_rank, top_k
+from examlens.operators.ranking import grouped_median, min_rank, top_k
 
 __all__ = [
     "distinct_rows",
+    "grouped_median",
     "last_value",
     "mark_unique",
     "min_rank",

@@ -1,4 +1,4 @@
-"""Top-k and a distributed rank over one ordered column."""
+"""Top-k, a distributed rank over one ordered column, and exact medians of large groups."""
 
 from __future__ import annotations
 
@@ -81,3 +81,38 @@ def min_rank(
     )
     out = df.join(ranked, value, "left")
     return out if total_col else out.drop("_total")
+
+
+def grouped_median(df: DataFrame, group: str, value: str, rows: str, width: int) -> DataFrame:
+    """The exact ``median`` of whole-number values per ``group``: the middle
+    value, or the mean of the two middle ones.
+
+    ``df`` holds each value of a group once, with its number of ``rows``. Values
+    are first counted in ranges ``width`` long. Running totals over the ranges
+    show which of them hold the middle, and only their values are put in order,
+    so a large group is never sorted, or kept in memory, as a whole.
+    """
+    df = df.withColumn("_range", F.floor(F.col(value) / F.lit(width)))
+    in_order = Window.partitionBy(group).orderBy("_range")
+    ranges = (
+        df.groupBy(group, "_range")
+        .agg(F.sum(rows).alias("_size"))
+        .select(
+            group,
+            "_range",
+            (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
+            "_size",
+            F.sum("_size").over(Window.partitionBy(group)).alias("_total"),
+        )
+        .select("*", F.expr("(_total - 1) div 2").alias("_low"), F.expr("_total div 2").alias("_high"))
+        .where("_low < _before + _size AND _high >= _before")
+    )
+    inside = Window.partitionBy(group, "_range").orderBy(value)
+    found = (
+        df.join(ranges, [group, "_range"])
+        .withColumn("_end", F.col("_before") + F.sum(rows).over(inside))
+        .withColumn("_start", F.col("_end") - F.col(rows))
+        .where("_low < _end AND _high >= _start")
+    )
+    # One value holds both middle places, or two hold one each.
+    return found.groupBy(group).agg(((F.min(value) + F.max(value)) / F.lit(2.0)).alias("median"))

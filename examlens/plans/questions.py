@@ -107,6 +107,53 @@ def question_insights(f1: DataFrame) -> DataFrame:
     )
 
 
+def question_topics(tags: DataFrame) -> DataFrame:
+    """Each question's topics once, in lower case and without outer spaces;
+    null and blank topics are left out."""
+    topic = F.lower(F.trim("topic"))
+    return tags.select("question_id", topic.alias("topic")).where("question_id IS NOT NULL AND topic != ''").distinct()
+
+
+def filtered_question_insights(
+    f1: DataFrame,
+    tests: DataFrame,
+    tags: DataFrame,
+    date_from=None,
+    date_to=None,
+    test_name: str | None = None,
+    student_id: int | None = None,
+    question_id: int | None = None,
+    topic: str | None = None,
+    difficulty: str | None = None,
+    bands: DataFrame | None = None,
+) -> DataFrame:
+    """Question insights over the interactions that pass every given filter.
+
+    Dates are inclusive and apply to the last answer. ``test_name`` matches
+    titles exactly, ``topic`` whatever its case and outer spaces, and
+    ``difficulty`` the ``difficulty_band`` in ``bands``. A null value fails
+    its filter. All lookups are semi joins, so no interaction counts twice.
+    """
+    if date_from is not None:
+        f1 = f1.where(F.to_date("last_answer_time") >= F.lit(str(date_from)).cast("date"))
+    if date_to is not None:
+        f1 = f1.where(F.to_date("last_answer_time") <= F.lit(str(date_to)).cast("date"))
+    if student_id is not None:
+        f1 = f1.where(F.col("student_id") == F.lit(student_id).cast("long"))
+    if question_id is not None:
+        f1 = f1.where(F.col("question_id") == F.lit(question_id).cast("long"))
+    if test_name is not None:
+        f1 = f1.join(tests.where(F.col("title") == F.lit(test_name)).select("test_id"), "test_id", "left_semi")
+    if topic is not None:
+        named = question_topics(tags).where(F.col("topic") == F.lower(F.trim(F.lit(topic))))
+        f1 = f1.join(named, "question_id", "left_semi")
+    if difficulty is not None:
+        if bands is None:
+            raise ValueError("the difficulty filter needs the questions' difficulty bands")
+        f1 = f1.join(bands.where(F.col("difficulty_band") == F.lit(difficulty)), "question_id", "left_semi")
+    return question_insights(f1)
+
+
 def avg_question_accuracy(f1: DataFrame) -> DataFrame:
     """The unweighted mean of per-question accuracy (percent, unrounded)."""
     per_q = _per_question(f1).select(

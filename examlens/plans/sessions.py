@@ -130,19 +130,53 @@ def session_state_counts(monitor: DataFrame, by_test: bool = False) -> DataFrame
     return monitor.agg(*counts).select(F.lit(None).cast("long").alias("test_id"), "*")
 
 
-def avg_session_duration(sessions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Mean seconds from a session's start to its last answer (late ones too)."""
+def session_micros(sessions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Sessions with a start and a timed answer, and the microseconds from the
+    start to the last such answer, late ones included (``duration``)."""
     last_answer = (
         answers.where("session_id IS NOT NULL AND timestamp IS NOT NULL")
         .groupBy("session_id")
         .agg(F.max("timestamp").alias("_last"))
     )
     measured = sessions.where(F.col("start_time").isNotNull()).join(last_answer, "session_id")
-    span = micros_between("start_time", "_last")
-    return measured.agg(
+    return measured.select("session_id", micros_between("start_time", "_last").alias("duration"))
+
+
+def avg_session_duration(sessions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Mean seconds from a session's start to its last answer (late ones too)."""
+    return session_micros(sessions, answers).agg(
         F.count(F.lit(1)).alias("sessions"),
-        mean_seconds(F.sum(span), F.count(span)).alias("avg_duration_seconds"),
+        mean_seconds(F.sum("duration"), F.count("duration")).alias("avg_duration_seconds"),
+    )
+
+
+def filtered_session_monitor(
+    monitor: DataFrame,
+    sessions: DataFrame,
+    answers: DataFrame,
+    date_from=None,
+    date_to=None,
+    test_name: str | None = None,
+    session_status: str | None = None,
+) -> DataFrame:
+    """Rows of the session monitor that pass every given filter, with the
+    session's duration in seconds (null where it has no start or timed answer).
+
+    Dates are inclusive and apply to ``start_time``; ``session_status`` is the
+    computed state. A null value fails its filter.
+    """
+    if date_from is not None:
+        monitor = monitor.where(F.to_date("start_time") >= F.lit(str(date_from)).cast("date"))
+    if date_to is not None:
+        monitor = monitor.where(F.to_date("start_time") <= F.lit(str(date_to)).cast("date"))
+    if test_name is not None:
+        monitor = monitor.where(F.col("title") == F.lit(test_name))
+    if session_status is not None:
+        monitor = monitor.where(F.col("state") == F.lit(session_status))
+    seconds = session_micros(sessions, answers).select(
+        "session_id", (F.col("duration") / F.lit(1_000_000.0)).alias("duration_seconds")
     )
+    return monitor.join(seconds, "session_id", "left")
 
 
 def answers_after_session_expiry(answers: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ BASE_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that describe others and that the operational store does not constrain.
+TAG_TABLES: dict[str, T.StructType] = {
+    "question_topics": _schema("tag_id BIGINT, question_id BIGINT, topic STRING"),
+}
+
 # Stored copies of the answers may be partitioned by the calendar day of
 # their timestamp in this column; window filters on the timestamp then also
 # prune those day folders.

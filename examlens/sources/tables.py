@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from examlens.schemas import BASE_TABLES, DAY_PARTITIONS
+from examlens.schemas import BASE_TABLES, DAY_PARTITIONS, TAG_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     A copy partitioned by day (see ``DAY_PARTITIONS``) keeps its day column
     after the declared ones, so window filters can prune the day folders.
     """
-    schema = BASE_TABLES[table]
+    schema = (BASE_TABLES | TAG_TABLES)[table]
     raw = spark.read.parquet(path)
     df = conform(raw, schema, table)
     day = DAY_PARTITIONS.get(table, (None,))[0]
@@ -76,6 +76,6 @@ class Tables:
         return self._frames[table]
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table in BASE_TABLES:
+        if table in BASE_TABLES or table in TAG_TABLES:
             return self[table]
         raise AttributeError(table)

@@ -9,7 +9,7 @@ from importlib import resources
 import duckdb
 import pandas as pd
 
-TABLES = ["teachers", "tests", "questions", "students", "sessions", "answers", "submissions", "run_log"]
+TABLES = ["teachers", "tests", "questions", "students", "sessions", "answers", "submissions", "run_log", "question_topics"]
 
 
 def oracle_sql(name: str) -> str:
