@@ -31,10 +31,11 @@ from examlens.plans import (
 from examlens.plans.sessions import DEFAULT_AS_OF
 from examlens.session import scratch_folder
 from examlens.sources import Tables
+from examlens.sources.constrained import load_with_constraints as _load_with_constraints
 from examlens.sources.store import FactStore
 from examlens.sources.validated import load_answers_validated as _load_answers_validated
 from examlens.streaming import facts as stream_facts
-from examlens.streaming import volume
+from examlens.streaming import funnel, volume
 
 # Default windows of the hour-, day- and month-long runs.
 HOUR_WINDOW = (dt.datetime(2026, 11, 2, 0), dt.datetime(2026, 11, 2, 1))
@@ -498,6 +499,12 @@ def scheduled_fact_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, store_root=No
     return incremental.scheduled_fact_refresh(store, _t(spark, tables_dir), as_of=as_of)
 
 
+def recover_missed_runs(spark, tables_dir, as_of=DEFAULT_AS_OF, store_root=None):
+    """Replay every hour that a fact pipeline missed into the stored facts, and log the runs."""
+    t = _t(spark, tables_dir)
+    return incremental.recover_missed_runs(_store(spark, "recovery", store_root), t, t.run_log, as_of)
+
+
 def fact_backfill_by_hour(spark, tables_dir, start=TERM[0], end=TERM[1], store_root=None):
     """Replay hourly interaction runs over a range in one job and store them by hour."""
     store = _store(spark, "interaction_backfill", store_root)
@@ -511,6 +518,11 @@ def load_answers_validated(spark, tables_dir, target=None):
     return _load_answers_validated(spark, t.path("answers"), target or scratch_folder(spark, "answers_validated"))
 
 
+def load_with_constraints(spark, tables_dir, target=None):
+    """Store the base tables under the source database's constraints; returns what was rejected and why."""
+    return _load_with_constraints(spark, _t(spark, tables_dir), target or scratch_folder(spark, "constrained"))
+
+
 def stream_interaction_fact(spark, tables_dir, store_root=None):
     """Keep the interaction fact current from the answers read as a stream."""
     store = _store(spark, "interaction_stream", store_root)
@@ -530,6 +542,14 @@ def stream_summary_fact(spark, tables_dir, store_root=None):
     )
 
 
+def stream_funnel_fact(spark, tables_dir, store_root=None):
+    """Keep every test's funnel current from sessions, answers and submissions read as streams."""
+    store = _store(spark, "funnel_stream", store_root)
+    t = _t(spark, tables_dir)
+    sources = {table: t.stream_path(table) for table in ("sessions", "answers", "submissions")}
+    return funnel.stream_funnel_fact(spark, sources, t.tests, t.questions, store, f"{store.root}/_checkpoint")
+
+
 def stream_hourly_answer_volume(spark, tables_dir, store_root=None):
     """Hourly answer volume, active students and tests from the answers stream."""
     root = store_root or scratch_folder(spark, "answer_volume")

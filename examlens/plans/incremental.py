@@ -18,6 +18,9 @@ Every job appends one run-log row after its write: ``success``, or
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from examlens.functions import elapsed_seconds, floor_hour
 from examlens.operators import time_window
 from examlens.operators.relational import null_safe_condition
 from examlens.plans import facts
-from examlens.plans.runs import FACT_PIPELINES, as_datetime, next_run_window, run_rows, window_answer_count
+from examlens.plans.runs import FACT_PIPELINES, as_datetime, missed_stretches, next_run_window, run_rows, window_answer_count
 from examlens.plans.sessions import DEFAULT_AS_OF
 from examlens.sources.store import FactStore
 
@@ -50,15 +53,19 @@ class RunRecorder:
         return stored if self.history is None else self.history.unionByName(stored)
 
     def record(self, pipeline: str, kind: str, start, end, status: str) -> None:
-        def next_run(stored: DataFrame) -> DataFrame:
+        self.record_all([(pipeline, kind, as_datetime(start), as_datetime(end), status)])
+
+    def record_all(self, finished: list[tuple]) -> None:
+        """Log runs (pipeline, kind, start, end, status) in the order given."""
+        def next_runs(stored: DataFrame) -> DataFrame:
             log = stored if self.history is None else self.history.unionByName(stored)
-            run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
-            return run_rows(self.store.spark, [(run_id, pipeline, kind, as_datetime(start), as_datetime(end), status)])
+            last = log.agg(F.max("run_id")).first()[0] or 0
+            return run_rows(self.store.spark, [(last + n, *run) for n, run in enumerate(finished, 1)])
 
-        self.store.log_run(next_run)
+        self.store.log_run(next_runs)
 
 
-def _run(recorder: RunRecorder, pipeline: str, kind: str, start, end, work) -> None:
+def recorded_run(recorder: RunRecorder, pipeline: str, kind: str, start, end, work) -> None:
     try:
         work()
     except Exception:
@@ -87,7 +94,7 @@ def load_interaction_fact_window(
         if size:
             store.append("question_interaction_fact", built["rows"])
 
-    _run(recorder, "interaction_hourly", "scheduled", start, end, work)
+    recorded_run(recorder, "interaction_hourly", "scheduled", start, end, work)
     return built["rows"]
 
 
@@ -108,7 +115,7 @@ def load_summary_fact_window(
         if size:
             store.append("test_summary_fact", built["rows"])
 
-    _run(recorder, "summary_hourly", "scheduled", start, end, work)
+    recorded_run(recorder, "summary_hourly", "scheduled", start, end, work)
     return built["rows"]
 
 
@@ -130,7 +137,7 @@ def load_funnel_fact_window(
         if selected.limit(1).count():
             store.replace("test_funnel_fact", built["rows"])
 
-    _run(recorder, "funnel_hourly", "scheduled", start, end, work)
+    recorded_run(recorder, "funnel_hourly", "scheduled", start, end, work)
     return built["rows"]
 
 
@@ -138,16 +145,24 @@ def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(keys_df, null_safe_condition(df, keys_df, keys), "left_semi")
 
 
-def rebuild_interaction_keys(tables, start, end) -> DataFrame:
-    """Interaction rows, from all answers before ``end``, of every key with an
-    answer in ``[start, end)``."""
+# Keeps the rows of a table whose time, in the named column, counts as changed.
+Changed = Callable[[DataFrame, str], DataFrame]
+
+
+def since(start, end) -> Changed:
+    return lambda df, ts: time_window(df, ts, start, end)
+
+
+def rebuild_interaction_keys(tables, changed_in: Changed, end) -> DataFrame:
+    """Interaction rows, from all answers before ``end``, of every key with a
+    changed answer."""
     answers = tables["answers"]
     before_end = time_window(answers, "timestamp", None, end)
-    changed = time_window(answers, "timestamp", start, end).select(*facts.INTERACTION_KEY).distinct()
+    changed = changed_in(answers, "timestamp").select(*facts.INTERACTION_KEY).distinct()
     return facts.question_interaction_fact(_semi(before_end, changed, facts.INTERACTION_KEY), tables["questions"])
 
 
-def _since(store: FactStore, fact: str, start):
+def _start(store: FactStore, fact: str, start):
     """``start``, or the beginning of history for a fact that was never stored."""
     return start if store.exists(fact) else None
 
@@ -156,18 +171,19 @@ def refresh_interaction_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Rebuild every (student, test, question) touched in ``[start, end)`` from
     full history and replace it in the stored fact; returns the stored fact. A
     fact that was never stored is built from all history before ``end``."""
-    store.replace("question_interaction_fact", rebuild_interaction_keys(tables, _since(store, "question_interaction_fact", start), end))
+    changed = since(_start(store, "question_interaction_fact", start), end)
+    store.replace("question_interaction_fact", rebuild_interaction_keys(tables, changed, end))
     return store.read("question_interaction_fact")
 
 
-def rebuild_summary_pairs(tables, start, end) -> DataFrame:
+def rebuild_summary_pairs(tables, changed_in: Changed, end) -> DataFrame:
     """Summary rows, from answers before ``end`` and all sessions and
-    submissions, of every pair with an answer or a submission in the window."""
+    submissions, of every pair with a changed answer or submission."""
     answers, submissions = tables["answers"], tables["submissions"]
     key = facts.SUMMARY_KEY
     changed = (
-        time_window(answers, "timestamp", start, end).select(*key)
-        .unionByName(time_window(submissions, "submit_time", start, end).select(*key))
+        changed_in(answers, "timestamp").select(*key)
+        .unionByName(changed_in(submissions, "submit_time").select(*key))
         .distinct()
     )
     before_end = _semi(time_window(answers, "timestamp", None, end), changed, key)
@@ -177,7 +193,8 @@ def rebuild_summary_pairs(tables, start, end) -> DataFrame:
 def refresh_summary_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Rebuild each (student, test) pair touched by answers or submissions in
     ``[start, end)`` and replace it in the stored fact."""
-    store.replace("test_summary_fact", rebuild_summary_pairs(tables, _since(store, "test_summary_fact", start), end))
+    changed = since(_start(store, "test_summary_fact", start), end)
+    store.replace("test_summary_fact", rebuild_summary_pairs(tables, changed, end))
     return store.read("test_summary_fact")
 
 
@@ -193,13 +210,13 @@ def funnel_history(tables, before) -> dict[str, DataFrame]:
     }
 
 
-def rebuild_funnel_tests(tables, start, end) -> DataFrame:
-    """Funnel rows over history before ``end`` of every test with a session,
-    answer or submission time in ``[start, end)``."""
+def rebuild_funnel_tests(tables, changed_in: Changed, end) -> DataFrame:
+    """Funnel rows over history before ``end`` of every test with a changed
+    session, answer or submission."""
     changed = (
-        time_window(tables["sessions"], "start_time", start, end).select("test_id")
-        .unionByName(time_window(tables["answers"], "timestamp", start, end).select("test_id"))
-        .unionByName(time_window(tables["submissions"], "submit_time", start, end).select("test_id"))
+        changed_in(tables["sessions"], "start_time").select("test_id")
+        .unionByName(changed_in(tables["answers"], "timestamp").select("test_id"))
+        .unionByName(changed_in(tables["submissions"], "submit_time").select("test_id"))
         .where(F.col("test_id").isNotNull())
         .distinct()
     )
@@ -209,7 +226,8 @@ def rebuild_funnel_tests(tables, start, end) -> DataFrame:
 
 def refresh_funnel_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Recompute every test touched in ``[start, end)`` and replace its row."""
-    store.replace("test_funnel_fact", rebuild_funnel_tests(tables, _since(store, "test_funnel_fact", start), end))
+    changed = since(_start(store, "test_funnel_fact", start), end)
+    store.replace("test_funnel_fact", rebuild_funnel_tests(tables, changed, end))
     return store.read("test_funnel_fact")
 
 
@@ -240,13 +258,68 @@ def scheduled_fact_refresh(
     appended = []
     for w in sorted(windows, key=lambda r: FACT_PIPELINES.index(r["pipeline_name"])):
         name = w["pipeline_name"]
-        _run(recorder, name, "scheduled", w["window_start"], w["window_end"],
-             lambda: REFRESHERS[name](store, tables, w["window_start"], w["window_end"]))
+        recorded_run(recorder, name, "scheduled", w["window_start"], w["window_end"],
+                     lambda: REFRESHERS[name](store, tables, w["window_start"], w["window_end"]))
         appended.append((name, "scheduled", w["window_start"], w["window_end"], "success"))
     schema = "pipeline_name string, kind string, window_start timestamp_ntz, window_end timestamp_ntz, status string"
     return store.spark.createDataFrame(appended, schema)
 
 
+REBUILDS = {
+    "interaction_hourly": ("question_interaction_fact", rebuild_interaction_keys),
+    "summary_hourly": ("test_summary_fact", rebuild_summary_pairs),
+    "funnel_hourly": ("test_funnel_fact", rebuild_funnel_tests),
+}
+
+
+def _in_stretches(store: FactStore, stretches: list[tuple]) -> Changed:
+    """Rows whose time falls into one of the stretches of whole hours."""
+    hour = dt.timedelta(hours=1)
+    missed = [(start + n * hour,) for start, end in stretches for n in range((end - start) // hour)]
+    hours = store.spark.createDataFrame(missed, "_hour timestamp_ntz")
+    return lambda df, ts: df.join(hours, floor_hour(ts) == hours["_hour"], "left_semi")
+
+
+def recover_missed_runs(store: FactStore, tables, run_log: DataFrame | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Replay the hours that each fact pipeline missed and log one backfill run
+    per unbroken stretch; returns the logged rows.
+
+    Every key touched in a missed hour is rebuilt from all history before
+    ``as_of``, so later activity stays. A pipeline's stretches are replayed in
+    one job. If that fails, each is tried alone; those that fail again are
+    logged as failed, and the others still go through.
+    """
+    recorder = RunRecorder(store, run_log)
+    found = missed_stretches(recorder.log(), as_of).where(F.col("pipeline_name").isin(FACT_PIPELINES)).collect()
+    finished = []
+    for pipeline in FACT_PIPELINES:
+        fact, rebuild = REBUILDS[pipeline]
+        stretches = sorted((r["window_start"], r["window_end"]) for r in found if r["pipeline_name"] == pipeline)
+
+        def replay(some: list[tuple]) -> None:
+            changed = _in_stretches(store, some) if store.exists(fact) else since(None, as_of)
+            store.replace(fact, rebuild(tables, changed, as_of))
+
+        def outcome(stretch: tuple) -> str:
+            try:
+                replay([stretch])
+            except Exception:
+                return "failed"
+            return "success"
+
+        if not stretches:
+            continue
+        try:
+            replay(stretches)
+            statuses = ["success"] * len(stretches)
+        except Exception:
+            statuses = [outcome(stretch) for stretch in stretches]
+        runs = [(pipeline, "backfill", *stretch, status) for stretch, status in zip(stretches, statuses)]
+        recorder.record_all(runs)
+        finished += runs
+    return run_rows(store.spark, [(None, *run) for run in finished]).drop("run_id")
+
+
 def hourly_interaction_rows(answers: DataFrame, questions: DataFrame, start, end) -> DataFrame:
     """Interaction rows per clock hour: what hourly appends over ``[start, end)``
     would have stored, computed in one job by adding the hour to the key."""
@@ -282,6 +355,6 @@ def fact_backfill_by_hour(store: FactStore, tables, start, end, recorder: RunRec
             raise ValueError(f"backfill bounds must be whole hours, got {bound}")
     recorder = recorder or RunRecorder(store)
     rows = hourly_interaction_rows(tables["answers"], tables["questions"], start, end)
-    _run(recorder, "interaction_hourly", "backfill", start, end,
-         lambda: store.replace_range("question_interaction_fact_hourly", rows, "window_start", start, end))
+    recorded_run(recorder, "interaction_hourly", "backfill", start, end,
+                 lambda: store.replace_range("question_interaction_fact_hourly", rows, "window_start", start, end))
     return rows

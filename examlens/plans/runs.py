@@ -183,6 +183,19 @@ def uncovered_run_hours(run_log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return hours.join(covered, ["pipeline_name", "hour_start"], "left_anti")
 
 
+def missed_stretches(run_log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each pipeline's uncovered hours, adjoining ones joined into stretches."""
+    # Hours that follow each other keep the same distance from their number.
+    number = F.row_number().over(Window.partitionBy("pipeline_name").orderBy("hour_start"))
+    return (
+        uncovered_run_hours(run_log, as_of)
+        .withColumn("_stretch", F.timestamp_add("HOUR", -number, F.col("hour_start")))
+        .groupBy("pipeline_name", "_stretch")
+        .agg(F.min("hour_start").alias("window_start"), F.max("hour_start").alias("_last"))
+        .select("pipeline_name", "window_start", F.timestamp_add("HOUR", F.lit(1), F.col("_last")).alias("window_end"))
+    )
+
+
 def run_rows(spark, rows: list[tuple]) -> DataFrame:
     """Run-log rows ``(run_id, pipeline_name, kind, window_start, window_end, status)``."""
     return spark.createDataFrame(rows, BASE_TABLES["run_log"])

@@ -119,6 +119,12 @@ STREAMED_SUMMARY_FACT = T.StructType(
     ]
 )
 
+# How far each student came in each test, as the funnel stream maintains it.
+STREAMED_FUNNEL_STUDENTS = _schema(
+    "student_id BIGINT, test_id BIGINT, started BOOLEAN, completed BOOLEAN, dropped BOOLEAN, "
+    "questions_answered BIGINT, batch_id BIGINT"
+)
+
 FACT_TABLES: dict[str, T.StructType] = {
     "question_interaction_fact": QUESTION_INTERACTION_FACT,
     "test_summary_fact": TEST_SUMMARY_FACT,

@@ -30,6 +30,7 @@ from examlens.schemas import (
     FACT_TABLES,
     HOURLY_INTERACTION_FACT,
     RUN_METADATA,
+    STREAMED_FUNNEL_STUDENTS,
     STREAMED_INTERACTION_FACT,
     STREAMED_SUMMARY_FACT,
 )
@@ -43,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "question_interaction_fact_hourly": HOURLY_INTERACTION_FACT,
     "question_interaction_stream": STREAMED_INTERACTION_FACT,
     "test_summary_stream": STREAMED_SUMMARY_FACT,
+    "test_funnel_stream": STREAMED_FUNNEL_STUDENTS,
     "run_log": BASE_TABLES["run_log"],
     "run_metadata": RUN_METADATA,
 }
@@ -91,7 +93,8 @@ class FactStore:
 
     def _bucketed(self, table: str) -> bool:
         return table in FACT_TABLES or table in (
-            "question_interaction_fact_hourly", "question_interaction_stream", "test_summary_stream"
+            "question_interaction_fact_hourly", "question_interaction_stream", "test_summary_stream",
+            "test_funnel_stream",
         )
 
     def exists(self, table: str) -> bool:

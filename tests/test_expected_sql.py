@@ -7,21 +7,11 @@ import pytest
 from examlens import jobs
 from tests.oracle import assert_same, duckdb_frame, oracle_sql
 
-# Queries whose input is built first (a CSV extract, a database, seeded
-# stored facts) are checked with their builders elsewhere.
-PREPARED = {
-    "csv_extract_load",
-    "jdbc_answer_window_extract",
-    "refresh_interaction_fact",
-    "refresh_summary_fact",
-    "refresh_funnel_fact",
-    "scheduled_fact_refresh",
-}
 NAMES = sorted(
     e.name[:-4] for e in resources.files("examlens.plans.sql").iterdir() if e.name.endswith(".sql")
 )
 
 
-@pytest.mark.parametrize("name", [n for n in NAMES if n not in PREPARED])
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_stated_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), duckdb_frame(sf001, oracle_sql(name)))

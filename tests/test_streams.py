@@ -3,12 +3,13 @@
 import datetime as dt
 
 
+from examlens import jobs
 from examlens.plans import facts
 from examlens.sources.store import FactStore
 from examlens.streaming import facts as stream_facts
 from examlens.streaming import volume
 from tests.edge_rows import edge_tables, t
-from tests.oracle import rows
+from tests.oracle import assert_same, duckdb_frame, oracle_sql, rows
 
 
 def _write_batch(df, folder):
@@ -113,3 +114,10 @@ def test_summary_stream_merges_late_submissions_and_answers(spark, scratch):
     got = run()
     want = facts.test_summary_fact(tb["answers"], tb["questions"], tb["sessions"], tb["submissions"])
     assert _same(got, want)
+
+
+def test_funnel_stream_equals_the_funnel_fact(spark, sf001, scratch):
+    store = f"{scratch}/store"
+    want = duckdb_frame(sf001, oracle_sql("test_funnel_fact"))
+    assert_same(jobs.stream_funnel_fact(spark, sf001, store), want)
+    assert_same(jobs.stream_funnel_fact(spark, sf001, store), want)
