@@ -5,7 +5,8 @@ Two ways of loading exist side by side:
 
 * **Windowed appends** (``load_*_window``) reproduce the hourly jobs: build a
   fact from one window's answers and append it, so a key whose attempts span
-  several windows gets one partial row per window.
+  several windows gets one partial row per window. Loading a window again
+  replaces its rows.
 * **Refreshes** (``refresh_*``) rebuild every key touched in a window from
   full history and replace it in the stored fact, so the stored fact always
   equals a full rebuild and repeating a refresh changes nothing. Distinct
@@ -37,6 +38,11 @@ def require_window(start, end) -> None:
         raise ValueError("both start and end are required for a windowed run")
 
 
+def window_name(start, end) -> str:
+    """The name under which a window's rows are appended."""
+    return "_to_".join(f"{as_datetime(bound):%Y%m%dT%H%M%S%f}" for bound in (start, end))
+
+
 class RunRecorder:
     """Appends run-log rows to the store, numbering runs after the history.
 
@@ -92,7 +98,7 @@ def load_interaction_fact_window(
         size = window_answer_count(answers, start, end).first()["row_count"]
         built["rows"] = facts.question_interaction_fact(answers, tables["questions"], start, end)
         if size:
-            store.append("question_interaction_fact", built["rows"])
+            store.append("question_interaction_fact", built["rows"], window_name(start, end))
 
     recorded_run(recorder, "interaction_hourly", "scheduled", start, end, work)
     return built["rows"]
@@ -113,7 +119,7 @@ def load_summary_fact_window(
             tables["answers"], tables["questions"], tables["sessions"], tables["submissions"], start, end
         )
         if size:
-            store.append("test_summary_fact", built["rows"])
+            store.append("test_summary_fact", built["rows"], window_name(start, end))
 
     recorded_run(recorder, "summary_hourly", "scheduled", start, end, work)
     return built["rows"]

@@ -19,13 +19,13 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 def is_json(text: str) -> F.Column:
     """Whether the column holds exactly one JSON value.
 
-    The value is counted as an element of a list, one and two levels deep:
-    text that closes a bracket too early passes at most one of the two.
+    Spark's functions ignore what follows a value, so the text is tried as the
+    only element of a list and as the first member of an object. Text that goes
+    on after its value can complete one of the two, but not both.
     """
-    one = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1
-    nested = F.json_array_length(F.concat(F.lit("[["), F.col(text), F.lit("]]"))) == 1
-    inner = F.json_array_length(F.get_json_object(F.concat(F.lit("[["), F.col(text), F.lit("]]")), "$[0]")) == 1
-    return F.coalesce(one & nested & inner, F.lit(False))
+    in_list = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1
+    members = F.json_object_keys(F.concat(F.lit('{"value":'), F.col(text), F.lit(',"end":0}')))
+    return F.coalesce(in_list & (members == F.array(F.lit("value"), F.lit("end"))), F.lit(False))
 
 
 def _stored(spark: SparkSession, target: str, table: str) -> DataFrame:

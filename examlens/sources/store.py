@@ -126,9 +126,9 @@ class FactStore:
             df = self.spark.createDataFrame([], schema)
         return df.select(*(schema.names if with_bucket else self.schema(table).names))
 
-    def _written(self, table: str, df: DataFrame) -> list[str]:
+    def _written(self, table: str, df: DataFrame, load: str = "") -> list[str]:
         """Writes ``df`` to new folders, which aren't part of the table yet."""
-        folder = f"version=v{uuid.uuid4().hex}"
+        folder = f"version=v{load}{uuid.uuid4().hex}"
         if not self._bucketed(table):
             df.write.parquet(f"{self.path(table)}/{folder}")
             return [folder]
@@ -162,13 +162,20 @@ class FactStore:
             out = out.withColumn(BUCKET, self.bucket(table))
         return out
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows as they are (an hourly load adds one partial row per key)."""
-        added = self._written(table, self._conformed(df, table))
+    def append(self, table: str, df: DataFrame, load: str = "") -> None:
+        """Append rows as they are (an hourly load adds one partial row per key).
+
+        Rows that an earlier append with the same ``load`` name added go in the
+        same step, so a load can be repeated. Rows that were rewritten since, by
+        :meth:`compact` or :meth:`replace`, no longer carry the name.
+        """
+        name = f"{load}_" if load else ""
+        added = self._written(table, self._conformed(df, table), name)
         while True:
             before = self.log(table).current()
+            kept = [f for f in (before.folders if before else ()) if not (name and f.startswith(f"version=v{name}"))]
             try:
-                return self.log(table).commit(before, [*(before.folders if before else ()), *added], self._buckets(before))
+                return self.log(table).commit(before, kept + added, self._buckets(before))
             except ChangedMeanwhile:  # appended rows fit any version
                 continue
 
