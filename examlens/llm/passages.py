@@ -24,16 +24,29 @@ BREAK = re.compile(r"[.!?…。！？]\s+|\n\s*")
 MARKS = re.compile(r"[\W_]+")
 
 
-def units(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each sentence, with the white space after
-    it. Case, punctuation and white space don't count. A sentence of a few
-    words says little and is joined to the next."""
-    text, start = text or "", 0
-    for end in [*(found.end() for found in BREAK.finditer(text)), len(text)]:
+def units(text: str | None) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(number, start, end, words, digest) of each sentence, with the white
+    space after it. Case, punctuation and white space don't count.
+
+    A sentence of a few words says little. It has two digests, one with the
+    words before it and one with those after it, and so is only equal to another
+    that stands in the same surroundings.
+    """
+    text, start, found = text or "", 0, []
+    for end in [*(cut.end() for cut in BREAK.finditer(text)), len(text)]:
         words = MARKS.sub(" ", text[start:end].lower()).split()
-        if len(words) >= UNIT_WORDS or words and end == len(text):
-            yield start, end, len(words), xxhash.xxh3_128_digest(" ".join(words).encode())
+        if words:
+            found.append((start, end, len(words), " ".join(words)))
             start = end
+    for number, (start, end, words, sentence) in enumerate(found):
+        keys = [sentence]
+        if (near := UNIT_WORDS - words) > 0:
+            before = " ".join(unit[-1] for unit in found[max(0, number - near) : number]).rsplit(None, near)[-near:]
+            after = " ".join(unit[-1] for unit in found[number + 1 : number + 1 + near]).split(None, near)[:near]
+            keys = [" ".join(before) + "\n" + sentence] if len(before) == near else []
+            keys += [sentence + "\t" + " ".join(after)] if len(after) == near else []
+        for key in keys:
+            yield number, start, end, words, xxhash.xxh3_128_digest(key.encode())
 
 
 def _text_units(docs: DataFrame) -> DataFrame:
@@ -44,7 +57,7 @@ def _text_units(docs: DataFrame) -> DataFrame:
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
                 texts = enumerate(rows.column(1).to_pylist())
-                found = [(row, number, *unit) for row, text in texts for number, unit in enumerate(units(text))]
+                found = [(row, *unit) for row, text in texts for unit in units(text)]
                 if found:
                     row, *columns = (pa.array(column) for column in zip(*found, strict=True))
                     yield pa.RecordBatch.from_arrays([rows.column(0).take(row), *columns], names)
@@ -56,8 +69,8 @@ def _text_units(docs: DataFrame) -> DataFrame:
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The passages to take out: ``doc_id``, ``start``, ``end`` (code points of
-    the original text), ``words`` and ``first_ids``, the documents in which
-    their sentences stay.
+    the original text), ``words`` and ``first_ids``, the earliest documents that
+    hold their sentences.
 
     Null and empty texts have none. Rows without an id are left alone, and rows
     that repeat an id are read as one document.
@@ -79,7 +92,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                         runs.append([])
                     runs[-1].append(unit)
                 for run in runs:
-                    words = sum(unit["words"] for unit in run)
+                    words = sum({unit["number"]: unit["words"] for unit in run}.values())
                     if words >= least_words:
                         firsts = sorted({unit["first_id"] for unit in run})
                         rows.append((doc_id, run[0]["start"], run[-1]["end"], words, firsts))

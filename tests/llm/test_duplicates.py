@@ -124,3 +124,23 @@ def test_short_repeats_stay(spark):
     notice = "Made available under the terms of a free licence.\n"
     rows = [(i, sentence(rng, 30) + "\n" + notice) for i in range(20)]
     assert repeated_passages(docs(spark, rows)).count() == 0
+
+
+def test_short_lines_do_not_hide_or_shorten_a_repeat(spark):
+    rng = random.Random(6)
+    passage = sentence(rng, 60)
+    brief = sentence(rng, 14) + sentence(rng, 13)
+    verse = "".join(sentence(rng, 3).replace(". ", "\n") for _ in range(12))
+    rows = [
+        (1, "Chapter 1\n" + passage),
+        (2, "Chapter 2\n" + passage),
+        (3, sentence(rng) + "Von. " + brief + "So it is. " + sentence(rng)),
+        (4, sentence(rng) + "Ab. " + brief + "So it is. " + sentence(rng)),
+        (5, "One\n" + verse + "Two"),
+        (6, "Three\n" + verse + "Four"),
+    ]
+    table = docs(spark, rows)
+    found = {r["doc_id"]: r["removed"] for r in without_passages(table, repeated_passages(table)).collect()}
+    cut = {doc_id: [rows[doc_id - 1][1][c["start"] : c["end"]] for c in cuts] for doc_id, cuts in found.items()}
+    assert cut == {2: [passage], 4: [brief + "So it is. "], 6: [verse]}
+    assert [c["words"] for doc_id in (2, 4, 6) for c in found[doc_id]] == [60, 30, 36]
