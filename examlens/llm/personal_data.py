@@ -2,7 +2,8 @@
 
 Email and IP addresses, card and phone numbers of a known format are found
 first. They are the seeds: the words before them become patterns, and all
-phrases with digits become instances of the patterns they follow. On this
+other phrases with digits or an at sign, also one written "(at)", become
+instances of the patterns they follow. On this
 graph a pattern scores by the share of its instances that are known to be of a
 kind, and an instance by its patterns; the two are computed in turn. Phrases
 that follow a pattern of high confidence and resemble the kind are personal
@@ -29,8 +30,14 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-# Words that hold a digit or "@", with single spaces between them.
-PHRASE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
+# An at sign, also written out, with what is around it: "joe(at)example.com",
+# "joe [at] example.com". Otherwise words that hold a digit, with single spaces
+# between them.
+AT = r"(?:@|[(\[](?i:at)[)\]])"
+BEFORE_AT = r"(?=\S)[^\s@(\[]*+(?:[(\[](?!(?i:at)[)\]])[^\s@(\[]*+)*+"
+ADDRESS = rf"{BEFORE_AT}(?: ?{AT} ?[^\s.@(\[]++\.[^\s.]\S*+|{AT}\S*+)"
+NUMBER = rf"(?=[^\s0-9]*+[0-9])(?!{ADDRESS})\S++"
+PHRASE = rf"(?<!\S)(?:{ADDRESS}|{NUMBER}(?: {NUMBER})*+)"
 
 ROUNDS = 3
 LEAST_SEEDS = 5  # different seeds that a trusted pattern has led up to
@@ -101,37 +108,51 @@ def _with_spans(texts: DataFrame, name: str, pattern: str) -> DataFrame:
     return texts.withColumn(name, F.zip_with("_pairs", "_before", span)).drop("_found", "_pairs", "_before")
 
 
-def _valid_spans(texts: DataFrame, kind: str) -> DataFrame:
+def _with_seeds(texts: DataFrame, kind: str) -> DataFrame:
+    """Adds the spans of a kind's known format as ``kind``, and the same with
+    their values and what leads up to them as ``_kind``."""
+    texts = _with_spans(texts, kind, FORMATS[kind])
     valid = F.filter(kind, lambda span: _valid(kind, span["value"]))
-    return texts.withColumn(kind, F.transform(valid, lambda span: F.struct(span["start"], span["end"])))
+    texts = texts.withColumn(f"_{kind}", F.transform(valid, lambda span: span.withField("kind", F.lit(kind))))
+    return texts.withColumn(kind, F.transform(f"_{kind}", lambda span: F.struct(span["start"], span["end"])))
+
+
+def _blanked(text: Column, kind: str) -> Column:
+    """The text with spaces in place of all data of a kind's known format."""
+    found = F.regexp_extract_all(text, F.lit(FORMATS[kind]), F.lit(0))
+    kept = F.transform(found, lambda value: F.when(_valid(kind, value), F.repeat(F.lit(" "), F.length(value))).otherwise(value))
+    parts = F.zip_with(F.split(text, FORMATS[kind], -1), kept, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+    return F.array_join(parts, "")
 
 
 def formatted_data(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, the spans of each kind's known format, and
-    ``phrases``, all that could be an identifier."""
+    ``phrases``: these as seeds, with their ``kind``, and all else that could be
+    an identifier, without one."""
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")
     )
     for kind in KINDS:
-        texts = _valid_spans(_with_spans(texts, kind, FORMATS[kind]), kind)
-    return _with_spans(texts, "phrases", PHRASE).drop("text")
+        texts = _with_seeds(texts, kind)
+    for kind in KINDS:
+        texts = texts.withColumn("text", F.when(F.size(kind) > 0, _blanked(F.col("text"), kind)).otherwise(F.col("text")))
+    texts = _with_spans(texts, "phrases", PHRASE)
+    others = F.transform("phrases", lambda span: span.withField("kind", F.lit(None).cast("string")))
+    seeds = [f"_{kind}" for kind in KINDS]
+    return texts.withColumn("phrases", F.concat(*seeds, others)).drop("text", *seeds)
 
 
 def _instances(found: DataFrame) -> DataFrame:
     """One row per phrase that words lead up to: where it is, its ``pattern``
-    (the one or two words before it), and the ``kind`` of a seed in it."""
+    (the one or two words before it), and its ``kind`` if it is a seed."""
     phrase = F.col("phrase")
-    overlaps = [
-        F.when(F.exists(kind, lambda s: (s["start"] < phrase["end"]) & (s["end"] > phrase["start"])), F.lit(kind))
-        for kind in KINDS
-    ]
-    exploded = found.select("row", *KINDS, F.explode("phrases").alias("phrase"))
+    exploded = found.select("row", F.explode("phrases").alias("phrase"))
     before = F.lower(phrase["gap"])
     longest = F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*$", 1)
     last = F.regexp_extract(before, r"(?:^|\s)(\S+)\s*$", 1)
     rows = exploded.select(
         "row", phrase["start"].alias("start"), phrase["end"].alias("end"), phrase["value"].alias("value"),
-        F.coalesce(*overlaps).alias("kind"), F.array_distinct(F.array(longest, last)).alias("patterns"),
+        phrase["kind"].alias("kind"), F.array_distinct(F.array(longest, last)).alias("patterns"),
     )
     rows = rows.withColumn("pattern", F.explode("patterns")).where("pattern != ''")
     return rows.withColumn("pattern", F.regexp_replace("pattern", r"\s+", " ")).drop("patterns")
@@ -170,7 +191,7 @@ def _resembles(kind: Column, value: Column) -> Column:
     """Whether a phrase could be of a kind although its format is another."""
     n_digits = F.length(_digits(value))
     return (
-        ((kind == "email") & value.rlike("(?i)[a-z0-9] ?(?:@|[(\\[]at[)\\]]) ?[a-z0-9]"))
+        ((kind == "email") & value.rlike(rf"(?i)[a-z0-9] ?{AT} ?[a-z0-9]"))
         | ((kind == "ip") & value.rlike("^[0-9a-fA-F:.]{7,}[,.;]?$"))
         | ((kind == "card") & n_digits.between(12, 19))
         | ((kind == "phone") & n_digits.between(7, 15))
