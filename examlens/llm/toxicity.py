@@ -4,7 +4,8 @@ The lexicon comes from labelled documents: words, and beginnings of words for
 languages that inflect or compound them, that toxic documents use far more
 often. Its whole words form a trie, which is intersected with the Levenshtein
 automaton of one edit. Each other word of a text is walked through the result,
-which finds misspelled terms without comparing the word to each term. A term inside quotation marks or after a reporting verb counts as
+which finds misspelled terms without comparing the word to each term. Digits
+and marks inside a word may stand for any letter of a term. A term inside quotation marks or after a reporting verb counts as
 quoted, one beside a form of address as aimed at somebody. A logistic model
 over these counts gives the score.
 """
@@ -24,10 +25,14 @@ LEAST_TOXIC_SHARE = 0.75  # of a term's documents, were both labels equally freq
 LEAST_DOCUMENTS = 5
 MOST_TERMS = 3000
 STEM_LETTERS = range(5, 10)
-LEAST_MISSPELT = 5  # letters of a term that may be misspelled
+LEAST_MISSPELT = 4  # letters of a term that may be misspelled
+SHORT = 4  # many common words are one letter from terms this short, so these count apart
 WINDOW = 8  # tokens on either side of a term
 
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+# Words as they are scored: also with digits and marks before or between their letters.
+MASK = r"[^\s\w\"“”„«»'’]|[\d_]"
+MASKED = re.compile(rf"[\d$@*#]?[^\W\d_]+(?:(?:{MASK}){{1,3}}[^\W\d_]+)*|[\"“”„«»]")
 QUOTES = frozenset('"“”„«»')
 # Verbs and nouns that introduce somebody else's words, in English, German, French and Spanish.
 REPORTING = frozenset(
@@ -36,7 +41,7 @@ REPORTING = frozenset(
 )
 # Forms of address in the same languages.
 ADDRESS = frozenset("you your yours du dein deine ihr euch tu toi ton vous votre tú usted ustedes vosotros eres".split())
-FEATURES = ["aimed", "plain", "quoted", "misspelt", "distinct", "density", "length"]
+FEATURES = ["aimed", "plain", "quoted", "misspelt", "misspelt_short", "distinct", "density", "length"]
 
 
 class _State(dict):
@@ -61,6 +66,7 @@ class Trie:
             for letter in term:
                 node = node.setdefault(letter, {})
             node.setdefault("", (rank, term))
+        self.root = root
         self.states: dict[tuple, _State] = {}
         self.start = self._state(root, {})
 
@@ -92,17 +98,31 @@ class Trie:
                 return None
         return state.term
 
+    def unmasked(self, word: str) -> str | None:
+        """The first term that ``word`` is when each digit or mark in it stands
+        for one letter or for none, or ``None``."""
+        nodes = {id(self.root): self.root}
+        for letter in word:
+            if letter.isalpha():
+                nodes = {id(node[letter]): node[letter] for node in nodes.values() if letter in node}
+            else:
+                nodes |= {id(below): below for node in nodes.values() for other, below in node.items() if other}
+        return min((node[""] for node in nodes.values() if "" in node), default=(0, None))[1]
+
 
 @dataclass
 class Lexicon:
     """Terms with their log odds, the most telling first. Stems end in ``*``."""
 
     weights: dict[str, float]
-    known: dict[str, tuple[float, bool]] = field(default_factory=dict)
+    known: dict[str, tuple[float, str]] = field(default_factory=dict)
 
     def __post_init__(self):
         words = [t for t in self.weights if not t.endswith("*") and len(t) >= LEAST_MISSPELT]
-        self.trie = Trie(words)
+        self.tries = {
+            "misspelt": Trie([word for word in words if len(word) > SHORT]),
+            "misspelt_short": Trie([word for word in words if len(word) <= SHORT]),
+        }
         self.longest = max(map(len, words), default=0) + 1
 
     def __getstate__(self):
@@ -111,38 +131,56 @@ class Lexicon:
     def __setstate__(self, weights):
         self.__init__(weights)
 
-    def look_up(self, word: str) -> tuple[float, bool]:
-        """The weight of ``word`` (0: no term) and whether it is misspelled."""
+    def look_up(self, word: str) -> tuple[float, str]:
+        """The weight of ``word`` (0: no term), and the feature it counts for if
+        it is misspelled. A masked term counts as the term itself."""
         if (found := self.known.get(word)) is None:
             if len(self.known) > 300_000:
                 self.known.clear()
             found = self.known[word] = self._find(word)
         return found
 
-    def _find(self, word: str) -> tuple[float, bool]:
+    def _find(self, word: str) -> tuple[float, str]:
         if word in self.weights:
-            return self.weights[word], False
+            return self.weights[word], ""
+        if not word.isalpha():
+            letters = sum(map(str.isalpha, word))
+            found = [trie.unmasked(word) for trie in self.tries.values()] if 2 * letters >= len(word) else []
+            return next(((self.weights[term], "") for term in found if term), (0.0, ""))
         for letters in reversed(STEM_LETTERS):
             if len(word) >= letters and (weight := self.weights.get(word[:letters] + "*")):
-                return weight, False
-        if LEAST_MISSPELT <= len(word) <= self.longest and (term := self.trie.one_edit_away(word)):
-            return self.weights[term], True
-        return 0.0, False
+                return weight, ""
+        if LEAST_MISSPELT - 1 <= len(word) <= self.longest:
+            for name, trie in self.tries.items():
+                if term := trie.one_edit_away(word):
+                    return self.weights[term], name
+        return 0.0, ""
+
+    def tokens(self, text: str) -> list[str]:
+        """The words and quotation marks of a text in lower case. Words that
+        digits or marks connect are apart, unless they are a masked term."""
+        found = []
+        for token in MASKED.findall(text.lower()):
+            whole = token.isalpha() or token in QUOTES or len(token) < 2 * self.longest and self.look_up(token)[0]
+            found += [token] if whole else TOKEN.findall(token)
+        return found
 
     def features(self, text: str | None) -> list[float]:
         """What :data:`FEATURES` names, for one whole text."""
-        tokens = TOKEN.findall((text or "").lower())
+        tokens = self.tokens(text or "")
         sums, terms = dict.fromkeys(FEATURES, 0.0), set()
         for at, token in enumerate(tokens):
             weight, misspelt = self.look_up(token)
-            if not weight:
+            if not weight or (token, "misspelt_short") in terms:
                 continue
             before, after = tokens[max(0, at - WINDOW) : at], tokens[at + 1 : at + 1 + WINDOW]
             inside = not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)
             if inside or not REPORTING.isdisjoint(before):
+                if misspelt == "misspelt_short":
+                    continue
                 use = "quoted"
             elif misspelt:
-                use = "misspelt"
+                use = misspelt
             elif ADDRESS.isdisjoint(before) and ADDRESS.isdisjoint(after):
                 use = "plain"
             else:
@@ -152,7 +190,7 @@ class Lexicon:
                 sums[use] += weight
         hits = sums["aimed"] + sums["plain"] + sums["misspelt"]
         sums["density"] = 100 * hits / (len(tokens) + 20)
-        sums["distinct"] = len(terms)
+        sums["distinct"] = sum(use != "misspelt_short" for _, use in terms)
         sums["length"] = len(tokens)
         return [float(np.log1p(sums[name])) for name in FEATURES]
 
