@@ -13,7 +13,7 @@ from examlens.llm.contamination import with_contamination
 from examlens.llm.exact_dedup import equal_texts
 from examlens.llm.packing import packed_documents
 from examlens.llm.simhash import near_duplicates
-from examlens.llm.storage import without_ids
+from examlens.llm.storage import stored_compressed, without_ids
 from examlens.llm.tokens import default_vocabulary
 from examlens.llm.toxicity import held_out, learn_toxicity
 from examlens.session import scratch_folder
@@ -25,14 +25,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(model.score()("text") < 0.5)
 
 
+def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a stored number for each row, ``_row``, and the same
+    with a ``doc_id`` that no two rows share. It sorts as the given one does,
+    rows without one last."""
+    docs = stored_compressed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("given"), "_row")
+    return docs, docs.select(key.alias("doc_id"), "text")
+
+
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text, white space aside."""
-    return without_ids(docs, equal_texts(docs).where("not kept").select("doc_id"))
+    """One row of each text, white space aside."""
+    docs, keyed = _with_row_keys(docs)
+    return without_ids(docs, equal_texts(keyed).where("not kept").select("doc_id._row"), "_row").drop("_row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return without_ids(docs, near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
+    """The first row of each group of near duplicates."""
+    docs, keyed = _with_row_keys(docs)
+    return without_ids(docs, near_duplicates(keyed).where("doc_id != component_id").select("doc_id._row"), "_row").drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

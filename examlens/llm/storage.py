@@ -26,11 +26,11 @@ def stored_compressed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _matched(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = stored(ids.select(F.col("doc_id").alias("_listed_id")).where("_listed_id is not null").distinct())
+def _matched(docs: DataFrame, ids: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+    listed = stored(ids.select(F.col(key).alias("_listed_id")).where("_listed_id is not null").distinct())
     if listed.count() <= MOST_BROADCAST_IDS:
         listed = F.broadcast(listed)
-    return docs.join(listed, docs["doc_id"] == listed["_listed_id"], how)
+    return docs.join(listed, docs[key] == listed["_listed_id"], how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _matched(docs, ids, "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't in ``ids``; rows without an
-    id stay."""
-    return _matched(docs, ids, "left_anti")
+def without_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` isn't in ``ids``; rows without one
+    stay."""
+    return _matched(docs, ids, "left_anti", key)

@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from corpus_pipeline import drop_equal_texts, drop_near_duplicates
 from examlens.llm.components import connected_components
 from examlens.llm.exact_dedup import chunk_print, equal_texts, joined_print
 from examlens.llm.passages import repeated_passages, without_passages
@@ -144,3 +146,13 @@ def test_short_lines_do_not_hide_or_shorten_a_repeat(spark):
     cut = {doc_id: [rows[doc_id - 1][1][c["start"] : c["end"]] for c in cuts] for doc_id, cuts in found.items()}
     assert cut == {2: [passage], 4: [brief + "So it is. "], 6: [verse]}
     assert [c["words"] for doc_id in (2, 4, 6) for c in found[doc_id]] == [60, 30, 36]
+
+
+@pytest.mark.parametrize("stage", [drop_equal_texts, drop_near_duplicates])
+def test_stages_keep_one_row_of_each_text_whatever_the_ids(spark, stage):
+    rng = random.Random(8)
+    a, b, c, d = (sentence(rng, 40) for _ in range(4))
+    rows = [(5, a), (5, a), (None, b), (None, b), (3, c), (7, c), (7, d), (None, a)]
+    kept = stage(spark, docs(spark, rows), "")
+    assert kept.columns == ["doc_id", "text", "fingerprint", "n_bytes"]
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == sorted([("5", a), ("None", b), ("3", c), ("7", d)])
