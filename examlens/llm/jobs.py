@@ -12,10 +12,12 @@ from examlens.llm.passages import repeated_passages, without_passages
 from examlens.llm.personal_data import KINDS, personal_data, spans_text
 from examlens.llm.perspectives import perspectives
 from examlens.llm.secrets import ACCESS, ASSIGN, CHECKED, HEX, secrets
+from examlens.llm.sharding import balanced_shards
 from examlens.llm.simhash import near_duplicates
 from examlens.llm.tokens import default_vocabulary
 from examlens.llm.toxicity import held_out, learn_toxicity
 from examlens.llm.training_order import materialised
+from examlens.llm.whitening import usable, whitened_vectors
 from examlens.session import scratch_folder
 
 
@@ -123,3 +125,32 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(listed(F.filter("found", lambda s: s["kind"] != CHECKED))).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place on the four strongest components of all distinct
+    embeddings, which are first rounded down to 256ths, so that sums are exact."""
+    rows = _table(spark, folder, "embeddings").where(usable("embedding"))
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    found = whitened_vectors(rows.select("vec_id", fixed.alias("x")), "vec_id")
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def balanced_document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, of eight with nearly equal bytes; equal texts
+    share one. A document's size is that of its text and a byte that ends it."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long")
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.unhex(_sha256(text)).alias("digest")
+    )
+    found = balanced_shards(rows, F.col("digest"), F.col("size"), 8)
+    return found.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
