@@ -11,8 +11,6 @@ already two edits away from every other word is passed over.
 
 from __future__ import annotations
 
-import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,25 +21,27 @@ from pyspark.sql import functions as F
 
 from examlens.llm.storage import stored
 
-RUN = re.compile("[a-zÀ-ÿ]+")
+# One byte each in Latin-1: a to z and U+00C0 to U+00FF stay, all else parts words.
+LETTERS = bytes(b if b in range(0x61, 0x7B) or b >= 0xC0 else 0x20 for b in range(256))
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 MOST_COUNTED = 500_000  # words a task counts before it passes them on
-BLOCK_LETTERS = 1 << 20  # letters of the words that one pass compares
+BLOCK_LETTERS = 1 << 18  # letters of the words that are compared at once
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
     def passed_on() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        words = pa.array([word.decode("latin-1") for word in counts], pa.string())
+        batch = pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
         counts.clear()
         return batch
 
     for batch in batches:
         for text in batch.column(0):
             # bytes.lower() changes A to Z only.
-            counts.update(RUN.findall((text.as_py() or "").encode().lower().decode()))
+            counts.update((text.as_py() or "").encode("latin-1", "replace").lower().translate(LETTERS).split())
             if len(counts) > MOST_COUNTED:
                 yield passed_on()
     yield passed_on()
@@ -59,106 +59,125 @@ def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
-class _Scan:
-    """The words of one file, compared with sorted words passed in one by one.
+class _Words:
+    """Sorted words of ``length`` letters or one less, as rows of letters."""
 
-    All words have ``length`` letters or one less, and their first ``half`` are
-    the same. The stack holds, for each further letter of the last word passed
-    in, which words are still at most one edit away from what was read, and
-    their three cells of the edit matrix around its diagonal.
-    """
+    def __init__(self, rows: list[tuple[str, int]], length: int, backwards: bool):
+        self.words = [word for word, _ in rows]
+        self.n = np.array([n for _, n in rows])
+        padded = "".join([word.ljust(length + 2, "\0") for word in self.words])
+        self.letters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(len(rows), length + 2)
+        self.sizes = np.array([len(word) for word in self.words])
+        self.ends = [word[: -(length // 2) - 1 : -1] for word in self.words] if backwards else None
+
+    def shared(self) -> np.ndarray:
+        """How many letters each word shares with the one before it."""
+        return np.append(0, (self.letters[1:] != self.letters[:-1]).argmax(axis=1))
+
+
+def _near_pairs(own: _Words, listed: _Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``own`` and ``listed`` are one edit apart, the longer one having
+    ``length`` letters, among words that share their first half.
 
-    def __init__(self, words: list[str], length: int, half: int):
-        self.words, self.length, self.half = words, length, half
-        padded = "".join(word.ljust(length + 2, "\0") for word in words)
-        self.letters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(len(words), length + 2)
-        self.short = np.array([len(word) < length for word in words])
-        ones = np.ones(len(words), np.int8)
-        self.stack = [(np.arange(len(words)), ones, ones - 1, ones)]
-        self.last = ""
-        self.near = [0] * len(words)
-        self.best: list[tuple[int, str] | None] = [None] * len(words)
-
-    def _next(self, letter: int, at: int, alive: np.ndarray, before: np.ndarray, same: np.ndarray, after: np.ndarray) -> tuple:
-        """The next row of the band, for the words that stay within one edit."""
-        differs = self.letters[alive, at - 1 : at + 2] != letter
-        left = np.minimum(before + differs[:, 0], same + 1)
-        middle = np.minimum(np.minimum(same + differs[:, 1], after + 1), left + 1)
-        right = np.minimum(after + differs[:, 2], middle + 1)
-        kept = np.minimum(np.minimum(left, middle), right) <= 1
-        return alive[kept], left[kept], middle[kept], right[kept]
-
-    def compared(self, word: str, least: int) -> list[int]:
-        """Which words are one edit away from ``word``. Reading stops once no
-        more than ``least`` words are left."""
-        shared = os.path.commonprefix((self.last, word))
-        del self.stack[max(1, len(shared) - self.half + 1) :]
-        self.last = word
-        for at in range(self.half + len(self.stack) - 1, len(word)):
-            if len(self.stack[-1][0]) <= least:
-                return []
-            self.stack.append(self._next(ord(word[at]), at, *self.stack[-1]))
-        alive, before, same, after = self.stack[-1]
-        short = self.short[alive]
-        if len(word) < self.length:  # two words that are both shorter have a file of their own
-            return alive[~short & (after == 1)].tolist()
-        return alive[np.where(short, before, same) == 1].tolist()
-
-    def add(self, word: str, n: int, backwards: bool, least: int) -> None:
-        """Counts ``word`` as near to those it is near to."""
-        for i in self.compared(word, least):
-            # Words that share both halves are counted where they stand forwards.
-            if backwards and self.words[i][: -self.half - 1 : -1] == word[: -self.half - 1 : -1]:
+    Goes through the list letter by letter. Words of the list that begin alike
+    form a stretch, and share one row of the edit matrix for each of ``own``
+    that is at most one edit away from that beginning: the three cells around
+    the diagonal. Further stretches take their rows on from there, and where no
+    word of ``own`` is left, nothing is computed any more.
+    """
+    half, shared = length // 2, listed.shared()
+    starts = np.flatnonzero(shared < half)
+    word = np.arange(len(own.words))
+    stretch = np.cumsum(shared < half) - 1 if own is listed else np.zeros(len(word), int)
+    after = np.ones(len(word), np.int8)
+    before, same = after, after - 1
+    found = []
+    for at in range(half, length + 1):
+        if at >= length - 1:  # the first word of a stretch may end here
+            short = own.sizes[word] < length
+            near = np.where(short, before, same) == 1 if at == length else ~short & (after == 1)
+            near &= listed.sizes[starts[stretch]] == at
+            found.append((word[near], starts[stretch[near]]))
+        if at == length or not len(word):
+            break
+        further = np.flatnonzero((shared <= at) & (listed.sizes > at))
+        origin = np.searchsorted(starts, further, "right") - 1
+        rows = np.bincount(stretch, minlength=len(starts))
+        first, rows = (np.cumsum(rows) - rows)[origin], rows[origin]
+        taken = np.repeat(first - np.cumsum(rows) + rows, rows) + np.arange(rows.sum())
+        letter = np.repeat(listed.letters[further, at], rows)
+        word, stretch = word[taken], np.repeat(np.arange(len(further)), rows)
+        before, same, after = before[taken], same[taken], after[taken]
+        before = np.minimum(before + (own.letters[word, at - 1] != letter), same + 1)
+        same = np.minimum(np.minimum(same + (own.letters[word, at] != letter), after + 1), before + 1)
+        after = np.minimum(after + (own.letters[word, at + 1] != letter), same + 1)
+        kept = np.minimum(np.minimum(before, same), after) <= 1
+        word, stretch, before, same, after = word[kept], stretch[kept], before[kept], same[kept], after[kept]
+        starts = further
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (word, word)
+
+
+def _summary(own: list[tuple], listed: list[tuple] | None, length: int, backwards: bool) -> pa.RecordBatch:
+    """One row for each of ``own`` with near words in the list, by default
+    ``own`` itself."""
+    words = _Words(own, length, backwards)
+    others = words if listed is None else _Words(listed, length, backwards)
+    word, other = _near_pairs(words, others, length)
+    if backwards:  # words that share both halves are counted where they stand forwards
+        apart = np.array([words.ends[a] != others.ends[b] for a, b in zip(word.tolist(), other.tolist(), strict=True)], bool)
+        word, other = word[apart], other[apart]
+    turned = slice(None, None, -1 if backwards else 1)
+    used = np.unique(other).tolist()
+    order = np.zeros(len(others.words), int)
+    order[sorted(used, key=lambda i: (-others.n[i], others.words[i][turned]))] = np.arange(len(used))
+    by_word = np.lexsort((order[other], word))
+    word, first, near = np.unique(word[by_word], return_index=True, return_counts=True)
+    best = other[by_word][first]
+    names = [pa.array([among.words[i][turned] for i in at], pa.string()) for among, at in ((words, word), (others, best))]
+    return pa.RecordBatch.from_arrays([names[0], pa.array(near), pa.array(others.n[best]), names[1]], ["word", "n_near", "near_n", "near_word"])
+
+
+def _files(batches: Iterator[pa.RecordBatch], block_letters: int) -> Iterator[tuple]:
+    """(length, backwards), the words to compare and, for a large file only, a
+    block of its list, from rows sorted by file."""
+    file, own, listed, large = None, [], [], False
+    for batch in batches:
+        for length, backwards, part, in_list, word, n in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns), strict=True):
+            this = length, backwards, part, word[: length // 2]
+            if this != file:
+                if file:
+                    yield file[:2], own, listed if large else None
+                file, own, listed, large = this, [], [], False
+            if not in_list:
+                own.append((word, n))
                 continue
-            self.near[i] += 1
-            found = (-n, word[::-1] if backwards else word)
-            if self.best[i] is None or found < self.best[i]:
-                self.best[i] = found
-
-
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word with near words in a file, from rows sorted by file: the
-    words to compare first, then the list to pass over, unless it is the same."""
-    found: list[tuple] = []
-
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
-
-    def closed(own: list[tuple[str, int]], scan: _Scan | None, length: int, backwards: bool) -> None:
-        if scan is None and len(own) > 1:
-            scan = _Scan([word for word, _ in own], length, length // 2)
-            for word, n in own:
-                scan.add(word, n, backwards, 1)
-        if scan is not None:
-            for word, near, best in zip(scan.words, scan.near, scan.best, strict=True):
-                if near:
-                    found.append((word[::-1] if backwards else word, near, -best[0], best[1]))
-
-    def batch() -> pa.RecordBatch:
-        types = [pa.string(), pa.int64(), pa.int64(), pa.string()]
-        columns = zip(*found, strict=True) if found else [[]] * 4
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
-        found.clear()
-        return pa.RecordBatch.from_arrays(arrays, ["word", "n_near", "near_n", "near_word"])
-
-    file, own, scan = None, [], None
-    for length, backwards, part, listed, word, n in rows():
-        this = (length, backwards, part, word[: length // 2])
-        if this != file:
-            if file is not None:
-                closed(own, scan, file[0], file[1])
-            file, own, scan = this, [], None
-            if len(found) > 10_000:
-                yield batch()
-        if not listed:
-            own.append((word, n))
-        else:
-            scan = scan or _Scan([w for w, _ in own], length, length // 2)
-            scan.add(word, n, backwards, 0)
-    if file is not None:
-        closed(own, scan, file[0], file[1])
-    yield batch()
+            large = True
+            listed.append((word, n))
+            if len(listed) * length > block_letters:
+                yield file[:2], own, listed
+                listed = []
+    if file:
+        yield file[:2], own, listed if large else None
+
+
+def _near(block_letters: int):
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small, small_kind = [], None  # small files are compared together
+        for kind, own, listed in _files(batches, block_letters):
+            if listed is not None:
+                if own and listed:
+                    yield _summary(own, listed, *kind)
+                continue
+            if small and (kind != small_kind or len(small) * kind[0] > block_letters):
+                yield _summary(small, None, *small_kind)
+                small = []
+            if len(own) > 1:
+                small += own
+                small_kind = kind
+        if small:
+            yield _summary(small, None, *small_kind)
+
+    return compared
 
 
 def near_words(words: DataFrame, block_letters: int = BLOCK_LETTERS) -> DataFrame:
@@ -187,7 +206,7 @@ def near_words(words: DataFrame, block_letters: int = BLOCK_LETTERS) -> DataFram
     dealt = filed.select(*file, "word", "n", F.inline(roles)).repartition(*file, "part")
     order = ["length", "backwards", "part", "half", "listed", "word"]
     dealt = dealt.sortWithinPartitions(*order).select("length", "backwards", "part", "listed", "word", "n")
-    return dealt.mapInArrow(_near, "word string, n_near long, near_n long, near_word string")
+    return dealt.mapInArrow(_near(block_letters), "word string, n_near long, near_n long, near_word string")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
