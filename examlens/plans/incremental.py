@@ -11,7 +11,9 @@ Two ways of loading exist side by side:
   full history and replace it in the stored fact, so the stored fact always
   equals a full rebuild and repeating a refresh changes nothing. Distinct
   counts cannot be added across windows, which is why keys are rebuilt
-  rather than merged.
+  rather than merged. Their answers come from the stored history (see
+  :mod:`examlens.plans.history`), of which only the buckets of changed keys
+  are read.
 
 Every job appends one run-log row after its write: ``success``, or
 ``failed`` before the error is re-raised.
@@ -29,6 +31,7 @@ from examlens.functions import elapsed_seconds, floor_hour
 from examlens.operators import time_window
 from examlens.operators.relational import null_safe_condition
 from examlens.plans import facts
+from examlens.plans.history import AnswerHistory
 from examlens.plans.runs import FACT_PIPELINES, as_datetime, missed_stretches, next_run_window, run_rows, window_answer_count
 from examlens.plans.sessions import DEFAULT_AS_OF
 from examlens.sources.store import FactStore
@@ -155,34 +158,40 @@ def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
 Changed = Callable[[DataFrame, str], DataFrame]
 
 
+# Finds all answers of the given keys.
+History = Callable[[DataFrame], DataFrame]
+
+
 def since(start, end) -> Changed:
     return lambda df, ts: time_window(df, ts, start, end)
 
 
-def rebuild_interaction_keys(tables, changed_in: Changed, end) -> DataFrame:
+def rebuild_interaction_keys(tables, changed_in: Changed, end, history: History) -> DataFrame:
     """Interaction rows, from all answers before ``end``, of every key with a
     changed answer."""
-    answers = tables["answers"]
-    before_end = time_window(answers, "timestamp", None, end)
-    changed = changed_in(answers, "timestamp").select(*facts.INTERACTION_KEY).distinct()
+    changed = changed_in(tables["answers"], "timestamp").select(*facts.INTERACTION_KEY).distinct()
+    before_end = time_window(history(changed), "timestamp", None, end)
     return facts.question_interaction_fact(_semi(before_end, changed, facts.INTERACTION_KEY), tables["questions"])
 
 
-def _start(store: FactStore, fact: str, start):
-    """``start``, or the beginning of history for a fact that was never stored."""
-    return start if store.exists(fact) else None
+def _scope(store: FactStore, tables, fact: str, changed: Changed, end) -> tuple[Changed, History]:
+    """What to rebuild of ``fact`` and where its answers are looked up: a fact
+    that was never stored is built from the whole table."""
+    if store.exists(fact):
+        return changed, AnswerHistory(store, tables["answers"])
+    return since(None, end), lambda keys: tables["answers"]
 
 
 def refresh_interaction_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Rebuild every (student, test, question) touched in ``[start, end)`` from
     full history and replace it in the stored fact; returns the stored fact. A
     fact that was never stored is built from all history before ``end``."""
-    changed = since(_start(store, "question_interaction_fact", start), end)
-    store.replace("question_interaction_fact", rebuild_interaction_keys(tables, changed, end))
+    changed, history = _scope(store, tables, "question_interaction_fact", since(start, end), end)
+    store.replace("question_interaction_fact", rebuild_interaction_keys(tables, changed, end, history))
     return store.read("question_interaction_fact")
 
 
-def rebuild_summary_pairs(tables, changed_in: Changed, end) -> DataFrame:
+def rebuild_summary_pairs(tables, changed_in: Changed, end, history: History) -> DataFrame:
     """Summary rows, from answers before ``end`` and all sessions and
     submissions, of every pair with a changed answer or submission."""
     answers, submissions = tables["answers"], tables["submissions"]
@@ -192,15 +201,15 @@ def rebuild_summary_pairs(tables, changed_in: Changed, end) -> DataFrame:
         .unionByName(changed_in(submissions, "submit_time").select(*key))
         .distinct()
     )
-    before_end = _semi(time_window(answers, "timestamp", None, end), changed, key)
+    before_end = _semi(time_window(history(changed), "timestamp", None, end), changed, key)
     return facts.test_summary_fact(before_end, tables["questions"], tables["sessions"], submissions)
 
 
 def refresh_summary_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Rebuild each (student, test) pair touched by answers or submissions in
     ``[start, end)`` and replace it in the stored fact."""
-    changed = since(_start(store, "test_summary_fact", start), end)
-    store.replace("test_summary_fact", rebuild_summary_pairs(tables, changed, end))
+    changed, history = _scope(store, tables, "test_summary_fact", since(start, end), end)
+    store.replace("test_summary_fact", rebuild_summary_pairs(tables, changed, end, history))
     return store.read("test_summary_fact")
 
 
@@ -216,7 +225,7 @@ def funnel_history(tables, before) -> dict[str, DataFrame]:
     }
 
 
-def rebuild_funnel_tests(tables, changed_in: Changed, end) -> DataFrame:
+def rebuild_funnel_tests(tables, changed_in: Changed, end, history: History) -> DataFrame:
     """Funnel rows over history before ``end`` of every test with a changed
     session, answer or submission."""
     changed = (
@@ -226,14 +235,16 @@ def rebuild_funnel_tests(tables, changed_in: Changed, end) -> DataFrame:
         .where(F.col("test_id").isNotNull())
         .distinct()
     )
-    h = {name: df.join(changed, "test_id", "left_semi") for name, df in funnel_history(tables, end).items()}
+    needed = {name: tables[name] for name in ("tests", "questions", "sessions", "submissions")}
+    needed["answers"] = history(changed)
+    h = {name: df.join(changed, "test_id", "left_semi") for name, df in funnel_history(needed, end).items()}
     return facts.test_funnel_fact(h["tests"], h["questions"], h["sessions"], h["answers"], h["submissions"])
 
 
 def refresh_funnel_fact(store: FactStore, tables, start, end) -> DataFrame:
     """Recompute every test touched in ``[start, end)`` and replace its row."""
-    changed = since(_start(store, "test_funnel_fact", start), end)
-    store.replace("test_funnel_fact", rebuild_funnel_tests(tables, changed, end))
+    changed, history = _scope(store, tables, "test_funnel_fact", since(start, end), end)
+    store.replace("test_funnel_fact", rebuild_funnel_tests(tables, changed, end, history))
     return store.read("test_funnel_fact")
 
 
@@ -303,8 +314,8 @@ def recover_missed_runs(store: FactStore, tables, run_log: DataFrame | None = No
         stretches = sorted((r["window_start"], r["window_end"]) for r in found if r["pipeline_name"] == pipeline)
 
         def replay(some: list[tuple]) -> None:
-            changed = _in_stretches(store, some) if store.exists(fact) else since(None, as_of)
-            store.replace(fact, rebuild(tables, changed, as_of))
+            changed, history = _scope(store, tables, fact, _in_stretches(store, some), as_of)
+            store.replace(fact, rebuild(tables, changed, as_of, history))
 
         def outcome(stretch: tuple) -> str:
             try:

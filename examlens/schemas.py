@@ -91,32 +91,12 @@ HOURLY_INTERACTION_FACT = T.StructType(
     [T.StructField("window_start", T.TimestampNTZType(), True)] + QUESTION_INTERACTION_FACT.fields
 )
 
-# The interaction fact as a stream maintains it: two bookkeeping columns let a
-# batch merge into a row without re-reading its history (the id of the last
-# attempt, to order attempts with equal timestamps) and make a replayed batch
-# detectable (the batch that last changed the row).
-STREAMED_INTERACTION_FACT = T.StructType(
-    QUESTION_INTERACTION_FACT.fields
-    + [T.StructField("last_answer_id", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)]
-)
+# An answer that a stream can't count yet, as its question or session is unknown.
+WAITING_ANSWERS = _schema("student_id BIGINT, test_id BIGINT, question_id BIGINT, session_id BIGINT")
 
-# The test summary as a stream maintains it: the distinct sessions and
-# questions of each pair (bounded by the test's size), the attempt span, the
-# graded counts behind the score and the latest submission's id, so a batch
-# merges into a row without re-reading answers. Rows of pairs with
-# submissions but no kept answer yet have questions_answered 0.
-STREAMED_SUMMARY_FACT = T.StructType(
-    TEST_SUMMARY_FACT.fields
-    + [
-        T.StructField("session_ids", T.ArrayType(T.LongType()), True),
-        T.StructField("question_ids", T.ArrayType(T.LongType()), True),
-        T.StructField("first_answer_time", T.TimestampNTZType(), True),
-        T.StructField("last_answer_time", T.TimestampNTZType(), True),
-        T.StructField("correct", T.LongType(), True),
-        T.StructField("scored", T.LongType(), True),
-        T.StructField("latest_submission_id", T.LongType(), True),
-        T.StructField("batch_id", T.LongType(), True),
-    ]
+TEST_OVERVIEW = _schema(
+    "test_id BIGINT, title STRING, attempts BIGINT, students_started BIGINT, students_completed BIGINT, "
+    "completion_rate DOUBLE, avg_total_time_spent DOUBLE, avg_score DOUBLE"
 )
 
 # How far each student came in each test, as the funnel stream maintains it.
@@ -135,6 +115,7 @@ FACT_KEYS: dict[str, list[str]] = {
     "question_interaction_fact": ["student_id", "test_id", "question_id"],
     "test_summary_fact": ["student_id", "test_id"],
     "test_funnel_fact": ["test_id"],
+    "test_overview": ["test_id"],
 }
 
 RUN_METADATA = _schema("pipeline_name STRING, last_run_time TIMESTAMP_NTZ, status STRING")

@@ -4,6 +4,9 @@ Layout: ``<root>/<table>/version=<id>/key_bucket=<b>/part-*.parquet``. The
 bucket of a fact is a hash of its test and, where the key has one, its student,
 so a key never changes bucket whatever arrives later. The hour-by-hour fact is
 bucketed by the day of its hour, so replaying hours rewrites only those days.
+Histories hold the base tables' rows as they arrived, so that single keys can be
+rebuilt without reading everything; their buckets form a grid of tests and
+students, which can also be searched by test alone.
 
 Every change writes new folders and then switches the table to them in one
 step (see :mod:`examlens.sources.versions`). A job that dies halfway changes
@@ -17,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +35,8 @@ from examlens.schemas import (
     HOURLY_INTERACTION_FACT,
     RUN_METADATA,
     STREAMED_FUNNEL_STUDENTS,
-    STREAMED_INTERACTION_FACT,
-    STREAMED_SUMMARY_FACT,
+    TEST_OVERVIEW,
+    WAITING_ANSWERS,
 )
 from examlens.session import checkpoint_root
 from examlens.sources.versions import ChangedMeanwhile, Version, VersionLog
@@ -42,13 +46,18 @@ BUCKET = "key_bucket"
 SCHEMAS: dict[str, T.StructType] = {
     **FACT_TABLES,
     "question_interaction_fact_hourly": HOURLY_INTERACTION_FACT,
-    "question_interaction_stream": STREAMED_INTERACTION_FACT,
-    "test_summary_stream": STREAMED_SUMMARY_FACT,
     "test_funnel_stream": STREAMED_FUNNEL_STUDENTS,
+    "test_overview": TEST_OVERVIEW,
+    "waiting_interactions": WAITING_ANSWERS,
+    "waiting_summaries": WAITING_ANSWERS,
+    **{f"{table}_history": BASE_TABLES[table] for table in ("tests", "questions", "sessions", "answers", "submissions")},
     "run_log": BASE_TABLES["run_log"],
     "run_metadata": RUN_METADATA,
 }
 
+# Histories filed by test and student.
+GRIDS = {"sessions_history", "answers_history", "submissions_history"}
+
 
 def _days_between(start, end) -> list[int]:
     """Day numbers (days since 1970-01-01) from ``start``'s day to ``end``'s."""
@@ -86,16 +95,30 @@ class FactStore:
         """The bucket of a row of ``table``, from the columns of its key."""
         if table == "question_interaction_fact_hourly":
             return F.datediff(F.to_date("window_start"), F.lit("1970-01-01").cast("date"))
+        buckets = self._buckets(self.log(table).current())
+        if table in GRIDS:
+            side = isqrt(buckets)
+            return (F.pmod(F.xxhash64("test_id"), side) * side + F.pmod(F.xxhash64("student_id"), side)).cast("int")
         # The student splits an exam that many take.
         pair = {"test_id", "student_id"} <= set(self.schema(table).names)
         key = F.xxhash64("test_id", "student_id") if pair else F.xxhash64("test_id")
-        return F.pmod(key, F.lit(self._buckets(self.log(table).current()))).cast("int")
+        return F.pmod(key, F.lit(buckets)).cast("int")
 
     def _bucketed(self, table: str) -> bool:
-        return table in FACT_TABLES or table in (
-            "question_interaction_fact_hourly", "question_interaction_stream", "test_summary_stream",
-            "test_funnel_stream",
-        )
+        return table in FACT_TABLES or table in GRIDS or table in ("question_interaction_fact_hourly", "test_funnel_stream")
+
+    def rows_of(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of a history whose test, or test and student, is in ``keys``
+        (``test_id``, or both); only their buckets are read. Keys compare
+        null-safely and are evaluated twice, so pass stored ones."""
+        side = isqrt(self._buckets(self.log(table).current()))
+        if "student_id" in keys.columns:
+            buckets = [r[0] for r in keys.select(self.bucket(table)).distinct().collect()]
+        else:
+            rows = keys.select(F.pmod(F.xxhash64("test_id"), side)).distinct().collect()
+            buckets = [r[0] * side + column for r in rows for column in range(side)]
+        rows = self.read(table, with_bucket=True).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+        return rows.join(keys, null_safe_condition(rows, keys, keys.columns), "left_semi")
 
     def exists(self, table: str) -> bool:
         """Whether the table was ever written (an empty table counts)."""
@@ -162,12 +185,13 @@ class FactStore:
             out = out.withColumn(BUCKET, self.bucket(table))
         return out
 
-    def append(self, table: str, df: DataFrame, load: str = "") -> None:
+    def append(self, table: str, df: DataFrame, load: str = "", marks: dict[str, int] | None = None) -> None:
         """Append rows as they are (an hourly load adds one partial row per key).
 
         Rows that an earlier append with the same ``load`` name added go in the
         same step, so a load can be repeated. Rows that were rewritten since, by
-        :meth:`compact` or :meth:`replace`, no longer carry the name.
+        :meth:`compact` or :meth:`replace`, no longer carry the name. ``marks``
+        are kept with the table and say how far a source was read.
         """
         name = f"{load}_" if load else ""
         added = self._written(table, self._conformed(df, table), name)
@@ -175,7 +199,7 @@ class FactStore:
             before = self.log(table).current()
             kept = [f for f in (before.folders if before else ()) if not (name and f.startswith(f"version=v{name}"))]
             try:
-                return self.log(table).commit(before, kept + added, self._buckets(before))
+                return self.log(table).commit(before, kept + added, self._buckets(before), marks)
             except ChangedMeanwhile:  # appended rows fit any version
                 continue
 
@@ -187,19 +211,20 @@ class FactStore:
         folders of the current table are scanned and rewritten. A bucket
         depends on the key alone, so a key never leaves its bucket.
         """
-        keys = keys or FACT_KEYS.get(table) or (
-            FACT_KEYS["test_summary_fact"] if table == "test_summary_stream" else FACT_KEYS["question_interaction_fact"]
-        )
+        keys = keys or FACT_KEYS[table]
         before = self.log(table).current()
         new = self._conformed(updates, table)
         if before is None:
             return self._switch(table, before, new)
         checkpoint_root(self.spark)
         new = new.checkpoint(eager=True)
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        if not touched:
+        touched = None
+        current = self._rows(table, before, with_bucket=self._bucketed(table))
+        if self._bucketed(table):
+            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+            current = current.where(F.col(BUCKET).isin(touched))
+        if touched == [] or new.isEmpty():
             return
-        current = self._rows(table, before, with_bucket=True).where(F.col(BUCKET).isin(touched))
         kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
         self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -26,6 +26,7 @@ class Version:
     number: int
     folders: tuple[str, ...]  # relative to the table's folder
     buckets: int  # key buckets that the table is split into
+    marks: dict[str, int] = field(default_factory=dict)  # how far sources were read
 
 
 class VersionLog:
@@ -59,15 +60,17 @@ class VersionLog:
             content = json.loads(self.text.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return Version(number, tuple(content["folders"]), content["buckets"])
+        return Version(number, tuple(content["folders"]), content["buckets"], content.get("marks", {}))
 
-    def commit(self, before: Version | None, folders: list[str], buckets: int) -> None:
+    def commit(self, before: Version | None, folders: list[str], buckets: int, marks: dict[str, int] | None = None) -> None:
         """Makes ``folders`` the table's content, if ``before`` still is the
-        latest version; raises :class:`ChangedMeanwhile` otherwise."""
+        latest version; raises :class:`ChangedMeanwhile` otherwise. ``marks`` are
+        added to those that the table has."""
         number = before.number + 1 if before else 1
         written = self._at(f"{LOG}/.{uuid.uuid4().hex}")
         stream = self.files.create(written, False)
-        stream.write(bytearray(json.dumps({"folders": folders, "buckets": buckets}).encode()))
+        content = {"folders": folders, "buckets": buckets, "marks": (before.marks if before else {}) | (marks or {})}
+        stream.write(bytearray(json.dumps(content).encode()))
         stream.close()
         context = self.hadoop.FileContext.getFileContext(self.files.getUri(), self.conf)
         try:

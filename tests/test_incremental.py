@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from examlens import jobs
 from examlens.operators import time_window
 from examlens.plans import facts, incremental
+from examlens.plans.history import AnswerHistory
 from examlens.sources import Tables
 from examlens.sources.store import FactStore
 from tests.edge_rows import t, write_edge_tables
@@ -50,6 +51,21 @@ def test_hourly_refreshes_equal_a_full_rebuild(env):
         snapshot, list(snapshot.columns))
 
 
+def test_refreshes_read_only_the_history_of_changed_keys(env, spark):
+    tb, store = env
+    history = AnswerHistory(store, tb.answers)
+    changed = tb.answers.where("answer_id = 10").select(*facts.INTERACTION_KEY)
+    plan = history(changed)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_bucket" in plan or "PartitionFilters: [key_bucket" in plan
+    assert {r["answer_id"] for r in history(changed).collect()} == {10}
+    assert {r["answer_id"] for r in history(changed.select("test_id")).collect()} == {10, 11}
+    # Later answers are added, and those that are there already aren't read again.
+    late = spark.createDataFrame([(99, 1, 2, 21, 105, "A", t("11:20:00"))], tb.answers.schema)
+    again = AnswerHistory(store, late.unionByName(tb.answers))
+    assert {r["answer_id"] for r in again(changed).collect()} == {10, 99}
+    assert store.read("answers_history").count() == tb.answers.distinct().count() + 1
+
+
 def test_windowed_load_appends_partial_rows_and_logs(env):
     tb, store = env
     incremental.load_interaction_fact_window(store, tb, t("10:00:00"), t("11:00:00"))

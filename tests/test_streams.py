@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pytest
 
 from examlens import jobs
-from examlens.plans import facts
+from examlens.plans import dashboard, facts
 from examlens.sources.store import FactStore
 from examlens.streaming import facts as stream_facts
-from examlens.streaming import volume
+from examlens.streaming import overview, volume
 from tests.edge_rows import edge_tables, t
 from tests.oracle import assert_same, duckdb_frame, oracle_sql, rows
 
@@ -40,23 +41,61 @@ def test_interaction_stream_resumes_and_dedups(spark, scratch):
     assert rows(again.toPandas(), list(before.columns)) == rows(before, list(before.columns))
 
 
-def test_interaction_merge_updates_touched_keys(spark, scratch):
+def test_answers_wait_for_their_question_and_session(spark, scratch):
     tb = edge_tables(spark)
+    src = f"{scratch}/src"
+    _write_batch(tb["answers"], f"{src}/answers_1")
+    _write_batch(tb["submissions"], f"{src}/subs_1")
+    want = {
+        "interactions": facts.question_interaction_fact(tb["answers"], tb["questions"]),
+        "summaries": facts.test_summary_fact(tb["answers"], tb["questions"], tb["sessions"], tb["submissions"]),
+    }
+    # Nothing is known at first, then one question and some sessions, then all.
+    for known in ("question_id < 0", "question_id = 12", "true"):
+        questions = tb["questions"].where(known)
+        sessions = tb["sessions"].where("true" if known == "true" else "session_id > 102")
+        store = FactStore(spark, f"{scratch}/interactions", buckets=4)
+        interactions = stream_facts.stream_interaction_fact(spark, f"{src}/answers_*", questions, store, f"{scratch}/c1")
+        assert _same(interactions, facts.question_interaction_fact(tb["answers"], questions))
+        store = FactStore(spark, f"{scratch}/summaries", buckets=4)
+        summaries = stream_facts.stream_summary_fact(
+            spark, f"{src}/answers_*", f"{src}/subs_*", questions, sessions, store, f"{scratch}/c2"
+        )
+    assert _same(interactions, want["interactions"]) and _same(summaries, want["summaries"])
+    assert store.read("waiting_summaries").count() == 0
+
+
+def test_a_new_checkpoint_on_an_old_store_changes_nothing(spark, scratch):
+    tb = edge_tables(spark)
+    _write_batch(tb["answers"], f"{scratch}/src/answers_1")
     store = FactStore(spark, f"{scratch}/store", buckets=4)
-    partials = stream_facts._batch_partials(tb["answers"].distinct(), tb["questions"])
-    empty = store.read("question_interaction_stream")
-    first = stream_facts.merge_interactions(empty, partials, tb["questions"], 0)
-    store.replace("question_interaction_stream", first)
-    want = facts.question_interaction_fact(tb["answers"], tb["questions"])
-    assert _same(store.read("question_interaction_stream").drop("last_answer_id", "batch_id"), want)
-    # Merging one more attempt moves the final answer of its key only.
-    extra = spark.createDataFrame([(50, 2, 1, 12, 103, "C", t("10:42:00"))], tb["answers"].schema)
-    current = store.read("question_interaction_stream")
-    store.replace("question_interaction_stream",
-                  stream_facts.merge_interactions(current, stream_facts._batch_partials(extra, tb["questions"]),
-                                                  tb["questions"], 1))
-    row = store.read("question_interaction_stream").where("student_id = 2 AND question_id = 12").first()
-    assert (row["answer_count"], row["final_answer_option"], row["is_correct"], row["batch_id"]) == (2, "C", False, 1)
+    for checkpoint in ("first", "second"):
+        got = stream_facts.stream_interaction_fact(
+            spark, f"{scratch}/src/answers_*", tb["questions"], store, f"{scratch}/{checkpoint}"
+        )
+        assert _same(got, facts.question_interaction_fact(tb["answers"], tb["questions"]))
+
+
+@pytest.mark.parametrize("order", [
+    ("answers", "submissions", "sessions", "questions", "tests"),
+    ("questions", "tests", "answers", "sessions", "submissions"),
+])
+def test_overview_does_not_depend_on_the_order_of_arrival(spark, scratch, order):
+    tb = edge_tables(spark)
+    store = FactStore(spark, f"{scratch}/store", buckets=4)
+
+    def run():
+        return overview.stream_test_overview(spark, f"{scratch}/landed", store, f"{scratch}/checkpoint", 1)
+
+    for n, table in enumerate(order):
+        _write_batch(tb[table], f"{scratch}/landed/table={table}/0")
+        if n == 2:
+            run()
+    f2 = facts.test_summary_fact(tb["answers"], tb["questions"], tb["sessions"], tb["submissions"])
+    f3 = facts.test_funnel_fact(tb["tests"], tb["questions"], tb["sessions"], tb["answers"], tb["submissions"])
+    want = dashboard.test_overview(tb["tests"], f2, f3, facts.submission_funnel(tb["submissions"], tb["sessions"]))
+    assert _same(run(), want)
+    assert _same(run(), want)
 
 
 def test_summary_stream_matches_batch(spark, scratch):
