@@ -27,6 +27,7 @@ from examlens.plans import (
     risk,
     runs,
     sessions,
+    tiles,
 )
 from examlens.plans.sessions import DEFAULT_AS_OF
 from examlens.session import scratch_folder
@@ -389,6 +390,17 @@ def completion_risk_model(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return risk.completion_risk_model(t.sessions, t.answers, t.questions, t.submissions, as_of)
 
 
+def peak_concurrent_sessions(spark, tables_dir):
+    """Per hour, the most sessions open at the same moment."""
+    return sessions.peak_concurrent_sessions(_t(spark, tables_dir).sessions)
+
+
+def dashboard_tile_cube(spark, tables_dir, date_from=SESSION_DATES[0], date_to=SESSION_DATES[1], store_root=None):
+    """Store the cube behind the headline tiles, and answer them for a date range from it."""
+    t = _t(spark, tables_dir)
+    return tiles.stored_tiles(_store(spark, "tile_cube", store_root), _f2(t), t.tests, date_from, date_to)
+
+
 # Audits --------------------------------------------------------------------
 
 def primary_key_violations(spark, tables_dir):

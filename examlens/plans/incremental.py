@@ -375,3 +375,34 @@ def fact_backfill_by_hour(store: FactStore, tables, start, end, recorder: RunRec
     recorded_run(recorder, "interaction_hourly", "backfill", start, end,
                  lambda: store.replace_range("question_interaction_fact_hourly", rows, "window_start", start, end))
     return rows
+
+
+def compact_appended_interactions(store: FactStore) -> DataFrame:
+    """Turn a stored interaction fact that hourly loads have appended to into one
+    row per key, and return it.
+
+    Rows of a key that begin in the same clock hour are loads of the same
+    attempts, of which the one with the most is complete. Rows from different
+    hours cover different attempts. No answers are read, and the new fact
+    replaces the old one in one step.
+    """
+    fact = "question_interaction_fact"
+    columns = [c for c in store.schema(fact).names if c not in facts.INTERACTION_KEY]
+    loads = store.read(fact).groupBy(*facts.INTERACTION_KEY, floor_hour("first_answer_time").alias("_hour"))
+    hours = loads.agg(F.max_by(F.struct(*columns), "answer_count").alias("_row")).select(*facts.INTERACTION_KEY, "_hour", "_row.*")
+    whole = hours.groupBy(*facts.INTERACTION_KEY).agg(
+        F.min("first_answer_time").alias("first_answer_time"),
+        F.max("last_answer_time").alias("last_answer_time"),
+        F.sum("answer_count").alias("answer_count"),
+        F.max_by(F.struct("final_answer_option", "is_correct"), "_hour").alias("_final"),
+    )
+    store.overwrite(fact, whole.select(
+        *facts.INTERACTION_KEY,
+        "first_answer_time",
+        "last_answer_time",
+        "answer_count",
+        "_final.*",
+        (F.col("answer_count") > 1).alias("revisited"),
+        elapsed_seconds("first_answer_time", "last_answer_time").alias("time_spent"),
+    ))
+    return store.read(fact)

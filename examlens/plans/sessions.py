@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlens.functions import micros_between, ntz
+from examlens.functions import epoch, floor_hour, micros_between, ntz
 from examlens.operators import distinct_rows, top_k
 from examlens.plans.facts import mean_seconds, submission_funnel
 
@@ -208,3 +208,35 @@ def peak_submission_hour(submissions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("submissions"))
     )
     return top_k(per_hour, [F.desc("submissions"), F.asc("submit_hour")], 1).drop("rank_no")
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per clock hour in which a session starts: how many do, the most sessions
+    open at one moment, and the first moment at which that many are.
+
+    A session is open from its start to its expiry, both included, whatever its
+    stored status; one without a valid span is left out. Openings and closings
+    are first summed per moment and minute. Only the minutes' sums, whose number
+    depends on the length of the history and not on its sessions, are added up in
+    one sequence; within a minute the moments are added up apart from the others.
+    """
+    valid = sessions.where("start_time <= expiry_time").select("start_time", "expiry_time")
+    hours = valid.groupBy(floor_hour("start_time").alias("hour_start")).agg(F.count("*").alias("sessions_started"))
+    closed = F.timestamp_add("MICROSECOND", F.lit(1), F.col("expiry_time"))
+    steps = (
+        valid.select(F.col("start_time").alias("moment"), F.lit(1).alias("step"))
+        .unionByName(valid.select(closed.alias("moment"), F.lit(-1).alias("step")))
+        .unionByName(hours.select(F.col("hour_start").alias("moment"), F.lit(0).alias("step")))
+    )
+    moments = steps.groupBy("moment").agg(F.sum("step").alias("step")).withColumn("minute", F.date_trunc("minute", "moment"))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("minute").agg(F.sum("step").alias("net"))
+    minutes = minutes.select("minute", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("minute").orderBy("moment")
+    opened = moments.withColumn("open", F.sum("step").over(within)).join(minutes, "minute")
+    opened = opened.select("moment", (F.col("open") + F.col("before")).alias("open"))
+    order = F.struct("open", -micros_between(epoch(), "moment"))
+    peaks = opened.groupBy(floor_hour("moment").alias("hour_start")).agg(
+        F.max("open").alias("peak_sessions"), F.max_by("moment", order).alias("peak_time")
+    )
+    return hours.join(peaks, "hour_start").select("hour_start", "sessions_started", "peak_sessions", "peak_time")

@@ -99,6 +99,22 @@ TEST_OVERVIEW = _schema(
     "completion_rate DOUBLE, avg_total_time_spent DOUBLE, avg_score DOUBLE"
 )
 
+# Sums over interaction rows, from which dashboard datasets are computed. They
+# can be kept current by adding new rows and taking replaced ones back.
+_SUMS = "rows BIGINT, correct BIGINT, revisited BIGINT, micros BIGINT, timed BIGINT"
+QUESTION_TOTALS = _schema(f"question_id BIGINT, {_SUMS}")
+SESSION_TOTALS = _schema(f"student_id BIGINT, test_id BIGINT, {_SUMS}")
+DAY_TOTALS = _schema(f"answer_date DATE, {_SUMS}")
+
+# Attempts by start date, title, outcome and block of student ids, with a bitmap
+# of the students in each.
+TILE_CUBE = T.StructType(
+    _schema(
+        "start_date DATE, title STRING, outcome STRING, id_block BIGINT, attempts BIGINT, scored BIGINT, "
+        "score_sum DOUBLE, timed BIGINT, micros BIGINT"
+    ).fields + [T.StructField("students", T.BinaryType(), True)]
+)
+
 # How far each student came in each test, as the funnel stream maintains it.
 STREAMED_FUNNEL_STUDENTS = _schema(
     "student_id BIGINT, test_id BIGINT, started BOOLEAN, completed BOOLEAN, dropped BOOLEAN, "
@@ -116,6 +132,9 @@ FACT_KEYS: dict[str, list[str]] = {
     "test_summary_fact": ["student_id", "test_id"],
     "test_funnel_fact": ["test_id"],
     "test_overview": ["test_id"],
+    "question_totals": ["question_id"],
+    "session_totals": ["student_id", "test_id"],
+    "day_totals": ["answer_date"],
 }
 
 RUN_METADATA = _schema("pipeline_name STRING, last_run_time TIMESTAMP_NTZ, status STRING")

@@ -11,15 +11,19 @@ students, which can also be searched by test alone.
 Every change writes new folders and then switches the table to them in one
 step (see :mod:`examlens.sources.versions`). A job that dies halfway changes
 nothing, and readers never see a part of a change. Folders that a change has
-replaced stay on disk for those who still read them; :meth:`FactStore.replaced`
-lists them for a clean-up job.
+replaced stay on disk for those who still read them.
+:meth:`FactStore.remove_unused` deletes those that the same job wrote, and
+:meth:`FactStore.replaced` lists all others for whoever looks after the storage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +34,20 @@ from examlens.functions import ntz
 from examlens.operators.relational import null_safe_condition
 from examlens.schemas import (
     BASE_TABLES,
+    DAY_TOTALS,
     FACT_KEYS,
     FACT_TABLES,
     HOURLY_INTERACTION_FACT,
+    QUESTION_TOTALS,
     RUN_METADATA,
+    SESSION_TOTALS,
     STREAMED_FUNNEL_STUDENTS,
     TEST_OVERVIEW,
+    TILE_CUBE,
     WAITING_ANSWERS,
 )
 from examlens.session import checkpoint_root
-from examlens.sources.versions import ChangedMeanwhile, Version, VersionLog
+from examlens.sources.versions import LOG, ChangedMeanwhile, Version, VersionLog
 
 BUCKET = "key_bucket"
 
@@ -48,6 +56,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "question_interaction_fact_hourly": HOURLY_INTERACTION_FACT,
     "test_funnel_stream": STREAMED_FUNNEL_STUDENTS,
     "test_overview": TEST_OVERVIEW,
+    "question_totals": QUESTION_TOTALS,
+    "session_totals": SESSION_TOTALS,
+    "day_totals": DAY_TOTALS,
+    "tile_cube": TILE_CUBE,
     "waiting_interactions": WAITING_ANSWERS,
     "waiting_summaries": WAITING_ANSWERS,
     **{f"{table}_history": BASE_TABLES[table] for table in ("tests", "questions", "sessions", "answers", "submissions")},
@@ -55,6 +67,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_metadata": RUN_METADATA,
 }
 
+# Tables whose bucket is a hash of their whole key.
+KEYED = {"question_totals", "session_totals", "day_totals"}
 # Histories filed by test and student.
 GRIDS = {"sessions_history", "answers_history", "submissions_history"}
 
@@ -78,6 +92,8 @@ class FactStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        # Folders that this object wrote, by table, and the thread that still writes them.
+        self._own: dict[tuple[str, str], int | None] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -99,13 +115,15 @@ class FactStore:
         if table in GRIDS:
             side = isqrt(buckets)
             return (F.pmod(F.xxhash64("test_id"), side) * side + F.pmod(F.xxhash64("student_id"), side)).cast("int")
+        if table in KEYED:
+            return F.pmod(F.xxhash64(*FACT_KEYS[table]), F.lit(buckets)).cast("int")
         # The student splits an exam that many take.
         pair = {"test_id", "student_id"} <= set(self.schema(table).names)
         key = F.xxhash64("test_id", "student_id") if pair else F.xxhash64("test_id")
         return F.pmod(key, F.lit(buckets)).cast("int")
 
     def _bucketed(self, table: str) -> bool:
-        return table in FACT_TABLES or table in GRIDS or table in ("question_interaction_fact_hourly", "test_funnel_stream")
+        return table in FACT_TABLES or table in GRIDS | KEYED or table in ("question_interaction_fact_hourly", "test_funnel_stream")
 
     def rows_of(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows of a history whose test, or test and student, is in ``keys``
@@ -152,6 +170,7 @@ class FactStore:
     def _written(self, table: str, df: DataFrame, load: str = "") -> list[str]:
         """Writes ``df`` to new folders, which aren't part of the table yet."""
         folder = f"version=v{load}{uuid.uuid4().hex}"
+        self._own[table, folder] = threading.get_ident()
         if not self._bucketed(table):
             df.write.parquet(f"{self.path(table)}/{folder}")
             return [folder]
@@ -160,13 +179,67 @@ class FactStore:
         df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path(table)}/{folder}")
         return [f"{folder}/{name}" for name in self.log(table).folders(folder) if name.startswith(BUCKET)]
 
-    def _switch(self, table: str, before: Version | None, df: DataFrame, buckets: list[int | None] | None = None) -> None:
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        """What this thread writes in the block is finished, or broken off, when it ends."""
+        try:
+            yield
+        finally:
+            for key in [key for key, thread in self._own.items() if thread == threading.get_ident()]:
+                self._own[key] = None
+
+    def _switch(
+        self, table: str, before: Version | None, df: DataFrame, buckets: list[int | None] | None = None,
+        marks: dict[str, int] | None = None,
+    ) -> None:
         """Puts ``df`` in the place of the given buckets, or of all rows."""
         kept = []
         if before and buckets is not None:
             gone = tuple(f"/{BUCKET}={'__HIVE_DEFAULT_PARTITION__' if b is None else b}" for b in buckets)
             kept = [folder for folder in before.folders if not folder.endswith(gone)]
-        self.log(table).commit(before, kept + self._written(table, df), self._buckets(before))
+        with self._writing():
+            self.log(table).commit(before, kept + self._written(table, df), self._buckets(before), marks)
+
+    @contextmanager
+    def reading(self, table: str, number: int | None = None) -> Iterator[DataFrame]:
+        """The rows of a version, by default the current one, that no clean-up
+        touches until the block ends."""
+        log = self.log(table)
+        with log.reading(log.numbers()[-1] if number is None else number) as version:
+            yield self._rows(table, version)
+
+    def changes(self, table: str, since: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that went since version ``since``, and those of
+        the folders that came. Rows that were only copied are in both."""
+        log = self.log(table)
+        old, new = log.version(since), log.current()
+        return tuple(
+            self._rows(table, replace(a, folders=tuple(sorted(set(a.folders) - set(b.folders))))) for a, b in ((old, new), (new, old))
+        )
+
+    def remove_unused(self, table: str) -> list[int]:
+        """Deletes the versions of a table that are neither the newest nor being
+        read, and what broken writes left; returns the numbers of the versions
+        that went.
+
+        Only data that this store object wrote is deleted, and none that a
+        remaining version shares or that is still being written.
+        """
+        log = self.log(table)
+        read, newest = log.read_now(), log.current()
+        own = {folder for (name, folder), thread in self._own.items() if name == table and thread is None}
+        gone = [n for n in log.numbers() if n not in read and newest and n != newest.number
+                and all(folder.split("/")[0] in own for folder in log.version(n).folders)]
+        log.remove([f"{LOG}/{n}" for n in gone])  # nobody starts to read them from here on
+        used = {folder for folders in log.read_now().values() for folder in folders}
+        used |= {folder for n in log.numbers() for folder in log.version(n).folders}
+        for folder in own:
+            inner = [f"{folder}/{name}" for name in log.folders(folder)] if self._bucketed(table) else []
+            kept = [name for name in [folder, *inner] if name in used]
+            log.remove([name for name in inner if name not in used] if kept else [folder])
+            if not kept:
+                del self._own[table, folder]
+        return gone
 
     def replaced(self, table: str) -> list[str]:
         """Paths under the table that are no part of it any more, or not yet:
@@ -194,16 +267,19 @@ class FactStore:
         are kept with the table and say how far a source was read.
         """
         name = f"{load}_" if load else ""
-        added = self._written(table, self._conformed(df, table), name)
-        while True:
-            before = self.log(table).current()
-            kept = [f for f in (before.folders if before else ()) if not (name and f.startswith(f"version=v{name}"))]
-            try:
-                return self.log(table).commit(before, kept + added, self._buckets(before), marks)
-            except ChangedMeanwhile:  # appended rows fit any version
-                continue
-
-    def replace(self, table: str, updates: DataFrame, keys: list[str] | None = None) -> None:
+        with self._writing():
+            added = self._written(table, self._conformed(df, table), name)
+            while True:
+                before = self.log(table).current()
+                kept = [f for f in (before.folders if before else ()) if not (name and f.startswith(f"version=v{name}"))]
+                try:
+                    return self.log(table).commit(before, kept + added, self._buckets(before), marks)
+                except ChangedMeanwhile:  # appended rows fit any version
+                    continue
+
+    def replace(
+        self, table: str, updates: DataFrame, keys: list[str] | None = None, marks: dict[str, int] | None = None
+    ) -> None:
         """Replace the rows whose key appears in ``updates`` and insert the rest.
 
         Keys compare null-safely. The updates are materialised once, their
@@ -215,7 +291,7 @@ class FactStore:
         before = self.log(table).current()
         new = self._conformed(updates, table)
         if before is None:
-            return self._switch(table, before, new)
+            return self._switch(table, before, new, marks=marks)
         checkpoint_root(self.spark)
         new = new.checkpoint(eager=True)
         touched = None
@@ -224,9 +300,11 @@ class FactStore:
             touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
             current = current.where(F.col(BUCKET).isin(touched))
         if touched == [] or new.isEmpty():
+            if marks:
+                self.log(table).commit(before, list(before.folders), before.buckets, marks)
             return
         kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
-        self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched)
+        self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched, marks)
 
     def replace_range(self, table: str, updates: DataFrame, column: str, start, end) -> None:
         """Replace every row with ``start <= column < end`` by ``updates``.
@@ -254,9 +332,9 @@ class FactStore:
             current = current.where(F.col(BUCKET).isin(buckets))
         self._switch(table, before, current, buckets)
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
+    def overwrite(self, table: str, df: DataFrame, marks: dict[str, int] | None = None) -> None:
         """Write ``df`` as the table's whole content (for a first load)."""
-        self._switch(table, self.log(table).current(), self._conformed(df, table))
+        self._switch(table, self.log(table).current(), self._conformed(df, table), marks=marks)
 
     def upsert_metadata(self, updates: DataFrame) -> None:
         """Keyed upsert of the one-row-per-pipeline metadata table."""
@@ -272,8 +350,9 @@ class FactStore:
         while True:
             before = self.log("run_log").current()
             rows = self._conformed(next_rows(self._rows("run_log", before)), "run_log")
-            folders = [*(before.folders if before else ()), *self._written("run_log", rows)]
-            try:
-                return self.log("run_log").commit(before, folders, self._buckets(before))
-            except ChangedMeanwhile:
-                continue
+            with self._writing():
+                folders = [*(before.folders if before else ()), *self._written("run_log", rows)]
+                try:
+                    return self.log("run_log").commit(before, folders, self._buckets(before))
+                except ChangedMeanwhile:
+                    continue
