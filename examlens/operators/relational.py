@@ -40,7 +40,8 @@ def mark_unique(df: DataFrame, key: str) -> DataFrame:
 
     The mark travels with the column through filters and projections and is
     stored in Parquet files written from the frame, so a de-duplicated copy
-    is not de-duplicated again by every job that reads it.
+    is not de-duplicated again by every job that reads it. It counts only while
+    the rows come from one source: a union or join can repeat them.
     """
     return df.withColumn(key, F.col(key).alias(key, metadata={UNIQUE: True}))
 
@@ -54,7 +55,7 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     skewed by a hot student, test or question. A key marked unique (see
     :func:`mark_unique`) needs no shuffle at all.
     """
-    if df.schema[key].metadata.get(UNIQUE):
+    if df.schema[key].metadata.get(UNIQUE) and df._jdf.queryExecution().analyzed().collectLeaves().length() == 1:
         return df
     return df.distinct()
 

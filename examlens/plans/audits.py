@@ -56,16 +56,16 @@ def primary_key_violations(tables) -> DataFrame:
 def duplicate_emails(students: DataFrame, teachers: DataFrame) -> DataFrame:
     """Non-null emails held by more than one student (or teacher), compared exactly.
 
-    The id list is built by a partial aggregate and sorted once per shared
-    email; it is the reported evidence, one entry per holder.
+    Emails are counted first, and only the holders of repeated ones are listed.
     """
 
     def audit(df: DataFrame, table: str, id_col: str) -> DataFrame:
+        named = df.where(F.col("email").isNotNull()).select("email", id_col)
+        repeated = named.groupBy("email").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
         return (
-            df.where(F.col("email").isNotNull())
-            .groupBy("email")
-            .agg(F.count(F.lit(1)).alias("row_count"), F.collect_list(id_col).alias("ids"))
-            .where(F.col("row_count") > 1)
+            named.join(repeated, "email")
+            .groupBy("email", "row_count")
+            .agg(F.collect_list(id_col).alias("ids"))
             .select(
                 F.lit(table).alias("table_name"),
                 "email",

@@ -105,12 +105,17 @@ def completion_risk_model(
     threshold: float = 0.5,
     holdout_share: float = 0.2,
 ) -> DataFrame:
-    """Risk of ending without completion for every sitting, flagging active ones.
+    """Risk of ending without completion for every sitting begun by ``as_of``,
+    flagging those still active then.
 
     Columns: the session keys, ``state`` at ``as_of``, ``split`` (``train``,
     ``holdout`` or ``score``), the label where known, ``risk`` and
     ``flagged`` (active and at or above ``threshold``).
     """
+    # Nothing that happened later is known at ``as_of``.
+    sessions = sessions.where(F.col("start_time") <= ntz(as_of))
+    answers = answers.where(F.col("timestamp") <= ntz(as_of))
+    submissions = submissions.where(F.col("submit_time") <= ntz(as_of))
     feats = sitting_features(sessions, answers, questions, early_minutes)
     labelled = feats.join(completion_labels(submissions), ["student_id", "test_id"], "left").withColumn(
         "_label", F.coalesce(F.col("_label"), F.lit(1.0))

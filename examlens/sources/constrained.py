@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +11,39 @@ from pyspark.sql import functions as F
 from examlens.operators import distinct_rows
 from examlens.plans.audits import FOREIGN_KEYS
 from examlens.schemas import BASE_TABLES, PRIMARY_KEYS
+from examlens.sources.versions import VersionLog
 
 # Parents come before the tables that refer to them.
 LOAD_ORDER = ["teachers", "students", "tests", "questions", "sessions", "answers", "submissions"]
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
+# What JSON text consists of: strings without control characters, numbers,
+# three names, and marks with white space around them.
+JSON_PARTS = (
+    r'''"[^"\\\x00-\x1f]*+(?:\\[^\x00-\x1f][^"\\\x00-\x1f]*+)*+"'''
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null|[\[\]{}:, \t\n\r]++"
+)
+
 
 def is_json(text: str) -> F.Column:
     """Whether the column holds exactly one JSON value.
 
     Spark's functions ignore what follows a value, so the text is tried as the
     only element of a list and as the first member of an object. Text that goes
-    on after its value can complete one of the two, but not both.
+    on after its value can complete one of the two, but not both. They also read
+    more than JSON allows, such as single quotes, so all parts are checked too.
     """
+    parts_only = F.regexp_replace(text, JSON_PARTS, "") == ""
     in_list = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1
     members = F.json_object_keys(F.concat(F.lit('{"value":'), F.col(text), F.lit(',"end":0}')))
-    return F.coalesce(in_list & (members == F.array(F.lit("value"), F.lit("end"))), F.lit(False))
+    return F.coalesce(parts_only & in_list & (members == F.array(F.lit("value"), F.lit("end"))), F.lit(False))
 
 
 def _stored(spark: SparkSession, target: str, table: str) -> DataFrame:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BASE_TABLES[table].fields)
     faults = "faults array<struct<column_name: string, reason: string>>"
-    return spark.read.schema(f"{columns}, {faults}, outcome string").parquet(f"{target}/{table}")
+    (folder,) = VersionLog(spark, f"{target}/{table}").current().folders
+    return spark.read.schema(f"{columns}, {faults}, outcome string").parquet(f"{target}/{table}/{folder}")
 
 
 def accepted_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -82,12 +94,15 @@ def load_with_constraints(spark: SparkSession, tables, target: str) -> DataFrame
     A row is rejected for an email that a row with a lower id has, for options
     that aren't JSON, and for a reference to a missing or rejected parent. Each
     table is written once, split into accepted and quarantined rows (see
-    :func:`accepted_rows` and :func:`quarantined_rows`).
+    :func:`accepted_rows` and :func:`quarantined_rows`). A further load, also one
+    after a failure, replaces each table once its new rows are complete.
     """
     for table in LOAD_ORDER:
         outcome = F.when(F.size("faults") == 0, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
         judged = _judged(tables, table, target).withColumn("outcome", outcome)
-        judged.write.partitionBy("outcome").parquet(f"{target}/{table}")
+        log, folder = VersionLog(spark, f"{target}/{table}"), f"version=v{uuid.uuid4().hex}"
+        judged.write.partitionBy("outcome").parquet(f"{target}/{table}/{folder}")
+        log.commit(log.current(), [folder], 1)
     rejected = [
         quarantined_rows(spark, target, table).select(
             F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("key_value"), F.inline("faults")

@@ -14,7 +14,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -23,6 +22,12 @@ CSV_OPTIONS = {
 NULL_MARKER = "\u0000"
 
 
+# Tables with names or texts that people write, which may hold line breaks. Their
+# files can't be split, so each is read by one task; the large tables are cut into
+# blocks.
+MULTILINE = {"teachers", "students", "tests", "questions"}
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write a table as a CSV extract (one folder of part files)."""
     (
@@ -40,10 +45,13 @@ def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     columns (``enforceSchema`` off), and a value that does not parse as its
     declared type fails the load (``FAILFAST``) instead of becoming null.
     Quoted empty strings stay empty strings; empty unquoted fields are null.
+    Only tables of :data:`MULTILINE` may hold line breaks; elsewhere one fails
+    the load.
     """
     return (
         spark.read.schema(BASE_TABLES[table])
         .options(**CSV_OPTIONS)
+        .option("multiLine", str(table in MULTILINE).lower())
         # An unquoted empty field is parsed as this marker and then read as
         # null, while a quoted empty field stays an empty string.
         .option("nullValue", NULL_MARKER)

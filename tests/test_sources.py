@@ -1,9 +1,12 @@
 """Sources: declared schemas, CSV extracts and a JDBC round trip."""
 
+import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from examlens.operators import distinct_rows, mark_unique
 from examlens.sources import SchemaMismatch, conform
 from examlens.sources.csv import load_csv_extract, read_csv_extract, write_csv_extract
 from examlens.sources.jdbc import jdbc_answer_window_extract
@@ -67,6 +70,30 @@ def test_jdbc_window_extract_in_embedded_database(spark):
     assert ids == [1, 2, 3, 3, 5, 5, 6, 6, 7, 7, 8, 9, 10]
 
 
+def test_a_busy_hour_is_spread_over_slices(spark):
+    # An in-memory embedded database that only this JVM can see.
+    url = f"jdbc:derby:memory:b{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    tb = edge_tables(spark)
+    # Made up for the test: 900 answers in one hour of the day, 100 in all others.
+    times = [t("10:00:00") + dt.timedelta(seconds=4 * n) for n in range(900)] + [t("00:00:00") + dt.timedelta(minutes=14 * n) for n in range(100)]
+    busy = spark.createDataFrame([(n, 1, 1, 11, 101, "A", at) for n, at in enumerate(times)], BASE_TABLES["answers"])
+    for name, df in {**tb, "answers": busy, "submissions": tb["submissions"].where("false")}.items():
+        if name in ("answers", "questions", "sessions", "submissions"):
+            df.write.jdbc(url, name, mode="overwrite", properties=props)
+    got = jdbc_answer_window_extract(spark, url, t("00:00:00"), t("00:00:00") + dt.timedelta(days=1), 4, props)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 500
+
+
+def test_the_mark_of_unique_keys_ends_with_a_union(spark, scratch):
+    rows_ = mark_unique(spark.createDataFrame([(n, "x") for n in range(5)], "answer_id long, v string"), "answer_id")
+    rows_.write.parquet(f"{scratch}/marked")
+    stored = spark.read.parquet(f"{scratch}/marked")
+    assert "Exchange" not in distinct_rows(stored, "answer_id")._jdf.queryExecution().executedPlan().toString()
+    assert distinct_rows(stored.union(stored), "answer_id").count() == 5
+
+
 def test_jdbc_scan_by_column_ranges(spark):
     from examlens.sources.jdbc import jdbc_query_scan
 

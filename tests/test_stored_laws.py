@@ -21,7 +21,8 @@ def same(a, b):
 
 def test_loaded_tables_keep_their_references(spark, sf001, scratch):
     tables = Tables(spark, sf001)
-    assert load_with_constraints(spark, tables, scratch).count() > 0
+    first = load_with_constraints(spark, tables, scratch)
+    assert first.count() > 0 and same(first, load_with_constraints(spark, tables, scratch))
     loaded = {name: accepted_rows(spark, scratch, name) for name in LOAD_ORDER}
     for child, column, parent, key in FOREIGN_KEYS:
         references = loaded[child].where(F.col(column).isNotNull())
@@ -35,6 +36,7 @@ def test_loaded_tables_keep_their_references(spark, sf001, scratch):
 @pytest.mark.parametrize("text, valid", [
     ('{"A": "x"}', True), ("[]", True), ('"text"', True), ("1", True), (' {"A": [1, {}]} ', True),
     ('{"A": "x"', False), ("", False), (" ", False), ("{} {}", False), ("{}, {}", False), ("1] [2", False), ("1], [2", False),
+    ("['A']", False), ("{'a': 'b'}", False), ('"a\tb"', False), ('"a\\tb\\""', True), ("[1.5e3, true, null]", True), ("NaN", False),
     ("{}]", False), ('1, "end": 0}', False), ("text", False),
 ])
 def test_exactly_one_json_value(spark, text, valid):
