@@ -5,14 +5,16 @@ languages that inflect or compound them, that toxic documents use far more
 often. Its whole words form a trie, which is intersected with the Levenshtein
 automaton of one edit. Each other word of a text is walked through the result,
 which finds misspelled terms without comparing the word to each term. Digits
-and marks inside a word may stand for any letter of a term. A term inside quotation marks or after a reporting verb counts as
-quoted, one beside a form of address as aimed at somebody. A logistic model
-over these counts gives the score.
+and marks inside a word may stand for any letter of a term. A term between a pair
+of quotation marks, or after a reporting verb in its sentence, counts as quoted,
+one beside a form of address as aimed at somebody. A logistic model over these
+counts gives the score.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,10 +31,11 @@ LEAST_MISSPELT = 4  # letters of a term that may be misspelled
 SHORT = 4  # many common words are one letter from terms this short, so these count apart
 WINDOW = 8  # tokens on either side of a term
 
+BREAKS = r"[.!?…]+(?=\s)|\n"  # ends of sentences and lines
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»]")
 # Words as they are scored: also with digits and marks before or between their letters.
 MASK = r"[^\s\w\"“”„«»'’]|[\d_]"
-MASKED = re.compile(rf"[\d$@*#]?[^\W\d_]+(?:(?:{MASK}){{1,3}}[^\W\d_]+)*|[\"“”„«»]")
+MASKED = re.compile(rf"[\d$@*#]?[^\W\d_]+(?:(?:{MASK}){{1,3}}[^\W\d_]+)*|[\"“”„«»]|{BREAKS}")
 QUOTES = frozenset('"“”„«»')
 # Verbs and nouns that introduce somebody else's words, in English, German, French and Spanish.
 REPORTING = frozenset(
@@ -157,25 +160,50 @@ class Lexicon:
         return 0.0, ""
 
     def tokens(self, text: str) -> list[str]:
-        """The words and quotation marks of a text in lower case. Words that
-        digits or marks connect are apart, unless they are a masked term."""
+        """The words, quotation marks and ends of sentences and lines of a text in
+        lower case. Words that digits or marks connect are apart, unless they are a
+        masked term."""
         found = []
         for token in MASKED.findall(text.lower()):
+            if token[0] in ".!?…\n":
+                found.append(token)
+                continue
             whole = token.isalpha() or token in QUOTES or len(token) < 2 * self.longest and self.look_up(token)[0]
             found += [token] if whole else TOKEN.findall(token)
         return found
 
+    @staticmethod
+    def places(tokens: list[str]) -> tuple[list[str], list[int], set[int]]:
+        """The tokens without ends of sentences, the sentence of each, and which
+        stand between quotation marks. A mark that isn't closed in its line
+        quotes nothing."""
+        kept, sentences, quoted = [], [], set()
+        sentence, opened = 0, None
+        for token in tokens:
+            if token[0] in ".!?…\n":
+                sentence += 1
+                if token == "\n":
+                    opened = None
+                continue
+            if token in QUOTES:
+                if opened is not None:
+                    quoted.update(range(opened, len(kept)))
+                opened = len(kept) if opened is None else None
+            kept.append(token)
+            sentences.append(sentence)
+        return kept, sentences, quoted
+
     def features(self, text: str | None) -> list[float]:
         """What :data:`FEATURES` names, for one whole text."""
-        tokens = self.tokens(text or "")
+        tokens, sentences, quoted = self.places(self.tokens(text or ""))
         sums, terms = dict.fromkeys(FEATURES, 0.0), set()
         for at, token in enumerate(tokens):
             weight, misspelt = self.look_up(token)
             if not weight or (token, "misspelt_short") in terms:
                 continue
             before, after = tokens[max(0, at - WINDOW) : at], tokens[at + 1 : at + 1 + WINDOW]
-            inside = not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)
-            if inside or not REPORTING.isdisjoint(before):
+            told = tokens[bisect_left(sentences, sentences[at], at - len(before), at) : at]
+            if at in quoted or not REPORTING.isdisjoint(told):
                 if misspelt == "misspelt_short":
                     continue
                 use = "quoted"
@@ -242,13 +270,14 @@ def _fit(rows: np.ndarray, toxic: np.ndarray, weights: np.ndarray, penalty: floa
     return beta
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = ROWS_PER_LABEL, most_terms: int = MOST_TERMS) -> ToxicityModel:
     """Learns the lexicon and the model from labelled documents.
 
     Reads ``doc_id`` and ``toxic`` (0 or 1) of ``labels`` and the texts they
     name. At most ``per_label`` rows of each label are used, those with the
     least hash of their id; their shares among all labelled rows are kept by
-    weighting. With no toxic rows, or no clean ones, every score is the share
+    weighting. The lexicon holds the ``most_terms`` terms whose shares of toxic and
+    of clean documents differ most. With no toxic rows, or no clean ones, every score is the share
     of toxic rows (0.0 without labels).
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -270,7 +299,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = ROWS_PER
             .where(F.col("n_toxic") >= LEAST_DOCUMENTS)
             .where(toxic_rate / (toxic_rate + clean_rate) >= LEAST_TOXIC_SHARE)
             .orderBy(F.desc(toxic_rate - clean_rate), "term")
-            .limit(MOST_TERMS)
+            .limit(most_terms)
             .select("term", F.log(toxic_rate / clean_rate))
         )
         lexicon = Lexicon({term: float(weight) for term, weight in terms.collect()})
