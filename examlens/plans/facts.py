@@ -279,29 +279,38 @@ def test_scorecard(answers, questions, sessions, submissions) -> DataFrame:
     """The per-attempt scorecard: test size, attempted, revisited and correct
     final answers, accuracy, and time from start to submission.
 
-    Built from the summary fact (one row per attempt) and the interaction
-    fact aggregated to the same (student, test) grain, joined null-safely.
+    A (student, test) pair has a row if one of its answers has a session. The
+    answers are graded once: one aggregate reduces them to a row per question
+    and a row per session of each pair, and a second one counts both.
     """
-    summary = test_summary_fact(answers, questions, sessions, submissions)
+    starts = sessions.groupBy("session_id").agg(F.min("start_time").alias("_start"))
+    starts = starts.withColumnRenamed("session_id", "_session")
+    graded = graded_answers(answers, questions)
+    attempts = graded.join(starts, graded["session_id"] == starts["_session"], "left")
+    parts = attempts.groupingSets(
+        [[*SUMMARY_KEY, "question_id"], [*SUMMARY_KEY, "_session"]], *SUMMARY_KEY, "question_id", "_session"
+    ).agg(
+        F.count(F.lit(1)).alias("_attempts"),
+        last_value("submitted_option", "timestamp", "answer_id").alias("_final"),
+        F.max("correct_option").alias("_key"),
+        F.min("_start").alias("_start"),
+    )
+    is_question = F.col("question_id").isNotNull()
     per_pair = (
-        question_interaction_fact(answers, questions)
-        .groupBy(*SUMMARY_KEY)
+        parts.groupBy(*SUMMARY_KEY)
         .agg(
-            F.count(F.lit(1)).alias("questions_attempted"),
-            F.count_if(F.col("revisited")).alias("questions_revisited"),
-            F.count_if(F.col("is_correct")).alias("correct_answers"),
+            F.count("question_id").alias("questions_attempted"),
+            F.count_if(is_question & (F.col("_attempts") > 1)).alias("questions_revisited"),
+            F.count_if(is_question & (F.col("_final") == F.col("_key"))).alias("correct_answers"),
+            F.count("_session").alias("total_sessions"),
+            F.min("_start").alias("test_start_time"),
         )
+        .where("total_sessions > 0")
     )
-    cond = summary["student_id"].eqNullSafe(per_pair["student_id"]) & summary["test_id"].eqNullSafe(
-        per_pair["test_id"]
-    )
-    joined = (
-        summary.join(per_pair, cond, "left")
-        .drop(per_pair["student_id"], per_pair["test_id"])
-        .drop(summary["questions_revisited"])
-        .join(question_counts(questions).withColumnRenamed("questions_created", "_size"), "test_id", "left")
+    joined = per_pair.join(latest_submissions(submissions), SUMMARY_KEY, "left").join(
+        question_counts(questions).withColumnRenamed("questions_created", "_size"), "test_id", "left"
     )
-    attempted = F.coalesce(F.col("questions_attempted"), F.lit(0))
+    attempted = F.col("questions_attempted")
     time_spent = elapsed_seconds("test_start_time", "test_submit_time")
     return joined.select(
         "student_id",
@@ -311,10 +320,10 @@ def test_scorecard(answers, questions, sessions, submissions) -> DataFrame:
         "completion_status",
         "total_sessions",
         F.coalesce(F.col("_size"), F.lit(0)).cast("long").alias("total_questions"),
-        attempted.cast("long").alias("questions_attempted"),
-        F.coalesce(F.col("questions_revisited"), F.lit(0)).cast("long").alias("questions_revisited"),
-        F.coalesce(F.col("correct_answers"), F.lit(0)).cast("long").alias("correct_answers"),
-        safe_percent(F.coalesce(F.col("correct_answers"), F.lit(0)), attempted).alias("accuracy_percent"),
+        "questions_attempted",
+        "questions_revisited",
+        "correct_answers",
+        safe_percent(F.col("correct_answers"), attempted).alias("accuracy_percent"),
         time_spent.alias("time_spent"),
         F.try_divide(time_spent, attempted).alias("avg_time_per_question"),
     )

@@ -41,3 +41,8 @@ def test_interaction_fact_prunes_unused_columns(tb):
     text = plan(builders(tb)["interaction"])
     schema = [line for line in text.splitlines() if "answers.parquet" in line][0]
     assert "session_id" not in schema
+
+
+def test_scorecard_reads_the_answers_once(tb):
+    text = plan(facts.test_scorecard(tb.answers, tb.questions, tb.sessions, tb.submissions))
+    assert text.count("answers.parquet") == 1
