@@ -374,14 +374,14 @@ def approx_score_quartiles(spark, tables_dir):
     return approx.approx_score_quartiles(_f2(_t(spark, tables_dir)))
 
 
-def question_difficulty_calibration(spark, tables_dir, iterations=10):
+def question_difficulty_calibration(spark, tables_dir):
     """Rasch difficulty of each question estimated from final answers."""
-    return calibration.question_difficulty_calibration(_f1(_t(spark, tables_dir)), iterations)
+    return calibration.question_difficulty_calibration(_f1(_t(spark, tables_dir)))
 
 
-def question_difficulty_bands(spark, tables_dir, iterations=10):
+def question_difficulty_bands(spark, tables_dir):
     """Per question insights with the calibrated difficulty and its band."""
-    return calibration.question_difficulty_bands(_f1(_t(spark, tables_dir)), iterations)
+    return calibration.question_difficulty_bands(_f1(_t(spark, tables_dir)))
 
 
 def completion_risk_model(spark, tables_dir, as_of=DEFAULT_AS_OF):

@@ -48,13 +48,38 @@ def test_rasch_calibration_recovers_difficulty_order(spark):
             y = rng.random() < 1 / (1 + math.exp(b - a))
             rows.append((s, 1, q, None, None, 1, "A" if y else "B", y, False, 0.0))
     f1 = spark.createDataFrame(rows, QUESTION_INTERACTION_FACT)
-    got = {r["question_id"]: r["difficulty"] for r in calibration.question_difficulty_calibration(f1, 15).collect()}
+    got = {r["question_id"]: r["difficulty"] for r in calibration.question_difficulty_calibration(f1).collect()}
     pairs = [(difficulty[q], got[q]) for q in difficulty]
     concordant = sum(1 for i, a in enumerate(pairs) for b in pairs[i + 1:] if (a[0] - b[0]) * (a[1] - b[1]) > 0)
     assert concordant / (len(pairs) * (len(pairs) - 1) / 2) > 0.95
     assert abs(sum(got.values()) / len(got)) < 1e-6
 
 
+def test_rasch_fit_solves_each_unconnected_group(spark):
+    # Made-up responses: two groups that share no student or question, one of
+    # them with a question that nobody answered correctly.
+    rng = random.Random(5)
+    rows = [(g * 1000 + s, g * 100 + q, 1.0, float(q > 0 and rng.random() < 0.3 + q / 10))
+            for g, students in ((0, 300), (1, 12)) for s in range(students) for q in range(6)]
+    resp = spark.createDataFrame(rows, "student_id long, question_id long, n double, correct double")
+    ability, difficulty = (dict(df.collect()) for df in calibration.fit_rasch(resp, 1e-6))
+    assert abs(sum(difficulty.values())) < 1e-9
+    # At the solution each pull of the data equals that of the priors, up to the
+    # one shift that brings the difficulties' mean to 0.
+    weights = calibration.ABILITY_PRECISION, calibration.DIFFICULTY_PRECISION
+    total = weights[0] * sum(ability.values()) + weights[1] * sum(difficulty.values())
+    shift = total / (weights[0] * len(ability) + weights[1] * len(difficulty))
+    left = {("a", s): -weights[0] * (a - shift) for s, a in ability.items()}
+    left |= {("b", q): -weights[1] * (b - shift) for q, b in difficulty.items()}
+    for s, q, n, correct in rows:
+        residual = correct - n / (1 + math.exp(difficulty[q] - ability[s]))
+        left["a", s] += residual
+        left["b", q] -= residual
+    assert max(map(abs, left.values())) < 1e-3
+    nothing = calibration.fit_rasch(resp.where("false"))
+    assert [df.count() for df in nothing] == [0, 0]
+
+
 def test_risk_model_beats_chance_on_held_out_sittings(spark, sf001):
     tb = Tables(spark, sf001)
     scored = risk.completion_risk_model(tb.sessions, tb.answers, tb.questions, tb.submissions).cache()
@@ -82,7 +107,7 @@ def test_approx_score_quartiles_within_rank_bound(spark, sf001):
 def test_difficulty_bands_cover_every_question(spark, sf001):
     tb = Tables(spark, sf001)
     f1 = facts.question_interaction_fact(tb.answers, tb.questions)
-    bands = calibration.question_difficulty_bands(f1, 5)
+    bands = calibration.question_difficulty_bands(f1)
     assert bands.count() == f1.select("question_id").distinct().count()
     labelled = {r["difficulty_band"] for r in bands.collect() if r["difficulty"] is not None}
     assert labelled <= {"easy", "medium", "hard"} and len(labelled) >= 2
