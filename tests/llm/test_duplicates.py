@@ -148,6 +148,64 @@ def test_short_lines_do_not_hide_or_shorten_a_repeat(spark):
     assert [c["words"] for doc_id in (2, 4, 6) for c in found[doc_id]] == [60, 30, 36]
 
 
+def plain_lines(rows):
+    """The lines of each row, and the first place of each line: id, start, text."""
+    lines = [(doc_id, text, text.splitlines(keepends=True)) for doc_id, text in rows]
+    places = {}
+    for doc_id, text, found in lines:
+        start = 0
+        for line in found:
+            places.setdefault(line.strip(), []).append((doc_id, start, text))
+            start += len(line)
+    return lines, {line: min(found) for line, found in places.items()}
+
+
+def test_repeats_match_a_plain_search_also_where_texts_share_an_id(spark):
+    rng = random.Random(12)
+    pool = [" ".join(rng.choices([f"word{i}" for i in range(500)], k=rng.randrange(5, 12))) + "\n" for _ in range(60)]
+    rows = []
+    for i in range(60):  # the longer heading keeps lines of one id from starting at one place
+        heading = " ".join(rng.choices("abcdefgh", k=9)) + "z" * (2000 * (i % 2))
+        rows.append((i // 2, f"{i} {heading}\n" + "".join(rng.choices(pool, k=rng.randrange(12)))))
+    table = docs(spark, [*rows, rows[0]])
+    lines, first = plain_lines(rows)
+    for least_words in (1, 25):
+        cuts = repeated_passages(table, least_words)
+        found = {}
+        for r in without_passages(table, cuts).collect():
+            (text,) = {text for doc_id, text in rows if doc_id == r["doc_id"] and spliced(text, r["removed"]) == r["text"]}
+            found[r["doc_id"], text] = [(c["start"], c["end"], c["words"]) for c in r["removed"]]
+        expected = {}
+        for doc_id, text, own in lines:
+            start, runs = 0, []
+            for line in own:
+                end = start + len(line)
+                if first[line.strip()] != (doc_id, start, text):
+                    if runs and runs[-1][1] == start:
+                        runs[-1] = (runs[-1][0], end, runs[-1][2] + len(line.split()))
+                    else:
+                        runs.append((start, end, len(line.split())))
+                start = end
+            if runs := [run for run in runs if run[2] >= least_words]:
+                expected[doc_id, text] = runs
+        assert found == expected
+
+
+def spliced(text, removed):
+    for cut in reversed(removed):
+        text = text[: cut["start"]] + text[cut["end"] :]
+    return text
+
+
+def test_a_cut_leaves_other_texts_of_the_same_id_alone(spark):
+    rng = random.Random(13)
+    passage, other = sentence(rng, 60), sentence(rng, 60)
+    rows = [(1, passage), (2, sentence(rng) + passage), (2, other)]
+    table = docs(spark, rows)
+    (row,) = without_passages(table, repeated_passages(table)).collect()
+    assert (row["doc_id"], row["text"]) == (2, rows[1][1].removesuffix(passage))
+
+
 @pytest.mark.parametrize("stage", [drop_equal_texts, drop_near_duplicates])
 def test_stages_keep_one_row_of_each_text_whatever_the_ids(spark, stage):
     rng = random.Random(8)
