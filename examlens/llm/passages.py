@@ -73,13 +73,17 @@ def _text_units(docs: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, version int, start long, end long, words long, digest binary"
-    texts = docs.where("doc_id is not null").select("doc_id", _version(F.col("text")).alias("version"), "text")
+    named = docs.where("doc_id is not null")
+    # Where no id repeats, there is nothing to tell apart and less to shuffle.
+    repeats = not named.groupBy("doc_id").count().where("count > 1").isEmpty()
+    version = _version(F.col("text")) if repeats else F.lit(None).cast("int")
+    texts = named.select("doc_id", version.alias("version"), "text")
     return texts.mapInArrow(cut, schema)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The passages to take out: ``doc_id``, ``version`` (which of the texts with
-    this id), ``start``, ``end`` (code points of the original text), ``words``
+    this id; null where no id repeats), ``start``, ``end`` (code points of the original text), ``words``
     and ``first_ids``, the earliest documents that hold their sentences.
 
     Repeats of fewer than ``least_words`` words in a row are left out; with 1,
@@ -128,5 +132,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         " int(cut.start - if(i = 0, 0, removed[i - 1].end))))"
     )
     text = F.concat(F.array_join(parts, ""), rest).alias("text")
-    texts = docs.select("doc_id", _version(F.col("text")).alias("version"), "text")
-    return texts.join(cuts, ["doc_id", "version"]).select("doc_id", text, "removed")
+    same_text = F.col("version").isNull() | (F.col("version") == _version(F.col("text")))
+    return docs.select("doc_id", "text").join(cuts, "doc_id").where(same_text).select("doc_id", text, "removed")
