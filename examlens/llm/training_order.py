@@ -10,6 +10,7 @@ at any step with a single seek.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from examlens.llm.tokens import encode
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16_384  # 32 MB
 ROUNDS = 4
+WRITE_PASSES = 2
 RECORD_END = "\n"  # one byte after each record, from the text writer
 
 
@@ -128,14 +130,35 @@ def in_training_order(sequences: DataFrame, key: int = 0, shard: int = SHARD_SEQ
     return numbered.withColumn("shard", F.floor(F.col("slot") / shard)).drop("first")
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside, the files of a job's shuffles are deleted as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def write_shards(ordered: DataFrame, path: str, passes: int = WRITE_PASSES) -> None:
     """Writes the ids to ``path``, one file per shard in the order of the
     slots, through Spark's own committed writer: a task that runs again leaves
-    no part of a file."""
-    last = ordered.agg(F.max("shard")).first()[0]
-    dealt = ordered.select("slot", "shard", "ids").repartitionById(1 + (last or 0), F.col("shard").cast("int"))
-    records = dealt.sortWithinPartitions("slot").select(F.col("ids").cast("string"))
-    records.write.option("lineSep", RECORD_END).text(path)
+    no part of a file.
+
+    Each pass shuffles and writes the next range of shards, so that only a part
+    of all ids lies in shuffle files at any time.
+    """
+    shards = 1 + (ordered.agg(F.max("shard")).first()[0] or 0)
+    step = -(-shards // passes)
+    with _shuffles_freed(ordered.sparkSession):
+        for first in range(0, shards, step):
+            some = ordered.where(F.col("shard").between(first, first + step - 1)).select("slot", "shard", "ids")
+            # Numbered by shard, so each file's name tells which one it holds.
+            dealt = some.repartitionById(shards, F.col("shard").cast("int"))
+            records = dealt.sortWithinPartitions("slot").select(F.col("ids").cast("string"))
+            records.write.mode("append" if first else "error").option("lineSep", RECORD_END).text(path)
 
 
 def read_slots(spark: SparkSession, path: str, first: int, tokens: int = SEQUENCE_TOKENS, shard: int = SHARD_SEQUENCES) -> DataFrame:
