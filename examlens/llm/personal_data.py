@@ -7,7 +7,9 @@ instances of the patterns they follow. On this
 graph a pattern scores by the share of its instances that are known to be of a
 kind, and an instance by its patterns; the two are computed in turn. Phrases
 that follow a pattern of high confidence and resemble the kind are personal
-data too, even where their format is unknown.
+data too, even where their format is unknown. They count as known from then on,
+so the other words that lead up to them become patterns in the next round, also
+where no data of a known format stands.
 
 Everything is built from DataFrame functions.
 """
@@ -39,10 +41,10 @@ ADDRESS = rf"{BEFORE_AT}(?: ?{AT} ?[^\s.@(\[]++\.[^\s.]\S*+|{AT}\S*+)"
 NUMBER = rf"(?=[^\s0-9]*+[0-9])(?!{ADDRESS})\S++"
 PHRASE = rf"(?<!\S)(?:{ADDRESS}|{NUMBER}(?: {NUMBER})*+)"
 
-ROUNDS = 3
-LEAST_SEEDS = 5  # different seeds that a trusted pattern has led up to
+ROUNDS = 4  # each can learn patterns from what the one before it discovered
+LEAST_KNOWN = 5  # different known identifiers that a pattern has led up to
 LEAST_CONFIDENCE = 0.8
-CONTEXT = 60  # characters before a phrase in which its pattern is looked for
+LAST_WORDS = r"^\s*+\S++(?:\s++\S++)?"  # of a reversed text
 BLOCK = 512
 
 
@@ -89,9 +91,15 @@ def running_sums(numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, F.flatten(moved)).otherwise(F.array().cast("array<int>"))
 
 
+def _last_words(text: Column) -> Column:
+    """The last two words and the white space after them; read backwards, so
+    that only they are looked at."""
+    return F.reverse(F.regexp_extract(F.reverse(text), LAST_WORDS, 0))
+
+
 def _with_spans(texts: DataFrame, name: str, pattern: str) -> DataFrame:
     """Adds the array ``name`` of all matches: start, end (code points), the
-    match, and the text since the last one."""
+    match, and the last words between the match before and it."""
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     texts = texts.withColumn("_found", found)
     gaps = F.when(F.size("_found") > 0, F.split("text", pattern, -1)).otherwise(F.array().cast("array<string>"))
@@ -103,7 +111,7 @@ def _with_spans(texts: DataFrame, name: str, pattern: str) -> DataFrame:
     def span(pair: Column, before: Column) -> Column:
         start = before + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        return F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("gap"))
+        return F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), _last_words(pair["gap"]).alias("gap"))
 
     return texts.withColumn(name, F.zip_with("_pairs", "_before", span)).drop("_found", "_pairs", "_before")
 
@@ -158,35 +166,6 @@ def _instances(found: DataFrame) -> DataFrame:
     return rows.withColumn("pattern", F.regexp_replace("pattern", r"\s+", " ")).drop("patterns")
 
 
-def trusted_patterns(instances: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``pattern``, ``kind`` and ``confidence`` of the patterns that lead up to
-    one kind of data.
-
-    Seeds have score 1 for their kind. Each round scores a pattern by the mean
-    score of its different instances, and every other instance by the best
-    pattern it follows, a pattern with few seeds counting less.
-    """
-    edges = instances.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    seeds = edges.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("n_seeds"))
-    seeds = seeds.where(F.col("n_seeds") >= LEAST_SEEDS)
-    edges = stored(edges.join(seeds.select("pattern").distinct(), "pattern", "left_semi"))
-    seeds = stored(seeds)
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_instances"))
-    scores = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
-    patterns = None
-    for _ in range(rounds):
-        sums = edges.select("pattern", "value").join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"))
-        confidence = F.col("sum") / (F.col("n_instances") + 1)
-        patterns = stored(
-            sums.join(sizes, "pattern").join(seeds, ["pattern", "kind"]).select("pattern", "kind", confidence.alias("confidence"))
-        )
-        found = edges.where("kind is null").select("pattern", "value").join(patterns, "pattern")
-        found = found.groupBy("value", "kind").agg(F.max("confidence").alias("score"))
-        known = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
-        scores = known.unionByName(found)
-    return patterns.where(F.col("confidence") >= LEAST_CONFIDENCE)
-
-
 def _resembles(kind: Column, value: Column) -> Column:
     """Whether a phrase could be of a kind although its format is another."""
     n_digits = F.length(_digits(value))
@@ -198,6 +177,35 @@ def _resembles(kind: Column, value: Column) -> Column:
     )
 
 
+def trusted_patterns(instances: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """``pattern``, ``kind`` and ``confidence`` of the patterns that lead up to
+    one kind of data.
+
+    Seeds have score 1 for their kind. Each round scores a pattern by the mean
+    score of its different instances, and every other instance that resembles
+    the kind by the best pattern it follows. Instances that a trusted pattern
+    leads up to are known from then on, as seeds are. A pattern needs
+    ``LEAST_KNOWN`` different known instances to count at all.
+    """
+    edges = instances.groupBy("pattern", "value").agg(F.max("kind").alias("seed_kind"))
+    edges = stored(edges)
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_instances")).where(F.col("n_instances") >= LEAST_KNOWN)
+    likely = F.filter(F.array(*map(F.lit, KINDS)), lambda kind: _resembles(kind, F.col("value")))
+    kinds = F.when(F.col("seed_kind").isNull(), likely).otherwise(F.array("seed_kind"))
+    links = edges.withColumn("kind", F.explode(kinds)).join(sizes, "pattern")
+    links = stored(links.select("pattern", "value", "kind", "n_instances", F.col("seed_kind").isNotNull().alias("seed")))
+    seeds = links.where("seed").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+    scores, patterns = seeds, None
+    for _ in range(rounds):
+        known = F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("n_known")
+        confidence = F.sum("score") / (F.first("n_instances") + 1)
+        scored = links.join(scores, ["value", "kind"]).groupBy("pattern", "kind").agg(known, confidence.alias("confidence"))
+        patterns = stored(scored.where(F.col("n_known") >= LEAST_KNOWN).select("pattern", "kind", "confidence"))
+        found = links.where("not seed").join(patterns, ["pattern", "kind"])
+        scores = seeds.unionByName(found.groupBy("value", "kind").agg(F.max("confidence").alias("score")))
+    return patterns.where(F.col("confidence") >= LEAST_CONFIDENCE)
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``; the spans of each kind found by format, in the columns
     ``email``, ``ip``, ``card`` and ``phone``; and in ``learned`` (kind, start,
