@@ -20,6 +20,7 @@ from examlens.plans import (
     calibration,
     copying,
     dashboard,
+    extracts,
     facts,
     incremental,
     questions,
@@ -46,6 +47,7 @@ FUNNEL_WINDOW = (dt.datetime(2026, 10, 1), dt.datetime(2026, 11, 1))
 # The months that the dashboard's question and session tabs show at first.
 QUESTION_DATES = (dt.date(2026, 9, 1), dt.date(2026, 10, 31))
 SESSION_DATES = (dt.date(2026, 10, 1), dt.date(2026, 10, 31))
+SAMPLE_WEEK = (dt.datetime(2026, 10, 5), dt.datetime(2026, 10, 12))
 TERM = (dt.datetime(2026, 9, 1), dt.datetime(2026, 12, 21))
 
 
@@ -535,6 +537,12 @@ def load_with_constraints(spark, tables_dir, target=None):
     return _load_with_constraints(spark, _t(spark, tables_dir), target or scratch_folder(spark, "constrained"))
 
 
+def sample_data_extract(spark, tables_dir, start=SAMPLE_WEEK[0], end=SAMPLE_WEEK[1], target=None):
+    """Write the tests of a week and all they refer to as CSV files; returns the ids written."""
+    path = target or scratch_folder(spark, "sample")
+    return extracts.sample_data_extract(_t(spark, tables_dir), start, end, path)
+
+
 def stream_interaction_fact(spark, tables_dir, store_root=None):
     """Keep the interaction fact current from the answers read as a stream."""
     store = _store(spark, "interaction_stream", store_root)
