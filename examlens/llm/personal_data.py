@@ -44,7 +44,7 @@ PHRASE = rf"(?<!\S)(?:{ADDRESS}|{NUMBER}(?: {NUMBER})*+)"
 ROUNDS = 4  # each can learn patterns from what the one before it discovered
 LEAST_KNOWN = 5  # different known identifiers that a pattern has led up to
 LEAST_CONFIDENCE = 0.8
-LAST_WORDS = r"^\s*+\S++(?:\s++\S++)?"  # of a reversed text
+CONTEXT = 60  # characters before a phrase in which its pattern is looked for
 BLOCK = 512
 
 
@@ -91,15 +91,9 @@ def running_sums(numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, F.flatten(moved)).otherwise(F.array().cast("array<int>"))
 
 
-def _last_words(text: Column) -> Column:
-    """The last two words and the white space after them; read backwards, so
-    that only they are looked at."""
-    return F.reverse(F.regexp_extract(F.reverse(text), LAST_WORDS, 0))
-
-
 def _with_spans(texts: DataFrame, name: str, pattern: str) -> DataFrame:
     """Adds the array ``name`` of all matches: start, end (code points), the
-    match, and the last words between the match before and it."""
+    match, and the end of the text since the last one."""
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     texts = texts.withColumn("_found", found)
     gaps = F.when(F.size("_found") > 0, F.split("text", pattern, -1)).otherwise(F.array().cast("array<string>"))
@@ -111,7 +105,7 @@ def _with_spans(texts: DataFrame, name: str, pattern: str) -> DataFrame:
     def span(pair: Column, before: Column) -> Column:
         start = before + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        return F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), _last_words(pair["gap"]).alias("gap"))
+        return F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("gap"))
 
     return texts.withColumn(name, F.zip_with("_pairs", "_before", span)).drop("_found", "_pairs", "_before")
 
