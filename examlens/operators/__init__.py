@@ -1,6 +1,7 @@
 """Relational building blocks the facts and queries are composed from."""
 
 from examlens.operators.relational import (
+    dealt_by,
     distinct_rows,
     last_value,
     mark_unique,
@@ -11,6 +12,7 @@ from examlens.operators.relational import (
 from examlens.operators.ranking import grouped_median, min_rank, top_k
 
 __all__ = [
+    "dealt_by",
     "distinct_rows",
     "grouped_median",
     "last_value",

@@ -60,6 +60,18 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     return df.distinct()
 
 
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows, with all that share ``keys`` in one task, for several steps in a row
+    that need them together.
+
+    They go to as many tasks as the session sets for shuffles. Adaptive execution
+    would join small ones by their compressed size, which says little about the
+    memory that their rows take.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys)
+
+
 def order_key(ts: str, tiebreak: str) -> Column:
     """Ordering of attempts by (timestamp, id), null timestamps first.
 

@@ -3,7 +3,12 @@
 import pytest
 
 from examlens.plans import facts
+from examlens.plans.assessment import question_response_times
+from examlens.plans.incremental import compact_appended_interactions
+from examlens.plans.questions import session_level_stats
+from examlens.plans.risk import completion_risk_model
 from examlens.sources import Tables
+from examlens.sources.store import FactStore
 
 
 def plan(df) -> str:
@@ -46,3 +51,38 @@ def test_interaction_fact_prunes_unused_columns(tb):
 def test_scorecard_reads_the_answers_once(tb):
     text = plan(facts.test_scorecard(tb.answers, tb.questions, tb.sessions, tb.submissions))
     assert text.count("answers.parquet") == 1
+
+
+@pytest.fixture
+def shuffles(spark):
+    """Counts the shuffles of a frame when no table is small enough to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield lambda df: plan(df).count("Exchange hashpartitioning")
+    spark.conf.set(name, before)
+
+
+def test_interaction_fact_shuffles_answers_and_questions_once(tb, shuffles):
+    assert shuffles(facts.question_interaction_fact(tb.answers, tb.questions)) == 2
+
+
+def test_session_stats_add_one_shuffle_to_the_fact(tb, shuffles):
+    assert shuffles(session_level_stats(facts.question_interaction_fact(tb.answers, tb.questions))) == 3
+
+
+def test_response_times_shuffle_answers_once_by_session(tb, shuffles):
+    assert shuffles(question_response_times(tb.answers, tb.questions, tb.sessions)) == 15
+
+
+def test_risk_is_scored_on_stored_features(tb):
+    text = plan(completion_risk_model(tb.sessions, tb.answers, tb.questions, tb.submissions))
+    assert "answers.parquet" not in text
+
+
+def test_compaction_shuffles_the_appended_rows_once(spark, scratch, shuffles, monkeypatch):
+    store, counted = FactStore(spark, scratch), []
+    store.ensure_tables(["question_interaction_fact"])
+    monkeypatch.setattr(store, "overwrite", lambda table, df: counted.append(shuffles(df)))
+    compact_appended_interactions(store)
+    assert counted == [1]
