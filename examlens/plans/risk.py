@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlens.functions import micros_between, ntz
-from examlens.operators import distinct_rows
+from examlens.operators import dealt_by, distinct_rows
 from examlens.plans.facts import question_counts
 from examlens.plans.sessions import DEFAULT_AS_OF
+from examlens.session import checkpoint_root
 
 FEATURES = [
     "early_answers",
@@ -45,14 +46,16 @@ def sitting_features(
         "session_id", "student_id", "test_id", "start_time", "expiry_time"
     )
     key = questions.select("question_id", "correct_option")
-    a = (
-        distinct_rows(answers.select("answer_id", "session_id", "question_id", "submitted_option", "timestamp"), "answer_id")
-        .where("session_id IS NOT NULL AND timestamp IS NOT NULL")
-        .join(key, "question_id", "left")
+    a = answers.select("answer_id", "session_id", "question_id", "submitted_option", "timestamp").where(
+        "session_id IS NOT NULL AND timestamp IS NOT NULL"
     )
+    # Copies of an answer have one session, so they meet where the session is joined.
+    a = distinct_rows(dealt_by(a, "session_id"), "answer_id")
     offset = micros_between("start_time", "timestamp")
-    early = a.join(s.select("session_id", "start_time"), "session_id").where(
-        (offset >= 0) & (offset < F.lit(early_minutes * 60 * 1_000_000))
+    early = (
+        a.join(s.select("session_id", "start_time"), "session_id")
+        .where((offset >= 0) & (offset < F.lit(early_minutes * 60 * 1_000_000)))
+        .join(key, "question_id", "left")
     )
     correct = F.col("submitted_option") == F.col("correct_option")
     per_session = early.groupBy("session_id").agg(
@@ -125,6 +128,9 @@ def completion_risk_model(
     rows = labelled.withColumn("state", F.when(expired, "expired").otherwise("active")).withColumn(
         "split", F.when(~expired, "score").when(held, "holdout").otherwise("train")
     )
+    # Scaling, fitting and scoring each read the features.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     train = assembler.transform(rows.where(F.col("split") == "train"))
