@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlens.functions import elapsed_seconds, floor_hour
-from examlens.operators import time_window
+from examlens.operators import dealt_by, time_window
 from examlens.operators.relational import null_safe_condition
 from examlens.plans import facts
 from examlens.plans.history import AnswerHistory
@@ -388,7 +388,8 @@ def compact_appended_interactions(store: FactStore) -> DataFrame:
     """
     fact = "question_interaction_fact"
     columns = [c for c in store.schema(fact).names if c not in facts.INTERACTION_KEY]
-    loads = store.read(fact).groupBy(*facts.INTERACTION_KEY, floor_hour("first_answer_time").alias("_hour"))
+    # Dealt out by key once, the rows need no other shuffle for the hours of a key.
+    loads = dealt_by(store.read(fact), *facts.INTERACTION_KEY).groupBy(*facts.INTERACTION_KEY, floor_hour("first_answer_time").alias("_hour"))
     hours = loads.agg(F.max_by(F.struct(*columns), "answer_count").alias("_row")).select(*facts.INTERACTION_KEY, "_hour", "_row.*")
     whole = hours.groupBy(*facts.INTERACTION_KEY).agg(
         F.min("first_answer_time").alias("first_answer_time"),
