@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens.functions import micros_between, safe_percent
-from examlens.operators import distinct_rows, grouped_median
+from examlens.operators import dealt_by, distinct_rows, grouped_median
 from examlens.plans.facts import SUMMARY_KEY, mean_seconds
 from examlens.plans.questions import question_topics
 
@@ -99,9 +99,11 @@ def question_response_times(answers: DataFrame, questions: DataFrame, sessions:
     session's start for its first one. It is missing where the start is
     unknown or later than the answer.
     """
-    timed = distinct_rows(
-        answers.select("answer_id", "question_id", "session_id", "timestamp"), "answer_id"
-    ).where("session_id IS NOT NULL AND timestamp IS NOT NULL")
+    timed = answers.select("answer_id", "question_id", "session_id", "timestamp").where(
+        "session_id IS NOT NULL AND timestamp IS NOT NULL"
+    )
+    # Copies of an answer have one session, so one shuffle serves all steps by session.
+    timed = distinct_rows(dealt_by(timed, "session_id"), "answer_id")
     previous = F.lag("timestamp").over(Window.partitionBy("session_id").orderBy("timestamp", "answer_id"))
     starts = sessions.select("session_id", "start_time")
     since = F.coalesce("_previous", F.when(F.col("start_time") <= F.col("timestamp"), F.col("start_time")))
