@@ -24,8 +24,8 @@ def catch_up(store: FactStore, answers: DataFrame) -> None:
     new = answers if mark is None else answers.where(F.col("answer_id") > mark)
     last = new.agg(F.max("answer_id")).first()[0]
     if last is not None:
-        new = new.where(F.col("answer_id") <= last).select(*store.schema(TABLE).names).distinct()
-        store.append(TABLE, new, marks={"answer_id": last})
+        new = new.where(F.col("answer_id") <= last)
+        store.append(TABLE, new, marks={"answer_id": last}, copies_of=["answer_id"])
 
 
 class AnswerHistory:

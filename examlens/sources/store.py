@@ -26,7 +26,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,7 @@ from examlens.session import checkpoint_root
 from examlens.sources.versions import LOG, ChangedMeanwhile, Version, VersionLog
 
 BUCKET = "key_bucket"
+TASK = "_task"  # of rows that are dealt out for writing
 
 SCHEMAS: dict[str, T.StructType] = {
     **FACT_TABLES,
@@ -167,16 +168,25 @@ class FactStore:
             df = self.spark.createDataFrame([], schema)
         return df.select(*(schema.names if with_bucket else self.schema(table).names))
 
+    def _dealt(self, table: str, df: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows with their bucket, dealt out so that each task holds few buckets and
+        all rows of a key: steps by key and the write then need no other shuffle."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = -(-tasks // self._buckets(self.log(table).current()))
+        place = F.coalesce(F.col(BUCKET), F.lit(0)) * parts + F.pmod(F.hash(*keys), F.lit(parts))
+        return df.withColumn(TASK, F.pmod(place, F.lit(tasks)).cast("int")).repartitionById(tasks, F.col(TASK))
+
     def _written(self, table: str, df: DataFrame, load: str = "") -> list[str]:
         """Writes ``df`` to new folders, which aren't part of the table yet."""
         folder = f"version=v{load}{uuid.uuid4().hex}"
         self._own[table, folder] = threading.get_ident()
         if not self._bucketed(table):
-            df.write.parquet(f"{self.path(table)}/{folder}")
+            df.write.option("compression", "zstd").parquet(f"{self.path(table)}/{folder}")
             return [folder]
         # Few files in each bucket folder; adaptive execution splits a bucket
         # that is too large across tasks.
-        df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path(table)}/{folder}")
+        rows = df.drop(TASK) if TASK in df.columns else df.hint("rebalance", BUCKET)
+        rows.write.option("compression", "zstd").partitionBy(BUCKET).parquet(f"{self.path(table)}/{folder}")
         return [f"{folder}/{name}" for name in self.log(table).folders(folder) if name.startswith(BUCKET)]
 
     @contextmanager
@@ -258,17 +268,23 @@ class FactStore:
             out = out.withColumn(BUCKET, self.bucket(table))
         return out
 
-    def append(self, table: str, df: DataFrame, load: str = "", marks: dict[str, int] | None = None) -> None:
+    def append(
+        self, table: str, df: DataFrame, load: str = "", marks: dict[str, int] | None = None, copies_of: list[str] | None = None
+    ) -> None:
         """Append rows as they are (an hourly load adds one partial row per key).
 
         Rows that an earlier append with the same ``load`` name added go in the
         same step, so a load can be repeated. Rows that were rewritten since, by
         :meth:`compact` or :meth:`replace`, no longer carry the name. ``marks``
-        are kept with the table and say how far a source was read.
+        are kept with the table and say how far a source was read. ``copies_of``
+        names columns in which equal rows agree, and adds equal rows once.
         """
         name = f"{load}_" if load else ""
+        rows = self._conformed(df, table)
+        if copies_of:
+            rows = self._dealt(table, rows, copies_of).distinct()
         with self._writing():
-            added = self._written(table, self._conformed(df, table), name)
+            added = self._written(table, rows, name)
             while True:
                 before = self.log(table).current()
                 kept = [f for f in (before.folders if before else ()) if not (name and f.startswith(f"version=v{name}"))]
@@ -303,8 +319,13 @@ class FactStore:
             if marks:
                 self.log(table).commit(before, list(before.folders), before.buckets, marks)
             return
-        kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
-        self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched, marks)
+        if touched is None:
+            kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
+            return self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched, marks)
+        both = current.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        renewed = F.max("_new").over(Window.partitionBy(BUCKET, TASK, *keys))
+        rows = self._dealt(table, both, keys).withColumn("_renewed", renewed).where("_new OR NOT _renewed")
+        self._switch(table, before, rows.drop("_new", "_renewed"), touched, marks)
 
     def replace_range(self, table: str, updates: DataFrame, column: str, start, end) -> None:
         """Replace every row with ``start <= column < end`` by ``updates``.

@@ -4,6 +4,7 @@ import pytest
 
 from examlens.plans import facts
 from examlens.plans.assessment import question_response_times
+from examlens.plans.history import catch_up
 from examlens.plans.incremental import compact_appended_interactions
 from examlens.plans.questions import session_level_stats
 from examlens.plans.risk import completion_risk_model
@@ -86,3 +87,19 @@ def test_compaction_shuffles_the_appended_rows_once(spark, scratch, shuffles, mo
     monkeypatch.setattr(store, "overwrite", lambda table, df: counted.append(shuffles(df)))
     compact_appended_interactions(store)
     assert counted == [1]
+
+
+def test_stored_keys_are_replaced_in_one_shuffle(spark, tb, scratch, shuffles, monkeypatch):
+    store, counted = FactStore(spark, scratch, buckets=4), []
+    fact = facts.question_interaction_fact(tb.answers, tb.questions)
+    store.overwrite("question_interaction_fact", fact)
+    monkeypatch.setattr(store, "_switch", lambda table, before, df, *_: counted.append(plan(df).count("Exchange ")))
+    store.replace("question_interaction_fact", fact.limit(5))
+    assert counted == [1]
+
+
+def test_new_answers_enter_the_history_in_one_shuffle(spark, tb, scratch, monkeypatch):
+    store, counted = FactStore(spark, scratch), []
+    monkeypatch.setattr(store, "_written", lambda table, df, load: counted.append(plan(df).count("Exchange ")) or [])
+    catch_up(store, tb.answers)
+    assert counted == [1]
