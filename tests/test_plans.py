@@ -89,6 +89,10 @@ def test_compaction_shuffles_the_appended_rows_once(spark, scratch, shuffles, mo
     assert counted == [1]
 
 
+def test_summary_fact_does_not_multiply_the_answers(tb):
+    assert "Expand" not in plan(facts.test_summary_fact(tb.answers, tb.questions, tb.sessions, tb.submissions))
+
+
 def test_stored_keys_are_replaced_in_one_shuffle(spark, tb, scratch, shuffles, monkeypatch):
     store, counted = FactStore(spark, scratch, buckets=4), []
     fact = facts.question_interaction_fact(tb.answers, tb.questions)
