@@ -4,6 +4,7 @@ import pytest
 
 from examlens.plans import facts
 from examlens.plans.assessment import question_response_times
+from examlens.plans.calibration import question_difficulty_calibration
 from examlens.plans.history import catch_up
 from examlens.plans.incremental import compact_appended_interactions
 from examlens.plans.questions import session_level_stats
@@ -93,6 +94,11 @@ def test_summary_fact_does_not_multiply_the_answers(tb):
     assert "Expand" not in plan(facts.test_summary_fact(tb.answers, tb.questions, tb.sessions, tb.submissions))
 
 
+def test_calibration_computes_the_responses_once(tb):
+    fact = facts.question_interaction_fact(tb.answers, tb.questions)
+    assert "answers.parquet" not in plan(question_difficulty_calibration(fact))
+
+
 def test_stored_keys_are_replaced_in_one_shuffle(spark, tb, scratch, shuffles, monkeypatch):
     store, counted = FactStore(spark, scratch, buckets=4), []
     fact = facts.question_interaction_fact(tb.answers, tb.questions)
