@@ -80,7 +80,9 @@ def stream_test_overview(
 
         if "answers" in new:
             waiting.add(new["answers"], load)
-            rebuild(new["answers"])
+            complete = waiting.complete(new["answers"]).checkpoint()
+            if not complete.isEmpty():  # the others change no summary yet
+                rebuild(complete)
         if "questions" in new or "sessions" in new:
             waiting.retry(released)
         if concerned:

@@ -160,3 +160,12 @@ def test_funnel_stream_equals_the_funnel_fact(spark, sf001, scratch):
     want = duckdb_frame(sf001, oracle_sql("test_funnel_fact"))
     assert_same(jobs.stream_funnel_fact(spark, sf001, store), want)
     assert_same(jobs.stream_funnel_fact(spark, sf001, store), want)
+
+
+def test_answers_that_wait_rebuild_no_summary(spark, scratch, monkeypatch):
+    _write_batch(edge_tables(spark)["answers"], f"{scratch}/landed/table=answers/0")
+    rebuilt = []
+    monkeypatch.setattr(overview, "rebuild_summaries", lambda *given: rebuilt.append(given))
+    store = FactStore(spark, f"{scratch}/store", buckets=4)
+    overview.stream_test_overview(spark, f"{scratch}/landed", store, f"{scratch}/checkpoint")
+    assert not rebuilt
