@@ -108,6 +108,16 @@ def test_stored_keys_are_replaced_in_one_shuffle(spark, tb, scratch, shuffles, m
     assert counted == [1]
 
 
+def test_whole_facts_are_written_where_they_were_computed(spark, tb, scratch, shuffles, monkeypatch):
+    store, written = FactStore(spark, scratch, buckets=4), []
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", lambda writer, path: written.append(shuffles(writer._df)))
+    interactions = facts.question_interaction_fact(tb.answers, tb.questions)
+    summaries = facts.test_summary_fact(tb.answers, tb.questions, tb.sessions, tb.submissions)
+    store.overwrite("question_interaction_fact", interactions)
+    store.overwrite("test_summary_fact", summaries)
+    assert written == [shuffles(interactions), shuffles(summaries)]
+
+
 def test_new_answers_enter_the_history_in_one_shuffle(spark, tb, scratch, monkeypatch):
     store, counted = FactStore(spark, scratch), []
     monkeypatch.setattr(store, "_written", lambda table, df, load: counted.append(plan(df).count("Exchange ")) or [])

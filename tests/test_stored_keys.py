@@ -1,12 +1,13 @@
 """A stored key keeps one row, and its bucket, whatever arrives later."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
 from examlens.plans.sessions import session_state_counts
 from examlens.sources.store import FactStore
-from examlens.sources.versions import ChangedMeanwhile
+from examlens.sources.versions import ChangedMeanwhile, VersionLog
 
 
 def interactions(store, *rows):
@@ -31,6 +32,17 @@ def test_another_bucket_count_keeps_one_row_for_each_key(spark, scratch):
     assert stored(first) == [(1, 6), (2, 6), (3, 6)]
 
 
+def test_a_table_filed_by_test_and_student_keeps_one_row_for_each_key(spark, scratch, monkeypatch):
+    store = FactStore(spark, f"{scratch}/store", buckets=4)
+    with monkeypatch.context() as older:
+        older.setattr("examlens.sources.store.FILED_BY", {})
+        store.replace("question_interaction_fact", interactions(store, (1, 5), (2, 5), (3, 5)))
+    version = VersionLog.version
+    monkeypatch.setattr(VersionLog, "version", lambda log, number: replace(version(log, number), by_part=False))
+    store.replace("question_interaction_fact", interactions(store, (1, 6), (2, 6), (3, 6)))
+    assert stored(store) == [(1, 6), (2, 6), (3, 6)]
+
+
 def test_a_change_that_dies_halfway_changes_nothing(spark, scratch, monkeypatch):
     store = FactStore(spark, f"{scratch}/store", buckets=1)
     store.replace("question_interaction_fact", interactions(store, (1, 5), (2, 5)))

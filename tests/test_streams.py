@@ -41,6 +41,16 @@ def test_interaction_stream_resumes_and_dedups(spark, scratch):
     assert rows(again.toPandas(), list(before.columns)) == rows(before, list(before.columns))
 
 
+def test_the_first_batch_is_not_looked_up_in_the_history(spark, scratch, monkeypatch):
+    tb = edge_tables(spark)
+    _write_batch(tb["answers"], f"{scratch}/src/answers_1")
+    store, looked_up = FactStore(spark, f"{scratch}/store", buckets=4), []
+    rows_of = store.rows_of
+    monkeypatch.setattr(store, "rows_of", lambda table, keys: looked_up.append(table) or rows_of(table, keys))
+    got = stream_facts.stream_interaction_fact(spark, f"{scratch}/src/answers_*", tb["questions"], store, f"{scratch}/checkpoint")
+    assert not looked_up and _same(got, facts.question_interaction_fact(tb["answers"], tb["questions"]))
+
+
 def test_answers_wait_for_their_question_and_session(spark, scratch):
     tb = edge_tables(spark)
     src = f"{scratch}/src"
