@@ -99,6 +99,37 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> C
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+DIGESTS = 1 << 25
+
+
+def marked_by_key(df: DataFrame, wanted: DataFrame, keys: list[str], mark: str) -> DataFrame:
+    """``df`` with a column ``mark`` that is true for every row whose ``keys`` are in
+    ``wanted``, and for few others.
+
+    An exact join then needs only these rows, so a large table isn't shuffled to find
+    a few of its keys. The keys are compared by digests, which fill at most half a
+    million rows of 64 bits: they can always be broadcast.
+    """
+    def digest(key: Column) -> Column:
+        return F.pmod(key, F.lit(DIGESTS))
+
+    typed = F.xxhash64(*[F.col(k).cast(df.schema[k].dataType) for k in keys])
+    words = wanted.select(digest(typed).alias("_digest")).groupBy(F.shiftright("_digest", 6).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_digest % 64 AS int)))").alias("_bits")
+    )
+    digests = df.withColumn("_digest", digest(F.xxhash64(*keys)))
+    joined = digests.join(F.broadcast(words), F.shiftright("_digest", 6) == words["_word"], "left")
+    known = F.coalesce(F.getbit("_bits", F.col("_digest") % 64) == 1, F.lit(False))
+    return joined.withColumn(mark, known).select(*df.columns, mark)
+
+
+def rows_with_keys(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a large table whose ``keys``, compared null-safely, are in ``wanted``.
+    ``wanted`` is evaluated twice."""
+    likely = marked_by_key(df, wanted, keys, "_wanted").where("_wanted").drop("_wanted")
+    return likely.join(wanted, null_safe_condition(likely, wanted, keys), "left_semi")
+
+
 def replace_keys(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``updates`` plus the rows of ``current`` whose key they lack.
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from examlens.functions import ntz
-from examlens.operators.relational import dealt_by, null_safe_condition
+from examlens.operators.relational import dealt_by, marked_by_key, null_safe_condition, rows_with_keys
 from examlens.schemas import (
     BASE_TABLES,
     DAY_TOTALS,
@@ -145,7 +145,7 @@ class FactStore:
     def rows_of(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows of a history whose test, or test and student, is in ``keys``
         (``test_id``, or both, and any other columns); only their buckets are read.
-        Keys compare null-safely and are evaluated twice, so pass stored ones."""
+        Keys compare null-safely and are evaluated several times, so pass stored ones."""
         side = isqrt(self._buckets(self.log(table).current()))
         if "student_id" in keys.columns:
             buckets = [r[0] for r in keys.select(self.bucket(table)).distinct().collect()]
@@ -153,7 +153,7 @@ class FactStore:
             rows = keys.select(F.pmod(F.xxhash64("test_id"), side)).distinct().collect()
             buckets = [r[0] * side + column for r in rows for column in range(side)]
         rows = self.read(table, with_bucket=True).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-        return rows.join(keys, null_safe_condition(rows, keys, keys.columns), "left_semi")
+        return rows_with_keys(rows, keys, keys.columns)
 
     def exists(self, table: str) -> bool:
         """Whether the table was ever written (an empty table counts)."""
@@ -346,10 +346,13 @@ class FactStore:
         if touched is None:
             kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
             return self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched, marks)
-        both = current.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        # Only rows that may have a new key are shuffled; the others are copied where they are read.
+        marked = marked_by_key(current, new, keys, "_new")
+        copied = marked.where("NOT _new").withColumn(TASK, F.lit(0))
+        both = marked.where("_new").withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
         renewed = F.max("_new").over(Window.partitionBy(BUCKET, TASK, *keys))
         rows = self._dealt(table, both, keys).withColumn("_renewed", renewed).where("_new OR NOT _renewed")
-        self._switch(table, before, rows.drop("_new", "_renewed"), touched, marks)
+        self._switch(table, before, rows.drop("_renewed").unionByName(copied).drop("_new"), touched, marks)
 
     def replace_range(self, table: str, updates: DataFrame, column: str, start, end) -> None:
         """Replace every row with ``start <= column < end`` by ``updates``.
