@@ -158,20 +158,26 @@ def _semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
 Changed = Callable[[DataFrame, str], DataFrame]
 
 
-# Finds all answers of the given keys.
-History = Callable[[DataFrame], DataFrame]
+# Finds all answers of the given keys; None if every key is to be built.
+History = Callable[[DataFrame], DataFrame] | None
 
 
 def since(start, end) -> Changed:
     return lambda df, ts: time_window(df, ts, start, end)
 
 
+def _answers_of(tables, changed: DataFrame, end, history: History) -> DataFrame:
+    """All answers before ``end`` of the changed keys."""
+    if history is None:
+        return time_window(tables["answers"], "timestamp", None, end)
+    return _semi(time_window(history(changed), "timestamp", None, end), changed, changed.columns)
+
+
 def rebuild_interaction_keys(tables, changed_in: Changed, end, history: History) -> DataFrame:
     """Interaction rows, from all answers before ``end``, of every key with a
     changed answer."""
     changed = changed_in(tables["answers"], "timestamp").select(*facts.INTERACTION_KEY).distinct()
-    before_end = time_window(history(changed), "timestamp", None, end)
-    return facts.question_interaction_fact(_semi(before_end, changed, facts.INTERACTION_KEY), tables["questions"])
+    return facts.question_interaction_fact(_answers_of(tables, changed, end, history), tables["questions"])
 
 
 def _scope(store: FactStore, tables, fact: str, changed: Changed, end) -> tuple[Changed, History]:
@@ -179,7 +185,7 @@ def _scope(store: FactStore, tables, fact: str, changed: Changed, end) -> tuple[
     that was never stored is built from the whole table."""
     if store.exists(fact):
         return changed, AnswerHistory(store, tables["answers"])
-    return since(None, end), lambda keys: tables["answers"]
+    return since(None, end), None
 
 
 def refresh_interaction_fact(store: FactStore, tables, start, end) -> DataFrame:
@@ -201,8 +207,7 @@ def rebuild_summary_pairs(tables, changed_in: Changed, end, history: History) ->
         .unionByName(changed_in(submissions, "submit_time").select(*key))
         .distinct()
     )
-    before_end = _semi(time_window(history(changed), "timestamp", None, end), changed, key)
-    return facts.test_summary_fact(before_end, tables["questions"], tables["sessions"], submissions)
+    return facts.test_summary_fact(_answers_of(tables, changed, end, history), tables["questions"], tables["sessions"], submissions)
 
 
 def refresh_summary_fact(store: FactStore, tables, start, end) -> DataFrame:
@@ -236,7 +241,7 @@ def rebuild_funnel_tests(tables, changed_in: Changed, end, history: History) ->
         .distinct()
     )
     needed = {name: tables[name] for name in ("tests", "questions", "sessions", "submissions")}
-    needed["answers"] = history(changed)
+    needed["answers"] = history(changed) if history else tables["answers"]
     h = {name: df.join(changed, "test_id", "left_semi") for name, df in funnel_history(needed, end).items()}
     return facts.test_funnel_fact(h["tests"], h["questions"], h["sessions"], h["answers"], h["submissions"])
 

@@ -158,3 +158,11 @@ def test_ensure_tables_twice_creates_nothing_new(env):
     _, store = env
     assert "test_funnel_fact" in store.ensure_tables()
     assert store.ensure_tables() == []
+
+
+def test_a_fact_that_was_never_stored_is_built_without_looking_up_its_keys(env):
+    tb, store = env
+    changed, history = incremental._scope(store, tb, "test_summary_fact", incremental.since(HOURS[0], HOURS[1]), HOURS[-1])
+    for rebuild in (incremental.rebuild_interaction_keys, incremental.rebuild_summary_pairs):
+        plan = rebuild(tb, changed, HOURS[-1], history)._jdf.queryExecution().optimizedPlan().toString()
+        assert "LeftSemi" not in plan
