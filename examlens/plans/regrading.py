@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlens.operators.relational import null_safe_condition
+from examlens.operators.relational import rows_with_keys
 from examlens.plans import facts
+from examlens.session import checkpoint_root
 from examlens.sources.store import FactStore
 
 
-def _semi(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    return df.join(other, null_safe_condition(df, other, keys), "left_semi")
-
-
 def with_corrected_keys(questions: DataFrame, corrections: DataFrame) -> DataFrame:
     """``questions`` with the ``correct_option`` that ``corrections`` gives for some."""
     new = corrections.select("question_id", F.struct("correct_option").alias("_new"))
@@ -60,8 +57,10 @@ def regrade_corrected_keys(store: FactStore, tables, corrections: DataFrame) ->
     """
     answers, sessions = tables["answers"], tables["sessions"]
     questions = with_corrected_keys(tables["questions"], corrections)
-    concerned = answers.join(corrections.select("question_id"), "question_id", "left_semi")
-    attempts = _semi(answers, concerned.select(*facts.SUMMARY_KEY).distinct(), facts.SUMMARY_KEY)
+    concerned = rows_with_keys(answers, corrections.where("question_id IS NOT NULL"), ["question_id"])
+    checkpoint_root(store.spark)
+    pairs = concerned.select(*facts.SUMMARY_KEY).distinct().checkpoint()
+    attempts = rows_with_keys(answers, pairs, facts.SUMMARY_KEY)
     stored = {name: store.exists(name) for name in ("question_interaction_fact", "test_summary_fact")}
     store.replace(
         "question_interaction_fact",

@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from examlens.operators.relational import marked_by_key, rows_with_keys
+from examlens.plans.regrading import regrade_corrected_keys
+from examlens.sources import Tables
 from examlens.sources.store import FactStore
+from tests.edge_rows import write_edge_tables
 
 KEYS = ["student_id", "test_id"]
 
@@ -35,3 +38,10 @@ def test_replacing_a_few_keys_shuffles_no_other_stored_row(spark, scratch, monke
     store.replace(table, totals(spark.range(4990, 5010).select(F.col("id").alias("student_id"), F.lit(1).alias("test_id"), F.lit(7).alias("rows"))))
     assert store.read(table).groupBy("rows").count().orderBy("rows").collect() == [(1, 4990), (7, 20)]
     assert dealt and dealt[0] < 100
+
+
+def test_regrading_drops_the_answers_of_other_students_before_any_shuffle(spark, scratch):
+    tables = Tables(spark, write_edge_tables(spark, f"{scratch}/tables"))
+    corrections = spark.createDataFrame([(12, "B")], "question_id long, correct_option string")
+    changes = regrade_corrected_keys(FactStore(spark, f"{scratch}/store", buckets=4), tables, corrections)
+    assert "strategy=broadcast" in changes._jdf.queryExecution().optimizedPlan().toString()
