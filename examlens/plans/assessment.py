@@ -70,9 +70,11 @@ def student_topic_mastery(f1: DataFrame, tags: DataFrame) -> DataFrame:
 
     A question with several topics counts under each; one without, nowhere.
     """
+    tagged = f1.where("student_id IS NOT NULL").join(question_topics(tags), "question_id").select("student_id", "topic", "is_correct")
+    # A task that builds interactions meets a student and topic about once: counting
+    # there would only fill its memory.
     per_student = (
-        f1.where("student_id IS NOT NULL")
-        .join(question_topics(tags), "question_id")
+        dealt_by(tagged, "student_id", "topic")
         .groupBy("student_id", "topic")
         .agg(
             F.count(F.lit(1)).alias("questions_answered"),

@@ -3,7 +3,7 @@
 import pytest
 
 from examlens.plans import facts
-from examlens.plans.assessment import question_response_times
+from examlens.plans.assessment import question_response_times, student_topic_mastery
 from examlens.plans.calibration import question_difficulty_calibration
 from examlens.plans.history import catch_up
 from examlens.plans.incremental import compact_appended_interactions
@@ -123,3 +123,11 @@ def test_new_answers_enter_the_history_in_one_shuffle(spark, tb, scratch, monkey
     monkeypatch.setattr(store, "_written", lambda table, df, load: counted.append(plan(df).count("Exchange ")) or [])
     catch_up(store, tb.answers)
     assert counted == [1]
+
+
+def test_topics_are_not_counted_in_the_tasks_that_build_interactions(spark):
+    interactions = spark.createDataFrame([(1, 2, True)], "student_id long, question_id long, is_correct boolean")
+    tags = spark.createDataFrame([(1, 2, "sets")], "tag_id long, question_id long, topic string")
+    lines = plan(student_topic_mastery(interactions, tags)).splitlines()
+    by_topic = [line for line in lines if "hashpartitioning(student_id" in line]
+    assert by_topic and all("REPARTITION_BY_NUM" in line for line in by_topic)
