@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from examlens.functions import ntz
-from examlens.operators.relational import dealt_by, marked_by_key, null_safe_condition, rows_with_keys
+from examlens.operators.relational import dealt_by, null_safe_condition, rows_with_keys
 from examlens.schemas import (
     BASE_TABLES,
     DAY_TOTALS,
@@ -346,13 +346,10 @@ class FactStore:
         if touched is None:
             kept = current.join(new, null_safe_condition(current, new, keys), "left_anti")
             return self._switch(table, before, kept.unionByName(new.select(*kept.columns)), touched, marks)
-        # Only rows that may have a new key are shuffled; the others are copied where they are read.
-        marked = marked_by_key(current, new, keys, "_new")
-        copied = marked.where("NOT _new").withColumn(TASK, F.lit(0))
-        both = marked.where("_new").withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        both = current.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
         renewed = F.max("_new").over(Window.partitionBy(BUCKET, TASK, *keys))
         rows = self._dealt(table, both, keys).withColumn("_renewed", renewed).where("_new OR NOT _renewed")
-        self._switch(table, before, rows.drop("_renewed").unionByName(copied).drop("_new"), touched, marks)
+        self._switch(table, before, rows.drop("_new", "_renewed"), touched, marks)
 
     def replace_range(self, table: str, updates: DataFrame, column: str, start, end) -> None:
         """Replace every row with ``start <= column < end`` by ``updates``.

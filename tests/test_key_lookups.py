@@ -25,19 +25,13 @@ def test_few_rows_with_other_keys_are_marked(spark):
     assert marked.count() < 2200
 
 
-def test_replacing_a_few_keys_shuffles_no_other_stored_row(spark, scratch, monkeypatch):
-    store, table = FactStore(spark, f"{scratch}/store", buckets=4), "session_totals"
-
-    def totals(rows):
-        return rows.select(*[F.col(n) if n in rows.columns else F.lit(1).alias(n) for n in store.schema(table).names])
-
-    store.overwrite(table, totals(spark.range(5000).select(F.col("id").alias("student_id"), F.lit(1).alias("test_id"))))
-    dealt = []
-    deal = store._dealt
-    monkeypatch.setattr(store, "_dealt", lambda name, df, keys: dealt.append(df.count()) or deal(name, df, keys))
-    store.replace(table, totals(spark.range(4990, 5010).select(F.col("id").alias("student_id"), F.lit(1).alias("test_id"), F.lit(7).alias("rows"))))
-    assert store.read(table).groupBy("rows").count().orderBy("rows").collect() == [(1, 4990), (7, 20)]
-    assert dealt and dealt[0] < 100
+def test_a_history_is_searched_without_shuffling_its_other_rows(spark, scratch):
+    tables = Tables(spark, write_edge_tables(spark, f"{scratch}/tables"))
+    store = FactStore(spark, f"{scratch}/store", buckets=4)
+    store.append("answers_history", tables.answers)
+    found = store.rows_of("answers_history", tables.answers.where("answer_id = 10").select(*KEYS))
+    assert "strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert 10 in {row["answer_id"] for row in found.collect()}
 
 
 def test_regrading_drops_the_answers_of_other_students_before_any_shuffle(spark, scratch):
